@@ -255,13 +255,12 @@ def leg_run_times(timetable: DataFrame, rides: DataFrame, routes: DataFrame) ->
 # ---------------------------------------------------------------- fleet
 
 
-def train_consist(trains: DataFrame, wagons: DataFrame, wagon_types: DataFrame) -> DataFrame:
-    """One row per position of each train's wagon list, resolved to type and seats.
+def resolved_positions(trains: DataFrame, wagons: DataFrame, wagon_types: DataFrame) -> DataFrame:
+    """Each position of each train's wagon list with what it resolves to.
 
-    ``wagon_number`` is the 1-based position. NULL elements, unknown wagons
-    and unknown types keep their row with NULL attributes; empty or NULL lists
-    give no rows. Wagon types are a fixed five-row table and are broadcast;
-    wagons are joined by key.
+    ``wagon_known`` says whether the element is a stored wagon; ``seats`` is
+    NULL when the wagon or its type is unknown. Wagon types are a fixed
+    five-row table and are broadcast; wagons are joined by key.
     """
     positions = trains.select(
         F.col("id").alias("train_id"),
@@ -271,13 +270,32 @@ def train_consist(trains: DataFrame, wagons: DataFrame, wagon_types: DataFrame)
         (F.col("_pos") + 1).cast("int").alias("wagon_number"),
         "wagon_id",
     )
-    w = wagons.select(F.col("id").alias("wagon_id"), "wagon_type_id")
+    w = wagons.select(
+        F.col("id").alias("wagon_id"), "wagon_type_id", F.lit(True).alias("wagon_known")
+    )
     t = F.broadcast(
         wagon_types.select(
             F.col("id").alias("wagon_type_id"), F.col("max_seat_number").alias("seats")
         )
     )
     return positions.join(w, "wagon_id", "left").join(t, "wagon_type_id", "left").select(
+        "train_id",
+        "wagon_number",
+        "wagon_id",
+        "wagon_type_id",
+        "seats",
+        F.coalesce(F.col("wagon_known"), F.lit(False)).alias("wagon_known"),
+    )
+
+
+def train_consist(trains: DataFrame, wagons: DataFrame, wagon_types: DataFrame) -> DataFrame:
+    """One row per position of each train's wagon list, resolved to type and seats.
+
+    ``wagon_number`` is the 1-based position. NULL elements, unknown wagons
+    and unknown types keep their row with NULL attributes; empty or NULL lists
+    give no rows.
+    """
+    return resolved_positions(trains, wagons, wagon_types).select(
         "train_id", "wagon_number", "wagon_id", "wagon_type_id", "seats"
     )
 

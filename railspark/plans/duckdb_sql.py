@@ -202,3 +202,207 @@ LEFT JOIN ride_info r ON r.train_id = tr.id
 LEFT JOIN tickets t ON t.ride_id = r.ride_id
 GROUP BY tr.id
 """
+
+
+# ---------------------------------------------------------------- integrity checks
+
+_UNIQUE_KEYS = (
+    ("stations", ("id",)),
+    ("passengers", ("passenger_id",)),
+    ("crews", ("id",)),
+    ("employees", ("id",)),
+    ("routes_info", ("route_id",)),
+    ("routes", ("route_id", "station_order")),
+    ("wagon_types", ("id",)),
+    ("wagon_types", ("type_name",)),
+    ("wagons", ("id",)),
+    ("trains", ("id",)),
+    ("ride_info", ("ride_id",)),
+    ("tickets", ("id",)),
+    ("timetable", ("ride_id", "station_order")),
+)
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{','.join(c)}' AS key_columns, "
+    + " || '|' || ".join(f"CAST({x} AS VARCHAR)" for x in c)
+    + " AS key_value, COUNT(*) AS occurrences FROM "
+    + t
+    + " WHERE "
+    + " AND ".join(f"{x} IS NOT NULL" for x in c)
+    + " GROUP BY "
+    + ", ".join(c)
+    + " HAVING COUNT(*) > 1"
+    for t, c in _UNIQUE_KEYS
+)
+
+_FKS = (
+    ("crews", "head_station_id", "SELECT id FROM stations"),
+    ("employees", "assigned_station_id", "SELECT id FROM stations"),
+    ("routes", "station_id", "SELECT id FROM stations"),
+    ("trains", "head_station_id", "SELECT id FROM stations"),
+    ("employees", "crew_id", "SELECT id FROM crews"),
+    ("ride_info", "crew_id", "SELECT id FROM crews"),
+    ("employees", "manager_id", "SELECT id FROM employees"),
+    ("employees", "position_id", "SELECT * FROM range(1, 11)"),
+    ("trains", "category_id", "SELECT * FROM range(1, 4)"),
+    ("routes", "route_id", "SELECT route_id FROM routes_info"),
+    ("ride_info", "route_id", "SELECT route_id FROM routes_info"),
+    ("wagons", "wagon_type_id", "SELECT id FROM wagon_types"),
+    ("ride_info", "train_id", "SELECT id FROM trains"),
+    ("tickets", "ride_id", "SELECT ride_id FROM ride_info"),
+    ("timetable", "ride_id", "SELECT ride_id FROM ride_info"),
+    ("tickets", "passenger_id", "SELECT passenger_id FROM passengers"),
+)
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}.{c}' AS fk, CAST({c} AS BIGINT) AS value, COUNT(*) AS rows FROM {t} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT * FROM ({ref}) WHERE 1=1 AND #1 IS NOT NULL) "
+    f"GROUP BY {c}".replace("#1", "COLUMNS(*)")
+    for t, c, ref in _FKS
+)
+
+_REQUIRED = (
+    ("stations", "id"), ("stations", "station_name"), ("passengers", "passenger_id"),
+    ("crews", "id"), ("employees", "id"), ("employees", "first_name"), ("employees", "last_name"),
+    ("routes_info", "route_id"), ("routes", "route_id"), ("routes", "station_order"),
+    ("routes", "distance"), ("wagon_types", "id"), ("wagon_types", "type_name"), ("wagons", "id"),
+    ("wagons", "wagon_type_id"), ("trains", "id"), ("trains", "train_number"),
+    ("ride_info", "ride_id"), ("tickets", "id"), ("tickets", "start_station_order"),
+    ("tickets", "end_station_order"), ("tickets", "price"), ("timetable", "ride_id"),
+    ("timetable", "station_order"),
+)
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls FROM {t}"
+    for t, c in _REQUIRED
+)
+
+CHECK_ROW_RULES_SQL = """
+SELECT 'routes' AS table_name, 'stop_order_positive' AS rule, route_id AS ref_id, station_order AS ref_order
+FROM routes WHERE NOT (station_order > 0)
+UNION ALL
+SELECT 'tickets', 'start_before_end', id, CAST(NULL AS INTEGER) FROM tickets
+WHERE NOT (start_station_order < end_station_order)
+UNION ALL
+SELECT 'timetable', 'planned_order', ride_id, station_order FROM timetable
+WHERE NOT (planned_departure_time > planned_arrival_time)
+UNION ALL
+SELECT 'timetable', 'actual_order', ride_id, station_order FROM timetable
+WHERE NOT (actual_departure_time > actual_arrival_time)
+"""
+
+_LENGTHS = (
+    ("stations", "station_name", 100, "id"), ("employees", "first_name", 50, "id"),
+    ("employees", "last_name", 50, "id"), ("employees", "email", 50, "id"),
+    ("employees", "phone_number", 15, "id"), ("passengers", "email", 50, "passenger_id"),
+    ("passengers", "phone_number", 15, "passenger_id"), ("trains", "train_number", 50, "id"),
+    ("wagon_types", "type_name", 50, "id"),
+)
+
+CHECK_DOMAINS_SQL = """
+SELECT 'ride_info' AS table_name, 'direction' AS column_name, 'enum' AS rule, ride_id AS row_id
+FROM ride_info WHERE direction IS NOT NULL AND direction NOT IN ('forward', 'reverse')
+UNION ALL
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}', '{c}', 'length', {k} FROM {t} WHERE length({c}) > {n}" for t, c, n, k in _LENGTHS
+) + """
+UNION ALL
+SELECT 'passengers', 'passport_info', 'json', passenger_id FROM passengers
+WHERE passport_info IS NOT NULL
+  AND NOT (CASE WHEN json_valid(passport_info) THEN json_type(passport_info) = 'OBJECT' ELSE FALSE END)
+"""
+
+_ROUTE_N = """
+    SELECT route_id, MAX(count_stations) AS n FROM routes_info
+    WHERE route_id IS NOT NULL GROUP BY route_id HAVING COUNT(count_stations) = 1
+"""
+
+CHECK_STOP_ON_ROUTE_SQL = f"""
+WITH n AS ({_ROUTE_N}),
+x AS (
+    SELECT tt.ride_id, tt.station_order,
+           CASE WHEN r.ride_id IS NULL THEN 'unknown_ride'
+                WHEN n.n IS NULL THEN 'unknown_route'
+                WHEN tt.station_order < 1 OR tt.station_order > n.n THEN 'out_of_range' END AS reason
+    FROM timetable tt
+    LEFT JOIN ride_info r ON r.ride_id = tt.ride_id
+    LEFT JOIN n ON n.route_id = r.route_id
+)
+SELECT ride_id, station_order, reason FROM x WHERE reason IS NOT NULL
+"""
+
+CHECK_TICKET_SEAT_SQL = """
+WITH x AS (
+    SELECT t.id AS ticket_id, t.ride_id, t.wagon_number, t.seat_number, tr.id AS train_id,
+           CASE WHEN t.wagon_number BETWEEN 1 AND COALESCE(len(tr.wagons_ids), 0)
+                THEN tr.wagons_ids[t.wagon_number] END AS wagon_id
+    FROM tickets t
+    JOIN ride_info r ON r.ride_id = t.ride_id
+    LEFT JOIN trains tr ON tr.id = r.train_id
+),
+y AS (
+    SELECT x.*, w.id AS known_wagon, wt.max_seat_number AS seats
+    FROM x LEFT JOIN wagons w ON w.id = x.wagon_id
+    LEFT JOIN wagon_types wt ON wt.id = w.wagon_type_id
+)
+SELECT ticket_id, ride_id,
+       CASE WHEN train_id IS NULL THEN 'unknown_train'
+            WHEN wagon_number IS NOT NULL AND known_wagon IS NULL THEN 'no_such_wagon'
+            WHEN wagon_number IS NOT NULL AND seat_number IS NOT NULL
+                 AND (seats IS NULL OR seat_number < 1 OR seat_number > seats) THEN 'no_such_seat'
+       END AS reason
+FROM y
+WHERE CASE WHEN train_id IS NULL THEN 1
+           WHEN wagon_number IS NOT NULL AND known_wagon IS NULL THEN 1
+           WHEN wagon_number IS NOT NULL AND seat_number IS NOT NULL
+                AND (seats IS NULL OR seat_number < 1 OR seat_number > seats) THEN 1 END = 1
+"""
+
+CHECK_CREW_STATION_SQL = """
+SELECT e.id AS employee_id, e.crew_id, e.assigned_station_id, c.head_station_id
+FROM employees e JOIN crews c ON c.id = e.crew_id
+WHERE e.assigned_station_id IS NOT NULL AND c.head_station_id IS NOT NULL
+  AND e.assigned_station_id <> c.head_station_id
+"""
+
+INTEGRITY_AUDIT_SQL = f"""
+WITH v AS (
+    SELECT 'unique' AS "check", table_name, COUNT(*) AS n FROM ({CHECK_UNIQUE_SQL}) GROUP BY table_name
+    UNION ALL
+    SELECT 'foreign_key', split_part(fk, '.', 1), SUM(rows) FROM ({CHECK_FOREIGN_KEYS_SQL}) GROUP BY 2
+    UNION ALL
+    SELECT 'not_null', table_name, SUM(nulls) FROM ({CHECK_NOT_NULL_SQL}) GROUP BY table_name
+    UNION ALL
+    SELECT 'row_rule', table_name, COUNT(*) FROM ({CHECK_ROW_RULES_SQL}) GROUP BY table_name
+    UNION ALL
+    SELECT 'domain', table_name, COUNT(*) FROM ({CHECK_DOMAINS_SQL}) GROUP BY table_name
+    UNION ALL
+    SELECT 'stop_on_route', 'timetable', COUNT(*) FROM ({CHECK_STOP_ON_ROUTE_SQL})
+    UNION ALL
+    SELECT 'ticket_seat', 'tickets', COUNT(*) FROM ({CHECK_TICKET_SEAT_SQL})
+    UNION ALL
+    SELECT 'crew_station', 'employees', COUNT(*) FROM ({CHECK_CREW_STATION_SQL})
+)
+SELECT "check", table_name, CAST(n AS BIGINT) AS violations FROM v WHERE n > 0
+"""
+
+PASSPORT_JSON_SQL = """
+WITH p AS (
+    SELECT passenger_id, passport_info AS s,
+           CASE WHEN json_valid(passport_info) THEN json_type(passport_info) = 'OBJECT' ELSE FALSE END AS obj
+    FROM passengers
+),
+m AS (
+    SELECT passenger_id, obj,
+           CASE WHEN obj THEN CASE WHEN json_type(s, '$.fullName') = 'VARCHAR' THEN json_extract_string(s, '$.fullName') END END
+               AS full_name,
+           CASE WHEN obj THEN CASE WHEN json_type(s, '$.passport') = 'VARCHAR' THEN json_extract_string(s, '$.passport') END END
+               AS passport
+    FROM p
+)
+SELECT passenger_id, full_name, passport,
+       obj AND full_name IS NOT NULL AND passport IS NOT NULL AS valid,
+       CASE WHEN obj AND full_name IS NOT NULL AND passport IS NOT NULL
+            THEN CAST(json_object('fullName', full_name, 'passport', passport) AS VARCHAR) END AS document
+FROM m
+"""

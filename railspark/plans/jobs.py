@@ -16,6 +16,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railspark.functions.passport import parse_passports
+from railspark.operators import checks as C
 from railspark.operators import journeys as J
 from railspark.plans import reports as R
 from railspark.sources.tables import Store
@@ -146,3 +148,63 @@ def tickets_per_train(spark: SparkSession, root: str) -> DataFrame:
     """Ticket rows over all rides of each train."""
     s = Store(spark, root)
     return J.tickets_per_train(s.trains, s.ride_info, s.tickets)
+
+
+# ---------------------------------------------------------------- integrity
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Primary and unique key values occurring more than once."""
+    return C.check_unique(Store(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan references over the model's foreign keys."""
+    return C.check_foreign_keys(Store(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of every required column."""
+    return C.check_not_null(Store(spark, root))
+
+
+def check_row_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking the model's row rules."""
+    return C.check_row_rules(Store(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside their domain."""
+    return C.check_domains(Store(spark, root))
+
+
+def check_stop_on_route(spark: SparkSession, root: str) -> DataFrame:
+    """Timetable rows whose stop is not on the ride's route."""
+    return C.check_stop_on_route(Store(spark, root))
+
+
+def check_ticket_seat(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets whose wagon or seat does not exist in the ride's train."""
+    return C.check_ticket_seat(Store(spark, root))
+
+
+def check_crew_station(spark: SparkSession, root: str) -> DataFrame:
+    """Employees away from their crew's home station."""
+    return C.check_crew_station(Store(spark, root))
+
+
+def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts per check and table."""
+    return C.integrity_audit(Store(spark, root))
+
+
+def write_integrity_audit(
+    spark: SparkSession, root: str, violations_path: str, strict: bool = False
+) -> DataFrame:
+    """Write all violating rows to ``violations_path``; strict mode fails on any."""
+    return C.run_integrity_audit(Store(spark, root), violations_path, strict)
+
+
+def passport_json(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed and canonical passport documents of all passengers."""
+    return parse_passports(Store(spark, root).passengers)

@@ -14,8 +14,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from railspark.session import build_session  # noqa: E402
-
 
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -23,6 +21,8 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from railspark.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="railspark-tests-")
     session = build_session(
         "local[4]",
