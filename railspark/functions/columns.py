@@ -56,7 +56,7 @@ def route_order(position: str | Column, n: str | Column, direction: str | Column
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in microseconds as a long (NULL if either is NULL)."""
-    return F.timestampdiff("MICROSECOND", _c(start), _c(end))
+    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
@@ -69,14 +69,14 @@ def add_micros(ts: str | Column, micros: str | Column | int) -> Column:
     amount = micros if isinstance(micros, Column) else (
         F.col(micros) if isinstance(micros, str) else F.lit(micros)
     )
-    return F.timestampadd("MICROSECOND", amount, _c(ts))
+    return F.timestamp_add("MICROSECOND", amount, _c(ts))
 
 
 def add_minutes(ts: str | Column, minutes: str | Column | int) -> Column:
     amount = minutes if isinstance(minutes, Column) else (
         F.col(minutes) if isinstance(minutes, str) else F.lit(minutes)
     )
-    return F.timestampadd("MINUTE", amount, _c(ts))
+    return F.timestamp_add("MINUTE", amount, _c(ts))
 
 
 def service_date(ts: str | Column) -> Column:

@@ -240,14 +240,15 @@ def leg_run_times(timetable: DataFrame, rides: DataFrame, routes: DataFrame) ->
     return (
         leg_runs(timetable, rides, routes)
         .groupBy("from_station_id", "to_station_id")
-        .agg(F.count(F.lit(1)).alias("legs"), F.sum("run_us").alias("_sum_us"))
+        .agg(
+            F.count(F.lit(1)).alias("legs"),
+            F.sum(F.col("run_us").cast("decimal(38,0)")).alias("_sum_us"),
+        )
         .select(
             "from_station_id",
             "to_station_id",
             "legs",
-            (F.floor(F.col("_sum_us") / F.col("legs")) / F.lit(1_000_000.0)).alias(
-                "mean_run_seconds"
-            ),
+            (F.expr("_sum_us div legs") / F.lit(1_000_000.0)).alias("mean_run_seconds"),
         )
     )
 

@@ -406,3 +406,302 @@ SELECT passenger_id, full_name, passport,
             THEN CAST(json_object('fullName', full_name, 'passport', passport) AS VARCHAR) END AS document
 FROM m
 """
+
+
+# ---------------------------------------------------------------- network and fleet
+
+_RIDES = f"""
+n AS ({_ROUTE_N}),
+rides AS (
+    SELECT r.ride_id, r.route_id, r.train_id, r.crew_id,
+           CASE WHEN lower(trim(r.direction)) IN ('forward', 'прямое') THEN 'forward'
+                WHEN lower(trim(r.direction)) IN ('reverse', 'обратное') THEN 'reverse' END AS direction,
+           n.n
+    FROM ride_info r LEFT JOIN n ON n.route_id = r.route_id
+)
+"""
+
+_POSITIONED = _RIDES + """,
+stops AS (
+    SELECT tt.*, rides.route_id, rides.direction, rides.n,
+           CAST(CASE WHEN rides.direction = 'forward' THEN tt.station_order
+                     ELSE rides.n - tt.station_order + 1 END AS INTEGER) AS position
+    FROM timetable tt JOIN rides ON rides.ride_id = tt.ride_id
+    WHERE rides.direction IS NOT NULL AND rides.n IS NOT NULL
+)
+"""
+
+COLLECT_IDS_SQL = """
+SELECT route_id, CAST(COUNT(*) AS INTEGER) AS stops,
+       list(station_id ORDER BY station_order, station_id) AS station_ids
+FROM routes GROUP BY route_id
+"""
+
+_CONSIST = """
+consist AS (
+    SELECT tr.id AS train_id, CAST(u.i AS INTEGER) AS wagon_number, tr.wagons_ids[u.i] AS wagon_id
+    FROM trains tr, LATERAL (SELECT unnest(generate_series(1, len(tr.wagons_ids))) AS i) u
+    WHERE tr.wagons_ids IS NOT NULL AND len(tr.wagons_ids) > 0
+),
+resolved AS (
+    SELECT c.train_id, c.wagon_number, c.wagon_id, w.wagon_type_id, wt.max_seat_number AS seats,
+           w.id IS NOT NULL AS wagon_known
+    FROM consist c LEFT JOIN wagons w ON w.id = c.wagon_id
+    LEFT JOIN wagon_types wt ON wt.id = w.wagon_type_id
+)
+"""
+
+TRAIN_CONSIST_SQL = "WITH " + _CONSIST + """
+SELECT train_id, wagon_number, wagon_id, wagon_type_id, seats FROM resolved
+"""
+
+TRAIN_CAPACITY_SQL = "WITH " + _CONSIST + """
+SELECT tr.id AS train_id, CAST(COUNT(r.seats) AS INTEGER) AS wagons,
+       CAST(COALESCE(SUM(r.seats), 0) AS BIGINT) AS seats,
+       CAST(COUNT(r.train_id) - COUNT(r.seats) AS INTEGER) AS unresolved
+FROM trains tr LEFT JOIN resolved r ON r.train_id = tr.id
+GROUP BY tr.id
+"""
+
+SEAT_INVENTORY_SQL = "WITH " + _CONSIST + """
+SELECT ri.ride_id, r.wagon_number, CAST(unnest(generate_series(1, r.seats)) AS INTEGER) AS seat_number
+FROM ride_info ri JOIN resolved r ON r.train_id = ri.train_id
+WHERE r.seats IS NOT NULL AND r.seats >= 1
+"""
+
+TRAVEL_POSITION_SQL = "WITH " + _RIDES + """
+SELECT tt.ride_id, tt.station_order, rides.direction,
+       CAST(CASE WHEN rides.direction = 'forward' THEN tt.station_order
+                 WHEN rides.direction = 'reverse' THEN rides.n - tt.station_order + 1 END AS INTEGER)
+           AS position
+FROM timetable tt LEFT JOIN rides ON rides.ride_id = tt.ride_id
+"""
+
+ADJACENT_STOPS_SQL = "WITH " + _POSITIONED + """
+SELECT c.ride_id, c.station_order, p.station_order AS prev_station_order,
+       p.planned_departure_time AS prev_planned_departure, c.planned_arrival_time AS planned_arrival
+FROM stops c JOIN stops p ON p.ride_id = c.ride_id AND p.position = c.position - 1
+WHERE c.position >= 2
+"""
+
+_LEG_RUNS = _POSITIONED + """,
+station_at AS (
+    SELECT route_id, station_order, MAX(station_id) AS station_id FROM routes
+    GROUP BY route_id, station_order HAVING COUNT(*) = 1
+),
+legs AS (
+    SELECT c.ride_id, f.station_id AS from_station_id, t.station_id AS to_station_id,
+           epoch_us(c.planned_arrival_time) - epoch_us(p.planned_departure_time) AS run_us
+    FROM stops c JOIN stops p ON p.ride_id = c.ride_id AND p.position = c.position - 1
+    JOIN station_at f ON f.route_id = c.route_id AND f.station_order = p.station_order
+    JOIN station_at t ON t.route_id = c.route_id AND t.station_order = c.station_order
+    WHERE c.position >= 2
+      AND epoch_us(c.planned_arrival_time) - epoch_us(p.planned_departure_time) > 0
+)
+"""
+
+LEG_RUN_TIME_SQL = "WITH " + _LEG_RUNS + """
+SELECT from_station_id, to_station_id, COUNT(*) AS legs,
+       CAST(floor(SUM(run_us) / COUNT(*)) AS DOUBLE) / 1000000.0 AS mean_run_seconds
+FROM legs GROUP BY 1, 2
+"""
+
+# ---------------------------------------------------------------- keys
+
+KEY_HIGH_WATER_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(COALESCE(MAX({k}), 0) AS BIGINT) AS max_key FROM {t}"
+    for t, k in (
+        ("stations", "id"), ("passengers", "passenger_id"), ("crews", "id"), ("employees", "id"),
+        ("routes_info", "route_id"), ("wagon_types", "id"), ("wagons", "id"), ("trains", "id"),
+        ("ride_info", "ride_id"), ("tickets", "id"),
+    )
+)
+
+USED_ROUTE_IDS_SQL = """
+SELECT route_id FROM routes_info WHERE route_id IS NOT NULL
+UNION
+SELECT route_id FROM ride_info WHERE route_id IS NOT NULL
+"""
+
+ASSIGN_SERIAL_IDS_SQL = """
+SELECT CAST((SELECT COALESCE(MAX(route_id), 0) FROM routes_info)
+            + ROW_NUMBER() OVER (ORDER BY count_stations NULLS LAST) AS BIGINT) AS route_id,
+       count_stations
+FROM routes_info WHERE route_id IS NULL
+"""
+
+FILL_ROUTE_IDS_SQL = """
+WITH used AS (""" + USED_ROUTE_IDS_SQL + """),
+batch AS (
+    SELECT count_stations, ROW_NUMBER() OVER (ORDER BY count_stations NULLS LAST) AS k
+    FROM routes_info WHERE route_id IS NULL
+),
+free AS (
+    SELECT c.id AS route_id, ROW_NUMBER() OVER (ORDER BY c.id) AS k
+    FROM range(1, (SELECT COUNT(*) FROM used) + (SELECT COUNT(*) FROM batch) + 1) c(id)
+    WHERE c.id NOT IN (SELECT route_id FROM used)
+)
+SELECT CAST(f.route_id AS BIGINT) AS route_id, b.count_stations FROM batch b JOIN free f ON f.k = b.k
+"""
+
+TYPED_SCAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows, {c} AS columns FROM {t}"
+    for t, c in (
+        ("stations", 2), ("passengers", 4), ("crews", 2), ("employees", 9), ("routes_info", 2),
+        ("routes", 4), ("wagon_types", 3), ("wagons", 2), ("trains", 5), ("ride_info", 5),
+        ("tickets", 8), ("timetable", 6),
+    )
+)
+
+LOOKUP_TABLES_SQL = """
+SELECT lookup, CAST(id AS BIGINT) AS id, name, CAST(seats AS INTEGER) AS seats FROM (VALUES
+    ('category', 1, 'express', NULL), ('category', 2, 'passenger', NULL), ('category', 3, 'freight', NULL),
+    ('position', 1, 'train driver', NULL), ('position', 2, 'assistant driver', NULL),
+    ('position', 3, 'train manager', NULL), ('position', 4, 'conductor', NULL),
+    ('position', 5, 'engineer', NULL), ('position', 6, 'dispatcher', NULL), ('position', 7, 'cashier', NULL),
+    ('position', 8, 'security guard', NULL), ('position', 9, 'cleaner', NULL),
+    ('position', 10, 'technician', NULL)
+) v(lookup, id, name, seats)
+UNION ALL
+SELECT 'wagon_type', id, type_name, max_seat_number FROM wagon_types
+"""
+
+# ---------------------------------------------------------------- timetable
+
+DELAYED_STOPS_SQL = """
+SELECT * FROM timetable
+WHERE CAST(planned_arrival_time AS DATE) = DATE '2023-04-16'
+  AND actual_arrival_time <> planned_arrival_time
+"""
+
+ABSORB_DELAYS_SQL = """
+SELECT ride_id, station_order,
+       CASE WHEN c THEN actual_arrival_time ELSE planned_arrival_time END AS planned_arrival_time,
+       CASE WHEN c THEN actual_departure_time ELSE planned_departure_time END AS planned_departure_time,
+       actual_arrival_time, actual_departure_time
+FROM (SELECT *, COALESCE(CAST(planned_arrival_time AS DATE) = DATE '2023-04-16'
+                         AND actual_arrival_time <> planned_arrival_time, FALSE) AS c FROM timetable)
+"""
+
+TIMETABLE_BY_DAY_SQL = """
+SELECT * FROM timetable
+WHERE planned_arrival_time >= TIMESTAMP '2022-03-15' AND planned_arrival_time < TIMESTAMP '2022-03-16'
+"""
+
+RIDE_SCHEDULE_SUMMARY_SQL = """
+SELECT ride_id, COUNT(*) AS stops, MIN(planned_departure_time) AS first_departure,
+       MAX(planned_arrival_time) AS last_arrival,
+       (epoch_us(MAX(planned_arrival_time)) - epoch_us(MIN(planned_departure_time))) / 1000000.0
+           AS duration_seconds
+FROM timetable GROUP BY ride_id
+"""
+
+CREW_MONTHLY_RIDES_SQL = """
+WITH s AS (SELECT ride_id, MIN(planned_arrival_time) AS start FROM timetable GROUP BY ride_id)
+SELECT r.crew_id, CAST(date_trunc('month', s.start) AS DATE) AS month, COUNT(DISTINCT r.ride_id) AS rides
+FROM ride_info r JOIN s ON s.ride_id = r.ride_id
+WHERE r.crew_id IS NOT NULL AND s.start IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DELAY_SUMMARY_DAILY_SQL = """
+WITH d AS (
+    SELECT CAST(planned_arrival_time AS DATE) AS date,
+           (epoch_us(actual_arrival_time) - epoch_us(planned_arrival_time)) / 1000000.0 AS delay
+    FROM timetable WHERE planned_arrival_time IS NOT NULL AND actual_arrival_time IS NOT NULL
+)
+SELECT date, COUNT(*) AS stops, COUNT(*) FILTER (WHERE delay > 0) AS late,
+       COUNT(*) FILTER (WHERE delay < 0) AS early, AVG(delay) AS mean_delay_seconds,
+       MAX(delay) AS max_delay_seconds
+FROM d GROUP BY date
+"""
+
+STATION_DEPARTURES_DAILY_SQL = """
+WITH station_at AS (
+    SELECT route_id, station_order, MAX(station_id) AS station_id FROM routes
+    GROUP BY route_id, station_order HAVING COUNT(*) = 1
+)
+SELECT station_at.station_id, CAST(tt.planned_departure_time AS DATE) AS date, COUNT(*) AS departures,
+       COUNT(DISTINCT tt.ride_id) AS rides
+FROM timetable tt JOIN ride_info r ON r.ride_id = tt.ride_id
+JOIN station_at ON station_at.route_id = r.route_id AND station_at.station_order = tt.station_order
+WHERE tt.planned_departure_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# ---------------------------------------------------------------- tickets
+
+DEDUPE_TICKETS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM tickets),
+c AS (SELECT id, COUNT(*) AS n FROM d GROUP BY id)
+SELECT d.*, CASE WHEN c.n > 1 THEN 'conflict' ELSE 'kept' END AS status
+FROM d JOIN c ON c.id = d.id
+"""
+
+DOUBLE_BOOKED_SEATS_SQL = """
+WITH t AS (
+    SELECT DISTINCT id, ride_id, wagon_number, seat_number, start_station_order AS s, end_station_order AS e
+    FROM tickets
+    WHERE wagon_number IS NOT NULL AND seat_number IS NOT NULL AND start_station_order < end_station_order
+)
+SELECT DISTINCT a.ride_id, a.wagon_number, a.seat_number, LEAST(a.id, b.id) AS ticket_a,
+       GREATEST(a.id, b.id) AS ticket_b
+FROM t a JOIN t b ON a.ride_id = b.ride_id AND a.wagon_number = b.wagon_number
+    AND a.seat_number = b.seat_number AND a.id <> b.id AND a.s < b.e AND b.s < a.e
+"""
+
+LEG_LOAD_SQL = f"""
+WITH n AS ({_ROUTE_N}),
+rides AS (SELECT r.ride_id, n.n FROM ride_info r JOIN n ON n.route_id = r.route_id WHERE n.n >= 2),
+legs AS (SELECT ride_id, CAST(unnest(generate_series(1, n - 1)) AS INTEGER) AS leg FROM rides)
+SELECT l.ride_id, l.leg, COUNT(t.ride_id) AS load
+FROM legs l LEFT JOIN tickets t ON t.ride_id = l.ride_id AND t.start_station_order < t.end_station_order
+    AND t.start_station_order <= l.leg AND t.end_station_order >= l.leg + 1
+GROUP BY 1, 2
+"""
+
+SEAT_OCCUPANCY_SQL = f"""
+WITH n AS ({_ROUTE_N}),
+""" + _CONSIST + """,
+seats AS (
+    SELECT tr.id AS train_id, COALESCE(SUM(CASE WHEN r.wagon_known AND r.seats >= 1 THEN r.seats END), 0) AS seats
+    FROM trains tr LEFT JOIN resolved r ON r.train_id = tr.id GROUP BY tr.id
+),
+rides AS (
+    SELECT ri.ride_id, n.n, s.seats FROM ride_info ri JOIN n ON n.route_id = ri.route_id
+    JOIN seats s ON s.train_id = ri.train_id
+),
+sold AS (
+    SELECT t.ride_id, SUM(t.end_station_order - t.start_station_order) AS sold
+    FROM tickets t JOIN rides r ON r.ride_id = t.ride_id
+    WHERE t.start_station_order >= 1 AND t.start_station_order < t.end_station_order
+      AND t.end_station_order <= r.n
+    GROUP BY 1
+)
+SELECT r.ride_id, CAST(r.seats AS BIGINT) AS seats, CAST(r.seats * (r.n - 1) AS BIGINT) AS offered,
+       CAST(COALESCE(s.sold, 0) AS BIGINT) AS sold,
+       CASE WHEN r.seats * (r.n - 1) <> 0 THEN COALESCE(s.sold, 0) / (r.seats * (r.n - 1)) END AS occupancy
+FROM rides r LEFT JOIN sold s ON s.ride_id = r.ride_id
+"""
+
+MANAGER_CHAIN_DEPTH_SQL = """
+WITH RECURSIVE walk(employee_id, cur, depth, visited, status) AS (
+    SELECT id, id, 0, [id], CAST(NULL AS VARCHAR) FROM employees
+    UNION ALL
+    SELECT w.employee_id, e.manager_id, w.depth + 1, list_append(w.visited, e.manager_id),
+           CASE WHEN m.id IS NULL THEN 'broken'
+                WHEN list_contains(w.visited, e.manager_id) THEN 'cycle' END
+    FROM walk w JOIN employees e ON e.id = w.cur
+    LEFT JOIN employees m ON m.id = e.manager_id
+    WHERE w.status IS NULL AND e.manager_id IS NOT NULL
+),
+last AS (
+    SELECT employee_id, arg_max(cur, depth) AS cur, MAX(depth) AS depth, arg_max(status, depth) AS status
+    FROM walk GROUP BY employee_id
+)
+SELECT employee_id,
+       CASE WHEN status IS NULL THEN CAST(depth AS INTEGER) END AS depth,
+       CASE WHEN status IS NULL THEN cur END AS top_manager_id,
+       COALESCE(status, 'ok') AS status
+FROM last
+"""

@@ -13,13 +13,26 @@ history; pass your own.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from railspark.functions.columns import normalized_direction
 from railspark.functions.passport import parse_passports
 from railspark.operators import checks as C
 from railspark.operators import journeys as J
+from railspark.operators import keys as K
+from railspark.operators import network as N
+from railspark.operators import sampling as S
+from railspark.operators import staff
+from railspark.operators import tickets as TK
+from railspark.operators import timetable as TT
 from railspark.plans import reports as R
+from railspark.session import scratch_dir
+from railspark.sources import tables as io
 from railspark.sources.tables import Store
 
 EXAMPLE_DAY = dt.date(2023, 4, 16)
@@ -208,3 +221,247 @@ def write_integrity_audit(
 def passport_json(spark: SparkSession, root: str) -> DataFrame:
     """Parsed and canonical passport documents of all passengers."""
     return parse_passports(Store(spark, root).passengers)
+
+
+# ---------------------------------------------------------------- network and fleet
+
+
+def _rides(store: Store) -> DataFrame:
+    return N.ride_routes(store.ride_info, store.routes_info)
+
+
+def route_cumulative_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Distance from the route origin to each routes row."""
+    return N.route_distances(Store(spark, root).routes)
+
+
+def collect_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Each route's station ids in stop order."""
+    return N.collect_route_stations(Store(spark, root).routes)
+
+
+def train_consist(spark: SparkSession, root: str) -> DataFrame:
+    """One row per wagon position of each train."""
+    s = Store(spark, root)
+    return N.train_consist(s.trains, s.wagons, s.wagon_types)
+
+
+def train_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """Wagons, seats and unresolved positions of each train."""
+    s = Store(spark, root)
+    return N.train_capacity(s.trains, s.wagons, s.wagon_types)
+
+
+def seat_inventory(spark: SparkSession, root: str, stride: int = 1) -> DataFrame:
+    """Every sellable seat of every ride."""
+    s = Store(spark, root)
+    return N.seat_inventory(s.ride_info, s.trains, s.wagons, s.wagon_types, stride)
+
+
+def travel_position(spark: SparkSession, root: str) -> DataFrame:
+    """Timetable stop orders converted to visiting order."""
+    s = Store(spark, root)
+    return N.travel_positions(s.timetable, _rides(s))
+
+
+def adjacent_stops(spark: SparkSession, root: str) -> DataFrame:
+    """Each stop paired with the ride's previous stop in travel order."""
+    s = Store(spark, root)
+    return N.adjacent_stops(s.timetable, _rides(s)).select(
+        "ride_id", "station_order", "prev_station_order", "prev_planned_departure", "planned_arrival"
+    )
+
+
+def leg_run_time(spark: SparkSession, root: str) -> DataFrame:
+    """Mean planned run time per ordered station pair."""
+    s = Store(spark, root)
+    return N.leg_run_times(s.timetable, _rides(s), s.routes)
+
+
+# ---------------------------------------------------------------- keys, deletes, sampling, staff
+
+
+def key_high_water(spark: SparkSession, root: str) -> DataFrame:
+    """Largest key of each keyed table."""
+    return K.key_high_water(Store(spark, root))
+
+
+def used_route_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Route ids in use by route headers or rides."""
+    s = Store(spark, root)
+    return K.used_route_ids(s.routes_info, s.ride_info)
+
+
+def _new_route_headers(store: Store) -> DataFrame:
+    return store.routes_info.filter(F.col("route_id").isNull())
+
+
+def assign_serial_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive new ids above the largest route id for headers lacking one."""
+    scratch_dir(spark, create_local=False)
+    s = Store(spark, root)
+    return K.assign_serial_ids(_new_route_headers(s), s.routes_info, "route_id")
+
+
+def fill_route_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest unused route ids for headers lacking one."""
+    scratch_dir(spark, create_local=False)
+    s = Store(spark, root)
+    return K.fill_route_ids(_new_route_headers(s), K.used_route_ids(s.routes_info, s.ride_info))
+
+
+def sample_n(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Exactly n passengers drawn without replacement, repeatable by seed."""
+    return S.sample_n(Store(spark, root).passengers, "passenger_id", n, seed)
+
+
+def sample_per_group(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Per route header, as many distinct stations as its stop count."""
+    scratch_dir(spark, create_local=False)
+    s = Store(spark, root)
+    return S.route_station_draws(s.routes_info, s.stations, seed)
+
+
+def manager_chain_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Depth, top manager and chain status of every employee."""
+    scratch_dir(spark, create_local=False)
+    return staff.manager_chains(Store(spark, root).employees)
+
+
+# ---------------------------------------------------------------- storage
+
+
+def typed_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Row and declared column counts of the twelve stored tables."""
+    return io.typed_scan(spark, root)
+
+
+def lookup_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Categories, positions and wagon types."""
+    return io.lookup_tables(spark, Store(spark, root).wagon_types)
+
+
+def materialize_distances(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Store the cumulative route distances (replacing any earlier copy) and read them back."""
+    path = out_path or os.path.join(scratch_dir(spark), "route_distances.parquet")
+    return io.materialize(N.route_distances(Store(spark, root).routes), path)
+
+
+def timetable_by_day(spark: SparkSession, root: str, day=dt.date(2022, 3, 15), store_path: str | None = None) -> DataFrame:
+    """Store the timetable by planned-arrival month, then fetch one day's stops."""
+    path = store_path or os.path.join(scratch_dir(spark), f"timetable_by_month-{uuid.uuid4().hex}")
+    io.write_timetable_by_month(Store(spark, root).timetable, path)
+    return io.stops_on(spark, path, day)
+
+
+# ---------------------------------------------------------------- timetable
+
+
+def delayed_stops(spark: SparkSession, root: str, day=EXAMPLE_DAY) -> DataFrame:
+    """Stops planned on a day whose actual arrival differs from the plan."""
+    return TT.delayed_stops(Store(spark, root).timetable, day)
+
+
+def absorb_delays(spark: SparkSession, root: str, day=EXAMPLE_DAY) -> DataFrame:
+    """The timetable with one day's delays absorbed into the plan."""
+    return TT.absorb_delays(Store(spark, root).timetable, day)
+
+
+def write_absorb_delays(spark: SparkSession, root: str, out_path: str, day=EXAMPLE_DAY) -> DataFrame:
+    """Write the rescheduled timetable as a new snapshot at ``out_path``."""
+    result = absorb_delays(spark, root, day)
+    io.write_snapshot(result, out_path)
+    return spark.read.parquet(out_path)
+
+
+def repair_timetable(spark: SparkSession, root: str) -> DataFrame:
+    """The timetable with early planned arrivals repaired along each ride."""
+    s = Store(spark, root)
+    return TT.repair_timetable(s.timetable, _rides(s), s.routes)
+
+
+def ingest_timetable(spark: SparkSession, root: str, feed: DataFrame | None = None) -> DataFrame:
+    """Repair and validate a timetable feed (default: the stored timetable)."""
+    s = Store(spark, root)
+    rows = s.timetable if feed is None else feed
+    return TT.ingest_timetable(rows, s.ride_info, s.routes_info, _rides(s), s.routes)
+
+
+def write_ingest_timetable(
+    spark: SparkSession, root: str, feed: DataFrame, accepted_path: str, rejected_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Ingest a feed: accepted rows become the new timetable, rejected rows go to quarantine.
+
+    The labelled rows are computed once and checkpointed, then split into the
+    two tables; both writes replace their folder, so a rerun after a stop
+    leaves the same two tables.
+    """
+    scratch_dir(spark, create_local=False)
+    labelled = ingest_timetable(spark, root, feed).checkpoint(eager=True)
+    accepted = labelled.filter("accepted").select(*TT.TIMETABLE_COLUMNS)
+    rejected = labelled.filter(~F.col("accepted")).drop("accepted")
+    accepted.write.mode("overwrite").parquet(accepted_path)
+    rejected.write.mode("overwrite").parquet(rejected_path)
+    return spark.read.parquet(accepted_path), spark.read.parquet(rejected_path)
+
+
+def ride_schedule_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stops, first departure, last arrival and duration per ride."""
+    return TT.ride_schedule_summary(Store(spark, root).timetable)
+
+
+def crew_monthly_rides(spark: SparkSession, root: str) -> DataFrame:
+    """Rides worked per crew and month."""
+    s = Store(spark, root)
+    return TT.crew_monthly_rides(s.ride_info, s.timetable)
+
+
+def delay_summary_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival punctuality per planned day."""
+    return TT.delay_summary_daily(Store(spark, root).timetable)
+
+
+def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile arrival delay per route."""
+    s = Store(spark, root)
+    return TT.approx_delay_quantiles(s.timetable, s.ride_info)
+
+
+def station_departures_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Planned departures and distinct rides per station and day."""
+    s = Store(spark, root)
+    return TT.station_departures_daily(s.timetable, s.ride_info, s.routes)
+
+
+# ---------------------------------------------------------------- tickets
+
+
+def dedupe_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ticket rows marked kept or conflict."""
+    return TK.dedupe_tickets(Store(spark, root).tickets)
+
+
+def write_dedupe_tickets(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Write kept rows as the clean tickets table and conflicts to quarantine."""
+    scratch_dir(spark, create_local=False)
+    marked = dedupe_tickets(spark, root).checkpoint(eager=True)
+    marked.filter(F.col("status") == "kept").drop("status").write.mode("overwrite").parquet(clean_path)
+    marked.filter(F.col("status") == "conflict").write.mode("overwrite").parquet(quarantine_path)
+    return marked
+
+
+def double_booked_seats(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket pairs selling one seat over overlapping segments."""
+    return TK.double_booked_seats(Store(spark, root).tickets)
+
+
+def leg_load(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers on board per leg of every ride."""
+    s = Store(spark, root)
+    return TK.leg_load(s.tickets, s.ride_info, s.routes_info)
+
+
+def seat_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Share of offered seat-legs sold per ride."""
+    s = Store(spark, root)
+    return TK.seat_occupancy(s.tickets, s.ride_info, s.routes_info, s.trains, s.wagons, s.wagon_types)

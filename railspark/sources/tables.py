@@ -176,7 +176,9 @@ def stops_on(spark: SparkSession, path: str, day) -> DataFrame:
     day_col = F.lit(day).cast("date")
     start = day_col.cast("timestamp_ntz")
     end = F.date_add(day_col, 1).cast("timestamp_ntz")
-    schema = SCHEMAS["timetable"].add("arrival_month", T.StringType(), True)
+    schema = T.StructType(
+        SCHEMAS["timetable"].fields + [T.StructField("arrival_month", T.StringType(), True)]
+    )
     df = spark.read.schema(schema).parquet(path)
     return df.filter(
         (F.col("arrival_month") == F.date_format(day_col, "yyyy-MM"))
