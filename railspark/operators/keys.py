@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railspark.session import scratch_dir
 from railspark.sources.schemas import PRIMARY_KEYS
 from railspark.sources.tables import Store
 
@@ -24,8 +25,9 @@ def dense_positions(df: DataFrame, order: Sequence[Column], name: str = "positio
     """Add a 0-based, gap-free position following ``order`` to every row.
 
     Rows that tie on ``order`` get distinct positions in no fixed order.
-    Requires a checkpoint directory (``spark.checkpoint.dir``).
+    The numbered rows are checkpointed to ``spark.checkpoint.dir``.
     """
+    scratch_dir(df.sparkSession)
     indexed = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())

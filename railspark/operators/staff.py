@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railspark.session import scratch_dir
+
 
 def manager_chains(employees: DataFrame) -> DataFrame:
     """``employee_id, depth, top_manager_id, status`` for every employees row.
@@ -23,6 +25,7 @@ def manager_chains(employees: DataFrame) -> DataFrame:
     employee. ``cycle``: the chain revisits an employee. Depth and top
     manager are NULL unless ``ok``.
     """
+    scratch_dir(employees.sparkSession)
     emp = employees.select(F.col("id").alias("employee_id"), "manager_id")
     known = emp.select(F.col("employee_id").alias("manager_id"), F.lit(True).alias("_known")).dropDuplicates(["manager_id"])
     start = emp.join(known, "manager_id", "left").select(

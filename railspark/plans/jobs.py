@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from railspark.functions.columns import normalized_direction
 from railspark.functions.passport import parse_passports
 from railspark.operators import checks as C
 from railspark.operators import journeys as J
@@ -32,6 +31,7 @@ from railspark.operators import tickets as TK
 from railspark.operators import timetable as TT
 from railspark.plans import reports as R
 from railspark.session import scratch_dir
+from railspark.streaming import jobs as ST
 from railspark.sources import tables as io
 from railspark.sources.tables import Store
 
@@ -298,14 +298,12 @@ def _new_route_headers(store: Store) -> DataFrame:
 
 def assign_serial_ids(spark: SparkSession, root: str) -> DataFrame:
     """Consecutive new ids above the largest route id for headers lacking one."""
-    scratch_dir(spark, create_local=False)
     s = Store(spark, root)
     return K.assign_serial_ids(_new_route_headers(s), s.routes_info, "route_id")
 
 
 def fill_route_ids(spark: SparkSession, root: str) -> DataFrame:
     """Smallest unused route ids for headers lacking one."""
-    scratch_dir(spark, create_local=False)
     s = Store(spark, root)
     return K.fill_route_ids(_new_route_headers(s), K.used_route_ids(s.routes_info, s.ride_info))
 
@@ -317,14 +315,12 @@ def sample_n(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> D
 
 def sample_per_group(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Per route header, as many distinct stations as its stop count."""
-    scratch_dir(spark, create_local=False)
     s = Store(spark, root)
     return S.route_station_draws(s.routes_info, s.stations, seed)
 
 
 def manager_chain_depth(spark: SparkSession, root: str) -> DataFrame:
     """Depth, top manager and chain status of every employee."""
-    scratch_dir(spark, create_local=False)
     return staff.manager_chains(Store(spark, root).employees)
 
 
@@ -396,7 +392,7 @@ def write_ingest_timetable(
     two tables; both writes replace their folder, so a rerun after a stop
     leaves the same two tables.
     """
-    scratch_dir(spark, create_local=False)
+    scratch_dir(spark)
     labelled = ingest_timetable(spark, root, feed).checkpoint(eager=True)
     accepted = labelled.filter("accepted").select(*TT.TIMETABLE_COLUMNS)
     rejected = labelled.filter(~F.col("accepted")).drop("accepted")
@@ -443,7 +439,7 @@ def dedupe_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 def write_dedupe_tickets(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write kept rows as the clean tickets table and conflicts to quarantine."""
-    scratch_dir(spark, create_local=False)
+    scratch_dir(spark)
     marked = dedupe_tickets(spark, root).checkpoint(eager=True)
     marked.filter(F.col("status") == "kept").drop("status").write.mode("overwrite").parquet(clean_path)
     marked.filter(F.col("status") == "conflict").write.mode("overwrite").parquet(quarantine_path)
@@ -465,3 +461,34 @@ def seat_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """Share of offered seat-legs sold per ride."""
     s = Store(spark, root)
     return TK.seat_occupancy(s.tickets, s.ride_info, s.routes_info, s.trains, s.wagons, s.wagon_types)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> str:
+    return os.path.join(scratch_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def ridership_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day ridership maintained from tickets read as a stream."""
+    base = _stream_dirs(spark, "ridership_stream")
+    return ST.run_ridership_stream(spark, root, os.path.join(base, "days"), os.path.join(base, "checkpoint"))
+
+
+def delay_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for stops arriving 15 minutes or more late, from the timetable as a stream."""
+    base = _stream_dirs(spark, "delay_alert_stream")
+    return ST.run_delay_alert_stream(spark, root, os.path.join(base, "alerts"), os.path.join(base, "checkpoint"))
+
+
+def timetable_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The timetable insert path run continuously on arriving timetable rows."""
+    base = _stream_dirs(spark, "timetable_stream_ingest")
+    return ST.run_timetable_stream_ingest(
+        spark,
+        root,
+        os.path.join(base, "accepted"),
+        os.path.join(base, "rejected"),
+        os.path.join(base, "checkpoint"),
+    )

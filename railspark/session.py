@@ -59,17 +59,22 @@ def build_session(
     return spark
 
 
-def scratch_dir(spark: SparkSession, create_local: bool = False) -> str:
+def scratch_dir(spark: SparkSession, create_local: bool | None = None) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session (the cluster's shared
-    folder). Only when it is unset and ``create_local`` is true, as in local
-    runs and tests, a fresh local folder is made and registered.
+    folder) and registers it for ``DataFrame.checkpoint``. When it is unset, a
+    fresh folder is created only if ``create_local`` is true, which defaults
+    to "the session runs in local mode" (one machine, so a local folder is
+    shared by every task); on a cluster an unset setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if create_local is None:
+        create_local = spark.sparkContext.master.startswith("local")
     if not create_local:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder the "
