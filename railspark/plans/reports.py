@@ -115,9 +115,12 @@ def calendar_days(spark_df: DataFrame, start, end) -> DataFrame:
     """
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     one = spark_df.sparkSession.range(1).select(lo.alias("lo"), hi.alias("hi"))
-    return one.filter(F.col("lo") <= F.col("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date")
+    # sequence() rejects a descending range, so it runs to max(lo, hi) and
+    # the filter drops what lies past hi (everything when start > end).
+    days = one.select(
+        F.explode(F.sequence("lo", F.greatest("lo", "hi"), F.expr("INTERVAL 1 DAY"))).alias("date"), "hi"
     )
+    return days.filter(F.col("date") <= F.col("hi")).select("date")
 
 
 def calendar_report(daily: DataFrame, start, end) -> DataFrame:
