@@ -14,15 +14,24 @@ from pyspark.sql import functions as F
 from railspark.operators.keys import dense_positions
 
 
+# Largest n drawn with an in-memory top-n; larger draws number the rows by
+# a distributed sort instead of holding n rows in one task's heap.
+TOP_N_LIMIT = 100_000
+
+
 def sample_n(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement.
 
-    Rows are ranked by a seeded hash of their key (the key breaks hash ties)
-    and the first ``n`` are kept: a bounded top-n, which each task reduces to
-    at most ``n`` rows before they are merged.
+    Rows are ranked by a seeded hash of their key (the key breaks hash
+    ties) and the first ``n`` are kept. Up to ``TOP_N_LIMIT`` this is a
+    bounded top-n (each task keeps at most ``n`` rows before the merge);
+    beyond it, rows are numbered in hash order by partition offsets and
+    filtered, so no task ever holds ``n`` rows.
     """
-    h = F.xxhash64(F.lit(seed), F.col(key))
-    return df.orderBy(h, F.col(key)).limit(n)
+    order = [F.xxhash64(F.lit(seed), F.col(key)), F.col(key)]
+    if n <= TOP_N_LIMIT:
+        return df.orderBy(*order).limit(n)
+    return dense_positions(df, order, "_draw").filter(F.col("_draw") < n).drop("_draw")
 
 
 def floyd_sample(size: str, count: str, salt: list) -> F.Column:
