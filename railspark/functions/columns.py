@@ -38,12 +38,15 @@ def travel_position(order: str | Column, n: str | Column, direction: str | Colum
 
     ``direction`` must already be normalized. Forward rides visit stops in
     route order; reverse rides visit stop ``k`` of an ``n``-stop route at
-    position ``n - k + 1``. NULL when the direction or ``n`` is unknown.
+    position ``n - k + 1``. NULL when the direction or ``n`` is unknown
+    (also on forward rides: a route without a defined length has no
+    defined travel order).
     Out-of-range orders are converted arithmetically, not rejected.
     """
     order, n, direction = _c(order), _c(n), _c(direction)
     return (
-        F.when(direction == "forward", order)
+        F.when(n.isNull(), F.lit(None))
+        .when(direction == "forward", order)
         .when(direction == "reverse", n - order + 1)
         .cast("int")
     )

@@ -23,10 +23,11 @@ from railspark.functions.columns import (
     micros_between,
     route_order,
     service_date,
+    travel_position,
 )
 from railspark.operators.checks import stop_on_route_reason
 from railspark.operators.joins import bounded_broadcast
-from railspark.operators.network import leg_runs, positioned_stops, route_station_at
+from railspark.operators.network import route_station_at
 from railspark.sources.schemas import TIMETABLE_COLUMNS
 
 DEFAULT_RUN_MICROS = 10 * 60 * 1_000_000
@@ -122,88 +123,110 @@ def build_timetable(starts: DataFrame, rides: DataFrame, step_minutes: int = 30,
 # ---------------------------------------------------------------- repair
 
 
-def peer_run_means(stops: DataFrame, routes: DataFrame, legs: DataFrame) -> DataFrame:
-    """Per stop of ``stops``: the mean positive run of its leg on other rides.
+def _stops_with_legs(timetable: DataFrame, rides: DataFrame, station_at: DataFrame) -> DataFrame:
+    """Timetable rows by ride, with travel position and the stations of their leg.
 
-    ``stops`` is :func:`positioned_stops` output. A stop's leg runs from the
-    station at the previous travel position to its own station; the peers are
-    the legs in ``legs`` (from :func:`leg_runs`) with the same ordered
-    station pair on other rides. The ride's own share is subtracted from the
-    pair totals instead of joining pairs of rides. Returns the stop columns
-    plus ``mean_us`` (floored to the microsecond; 10 minutes without peers).
+    Adds ``route_id``, ``direction``, ``n``, ``position`` (NULL for unknown
+    rides, directions or lengths), ``to_station_id`` (the stop's station)
+    and ``from_station_id`` (the station at the previous travel position).
+    The rows are hash-partitioned by ``ride_id`` once here; every later step
+    of the repair groups or joins on keys that start with ``ride_id`` and
+    reuses that partitioning.
     """
-    at = route_station_at(routes)
-    frm = at.select(
+    r = rides.select("ride_id", "route_id", "direction", "n")
+    frm = station_at.select(
         "route_id",
         F.col("station_order").alias("_prev_order"),
         F.col("station_id").alias("from_station_id"),
     )
-    to = at.select("route_id", "station_order", F.col("station_id").alias("to_station_id"))
+    to = station_at.select("route_id", "station_order", F.col("station_id").alias("to_station_id"))
+    pos = travel_position("station_order", "n", "direction")
+    return (
+        timetable.join(r, "ride_id", "left")
+        .withColumn("position", pos)
+        .withColumn("_prev_order", route_order(F.col("position") - 1, "n", "direction"))
+        .join(frm, ["route_id", "_prev_order"], "left")
+        .join(to, ["route_id", "station_order"], "left")
+        .drop("_prev_order")
+        .repartition("ride_id")
+    )
+
+
+def _positive_legs(stops: DataFrame) -> DataFrame:
+    """``ride_id, from_station_id, to_station_id, run_us`` of every positive leg.
+
+    A leg pairs a stop at travel position 2 or later with each row of the
+    same ride at the previous position (repeated rows multiply); its run is planned arrival minus the
+    previous planned departure.
+    """
+    cur = stops.filter(
+        (F.col("position") >= 2) & F.col("from_station_id").isNotNull() & F.col("to_station_id").isNotNull()
+    ).select(
+        "ride_id", "position", "from_station_id", "to_station_id", "planned_arrival_time"
+    )
+    prev = stops.filter(F.col("position").isNotNull()).select(
+        "ride_id",
+        (F.col("position") + 1).alias("position"),
+        F.col("planned_departure_time").alias("_prev_dep"),
+    )
+    return (
+        cur.join(prev, ["ride_id", "position"])
+        .select(
+            "ride_id",
+            "from_station_id",
+            "to_station_id",
+            micros_between("_prev_dep", "planned_arrival_time").alias("run_us"),
+        )
+        .filter(F.col("run_us") > 0)
+    )
+
+
+def _with_peer_means(stops: DataFrame, legs: DataFrame) -> DataFrame:
+    """Add ``mean_us``: the mean positive run of the stop's leg on other rides.
+
+    Pair totals (one row per ordered station pair) are broadcast after a
+    size check; the ride's own share is subtracted instead of pairing rides.
+    Floored to the microsecond; 10 minutes without peers.
+    """
+    run = F.col("run_us").cast("decimal(38,0)")
     totals = bounded_broadcast(
         legs.groupBy("from_station_id", "to_station_id").agg(
-            F.sum(F.col("run_us").cast("decimal(38,0)")).alias("_s"),
-            F.count(F.lit(1)).alias("_c"),
+            F.sum(run).alias("_s"), F.count(F.lit(1)).alias("_c")
         )
     )
     own = legs.groupBy("ride_id", "from_station_id", "to_station_id").agg(
-        F.sum(F.col("run_us").cast("decimal(38,0)")).alias("_so"),
-        F.count(F.lit(1)).alias("_co"),
-    )
-    with_pair = (
-        stops.withColumn("_prev_order", route_order(F.col("position") - 1, "n", "direction"))
-        .join(frm, ["route_id", "_prev_order"], "left")
-        .join(to, ["route_id", "station_order"], "left")
-        .join(totals, ["from_station_id", "to_station_id"], "left")
-        .join(own, ["ride_id", "from_station_id", "to_station_id"], "left")
+        F.sum(run).alias("_so"), F.count(F.lit(1)).alias("_co")
     )
+    pair = ["from_station_id", "to_station_id"]
+    j = stops.join(totals, pair, "left").join(own, ["ride_id", *pair], "left")
     peers_c = F.coalesce("_c", F.lit(0)) - F.coalesce("_co", F.lit(0))
     peers_s = F.coalesce("_s", F.lit(0)) - F.coalesce("_so", F.lit(0))
-    mean = F.when(peers_c > 0, F.expr("(_peer_s div _peer_c)")).otherwise(F.lit(DEFAULT_RUN_MICROS))
     return (
-        with_pair.withColumn("_peer_s", peers_s)
+        j.withColumn("_peer_s", peers_s)
         .withColumn("_peer_c", peers_c)
-        .withColumn("mean_us", mean.cast("bigint"))
-        .drop("_prev_order", "_s", "_c", "_so", "_co", "_peer_s", "_peer_c", "from_station_id", "to_station_id")
+        .withColumn(
+            "mean_us",
+            F.when(F.col("_peer_c") > 0, F.expr("_peer_s div _peer_c"))
+            .otherwise(F.lit(DEFAULT_RUN_MICROS))
+            .cast("bigint"),
+        )
+        .drop("_s", "_c", "_so", "_co", "_peer_s", "_peer_c")
     )
 
 
-def repair_timetable(timetable: DataFrame, rides: DataFrame, routes: DataFrame, peers: DataFrame | None = None) -> DataFrame:
-    """Repair planned arrivals that precede the previous stop's planned departure.
+_ROW_TYPE = (
+    "struct<ride_id:bigint,station_order:int,planned_arrival_time:timestamp_ntz,"
+    "planned_departure_time:timestamp_ntz,actual_arrival_time:timestamp_ntz,"
+    "actual_departure_time:timestamp_ntz>"
+)
 
-    Walking each ride in travel order: when a stop's planned arrival is
-    earlier than the previous stop's (already repaired) planned departure,
-    arrival = that departure + the leg's peer mean run; then, when the
-    planned departure is not after the new arrival, departure = arrival + 3
-    minutes. A stop without a row at the previous position, or with a NULL
-    time on either side, is not repaired. Actual times never change. Rides
-    with an unknown direction or route, or with a repeated travel position,
-    pass unchanged. ``peers`` are the timetable rows whose legs give the peer
-    means (default: ``timetable`` itself).
 
-    One output row per input row.
-    """
-    legs = leg_runs(timetable if peers is None else peers, rides, routes)
-    stops = positioned_stops(timetable, rides)
-    dup = (
-        stops.groupBy("ride_id", "position")
-        .agg(F.count(F.lit(1)).alias("_k"))
-        .filter(F.col("_k") > 1)
-        .select("ride_id")
-        .distinct()
-    )
-    eligible = stops.join(dup, "ride_id", "left_anti")
-    with_means = peer_run_means(eligible, routes, legs)
-    item = F.struct(
-        F.col("position").alias("pos"),
-        *[F.col(c).alias(c) for c in TIMETABLE_COLUMNS],
-        F.col("mean_us").alias("mean_us"),
-    )
-    per_ride = with_means.groupBy("ride_id").agg(F.array_sort(F.collect_list(item)).alias("_stops"))
+def _fold(stops):
+    """Repaired rows of one ride from its stops sorted by travel position."""
 
     def step(acc, e):
-        prev_ok = (acc["pos"] == e["pos"] - 1) & acc["pos"].isNotNull()
-        late = prev_ok & (e["planned_arrival_time"] < acc["dep"])
-        late = F.coalesce(late, F.lit(False))
+        prev_ok = F.coalesce((e["pos"] >= 2) & (acc["pos"] == e["pos"] - 1), F.lit(False))
+        late = F.coalesce(prev_ok & (e["planned_arrival_time"] < acc["dep"]), F.lit(False))
         new_arr = F.when(late, add_micros(acc["dep"], e["mean_us"])).otherwise(e["planned_arrival_time"])
         fix_dep = late & F.coalesce(e["planned_departure_time"] <= new_arr, F.lit(False))
         new_dep = F.when(fix_dep, add_minutes(new_arr, DWELL_FIX_MINUTES)).otherwise(
@@ -221,17 +244,55 @@ def repair_timetable(timetable: DataFrame, rides: DataFrame, routes: DataFrame,
             e["pos"].alias("pos"), new_dep.alias("dep"), F.array_append(acc["out"], row).alias("out")
         )
 
-    out_type = "array<struct<ride_id:bigint,station_order:int,planned_arrival_time:timestamp_ntz," \
-        "planned_departure_time:timestamp_ntz,actual_arrival_time:timestamp_ntz,actual_departure_time:timestamp_ntz>>"
     init = F.struct(
         F.lit(None).cast("int").alias("pos"),
         F.lit(None).cast("timestamp_ntz").alias("dep"),
-        F.array().cast(out_type).alias("out"),
+        F.array().cast(f"array<{_ROW_TYPE}>").alias("out"),
+    )
+    return F.aggregate(stops, init, step)["out"]
+
+
+def repair_timetable(timetable: DataFrame, rides: DataFrame, routes: DataFrame, peers: DataFrame | None = None) -> DataFrame:
+    """Repair planned arrivals that precede the previous stop's planned departure.
+
+    Walking each ride in travel order: when a stop's planned arrival is
+    earlier than the previous stop's (already repaired) planned departure,
+    arrival = that departure + the leg's peer mean run; then, when the
+    planned departure is not after the new arrival, departure = arrival + 3
+    minutes. A stop without a row at the previous position, or with a NULL
+    time on either side, is not repaired. Actual times never change. Rides
+    with an unknown direction or route, or with a repeated travel position,
+    pass unchanged. ``peers`` are the timetable rows whose legs give the peer
+    means (default: ``timetable`` itself).
+
+    Plan: one shuffle of the rows by ride; leg runs, the ride's own share
+    and the final grouping reuse it; station lookups and pair totals are
+    small and broadcast after a size check. Each ride's rows (bounded by its
+    route length) are folded by ``aggregate`` in the JVM. One output row per
+    input row.
+    """
+    station_at = bounded_broadcast(route_station_at(routes))
+    stops = _stops_with_legs(timetable, rides, station_at)
+    peer_stops = stops if peers is None else _stops_with_legs(peers, rides, station_at)
+    with_means = _with_peer_means(stops, _positive_legs(peer_stops))
+    item = F.struct(
+        F.col("position").alias("pos"),
+        *[F.col(c).alias(c) for c in TIMETABLE_COLUMNS],
+        F.col("mean_us").alias("mean_us"),
+    )
+    per_ride = with_means.groupBy("ride_id").agg(F.array_sort(F.collect_list(item)).alias("_stops"))
+    positions = F.transform("_stops", lambda x: x["pos"])
+    eligible = (
+        F.forall(positions, lambda p: p.isNotNull())
+        & (F.size(F.array_distinct(positions)) == F.size(positions))
+    )
+    unchanged = F.transform(
+        "_stops",
+        lambda x: F.struct(*[x[c].alias(c) for c in TIMETABLE_COLUMNS]),
+    )
+    return per_ride.select(
+        F.inline(F.when(eligible, _fold(F.col("_stops"))).otherwise(unchanged))
     )
-    repaired = per_ride.select(F.inline(F.aggregate("_stops", init, step)["out"]))
-    eligible_rides = eligible.select("ride_id").distinct()
-    untouched = timetable.join(eligible_rides, "ride_id", "left_anti")
-    return repaired.unionByName(untouched.select(*TIMETABLE_COLUMNS))
 
 
 # ---------------------------------------------------------------- ingest

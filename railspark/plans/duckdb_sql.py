@@ -471,7 +471,8 @@ WHERE r.seats IS NOT NULL AND r.seats >= 1
 
 TRAVEL_POSITION_SQL = "WITH " + _RIDES + """
 SELECT tt.ride_id, tt.station_order, rides.direction,
-       CAST(CASE WHEN rides.direction = 'forward' THEN tt.station_order
+       CAST(CASE WHEN rides.n IS NULL THEN NULL
+                 WHEN rides.direction = 'forward' THEN tt.station_order
                  WHEN rides.direction = 'reverse' THEN rides.n - tt.station_order + 1 END AS INTEGER)
            AS position
 FROM timetable tt LEFT JOIN rides ON rides.ride_id = tt.ride_id

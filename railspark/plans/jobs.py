@@ -46,6 +46,17 @@ def _daily(store: Store) -> DataFrame:
     return J.daily_ridership(_journeys(store))
 
 
+def _daily_once(store: Store) -> DataFrame:
+    """The daily measures, computed once and checkpointed.
+
+    Reports read the daily frame several times (running rows and each level
+    of totals); it is one row per service day, so checkpointing it is cheap
+    and keeps the ticket join from running once per branch.
+    """
+    scratch_dir(store.spark)
+    return _daily(store).checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- ridership
 
 
@@ -61,7 +72,7 @@ def daily_ridership(spark: SparkSession, root: str) -> DataFrame:
 
 def ridership_report(spark: SparkSession, root: str) -> DataFrame:
     """Quarter-to-date day rows with quarter, year and grand totals."""
-    return R.ridership_report(_daily(Store(spark, root)))
+    return R.ridership_report(_daily_once(Store(spark, root)))
 
 
 def write_ridership_report(spark: SparkSession, root: str, out_path: str) -> DataFrame:
@@ -83,21 +94,21 @@ def report_to_date(spark: SparkSession, root: str) -> DataFrame:
 
 def period_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Quarter, year and grand totals of the daily measures."""
-    return R.period_totals(_daily(Store(spark, root)), grand_total=True)
+    return R.period_totals(_daily_once(Store(spark, root)), grand_total=True)
 
 
 def calendar_report(
     spark: SparkSession, root: str, start=dt.date(2022, 1, 1), end=dt.date(2023, 6, 30)
 ) -> DataFrame:
     """Dense period report for every calendar day in ``[start, end]``."""
-    return R.calendar_report(_daily(Store(spark, root)), start, end)
+    return R.calendar_report(_daily_once(Store(spark, root)), start, end)
 
 
 def active_day_report(
     spark: SparkSession, root: str, start=dt.date(2021, 1, 1), end=dt.date(2024, 12, 31)
 ) -> DataFrame:
     """Period report over the active days in ``[start, end]``."""
-    return R.active_day_report(_daily(Store(spark, root)), start, end)
+    return R.active_day_report(_daily_once(Store(spark, root)), start, end)
 
 
 def report_lines(

@@ -78,6 +78,8 @@ def brute_repair(tt_rows, ride_info, routes_info, routes, peers_rows=None):
         for p, row in stops:
             at[p].append(row)
         for p, row in stops:
+            if p < 2:
+                continue
             for prev in at.get(p - 1, []):
                 a, b = station.get((route, prev[1])), station.get((route, row[1]))
                 if a is None or b is None or row[2] is None or prev[3] is None:
@@ -100,7 +102,7 @@ def brute_repair(tt_rows, ride_info, routes_info, routes, peers_rows=None):
         prev_pos, prev_dep = None, None
         for p, row in sorted(stops, key=lambda x: x[0]):
             arr, dep = row[2], row[3]
-            if prev_pos is not None and prev_pos == p - 1 and arr is not None and prev_dep is not None and arr < prev_dep:
+            if p >= 2 and prev_pos is not None and prev_pos == p - 1 and arr is not None and prev_dep is not None and arr < prev_dep:
                 prev_order = p - 1 if d == "forward" else n - (p - 1) + 1
                 a, b = station.get((route, prev_order)), station.get((route, row[1]))
                 runs = [run for r2, run in pair_runs.get((a, b), []) if r2 != ride] if a is not None and b is not None else []
