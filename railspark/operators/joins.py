@@ -19,8 +19,19 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
+# Session setting that overrides the bound (0 disables checked broadcasts).
+MAX_ROWS_CONF = "railspark.broadcast.maxRows"
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The bound defaults to the session setting ``railspark.broadcast.maxRows``
+    or :data:`DEFAULT_BROADCAST_ROWS`. The check counts at most
+    ``max_rows + 1`` rows, so it stops early on a large side.
+    """
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get(MAX_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
     if max_rows <= 0:
         return df
     size = df.limit(max_rows + 1).count()

@@ -8,9 +8,10 @@ one journey, so repeated rows on any side multiply, as an inner join does.
 Plan shape (the tickets are the largest table, the timetable the second):
 
 * tickets, rides and timetable are all joined on keys that start with
-  ``ride_id``; with the recommended session settings each is shuffled once
-  by ``ride_id`` and the ``(ride_id, station_order)`` join reuses that
-  partitioning;
+  ``ride_id``; each is hash-partitioned once by ``ride_id`` and, with the
+  recommended session settings, the ``(ride_id, station_order)`` joins and
+  the per-(day, ride) partial aggregation reuse that partitioning instead
+  of shuffling the tickets again for each key;
 * the per-route cumulative distances are joined to the rides, not to the
   tickets: every ride gets its ``(station_order, cum_distance)`` profile
   keyed by ride, which is broadcast only after a bounded size check and
@@ -40,7 +41,11 @@ def ride_stop_distances(ride_info: DataFrame, routes: DataFrame) -> DataFrame:
         route_distances(routes).select("route_id", "station_order", "cum_distance")
     )
     rides = ride_info.filter(F.col("route_id").isNotNull()).select("ride_id", "route_id")
-    return rides.join(dist, "route_id").select("ride_id", "station_order", "cum_distance")
+    return (
+        rides.join(dist, "route_id")
+        .select("ride_id", "station_order", "cum_distance")
+        .repartition("ride_id")
+    )
 
 
 def ticket_journeys(
@@ -80,7 +85,8 @@ def ticket_journeys(
         F.col("cum_distance").alias("_cum_end"),
     )
     joined = (
-        t.join(stops, ["ride_id", "start_station_order"])
+        t.repartition("ride_id")
+        .join(stops.repartition("ride_id"), ["ride_id", "start_station_order"])
         .join(start, ["ride_id", "start_station_order"])
         .join(end, ["ride_id", "end_station_order"])
     )
@@ -156,7 +162,11 @@ def boardings(tickets: DataFrame, ride_info: DataFrame, timetable: DataFrame) ->
     stops = timetable.select(
         "ride_id", "station_order", service_date("planned_arrival_time").alias("date")
     )
-    return t.join(rides, "ride_id").join(stops, ["ride_id", "station_order"])
+    return (
+        t.repartition("ride_id")
+        .join(rides.repartition("ride_id"), "ride_id")
+        .join(stops.repartition("ride_id"), ["ride_id", "station_order"])
+    )
 
 
 def daily_counts(
