@@ -153,16 +153,15 @@ def _stops_with_legs(timetable: DataFrame, rides: DataFrame, station_at: DataFra
 
 
 def _positive_legs(stops: DataFrame) -> DataFrame:
-    """``ride_id, from_station_id, to_station_id, run_us`` of every positive leg.
+    """Every positive leg with its route, direction, position and station pair.
 
     A leg pairs a stop at travel position 2 or later with each row of the
-    same ride at the previous position (repeated rows multiply); its run is planned arrival minus the
-    previous planned departure.
+    same ride at the previous position (repeated rows multiply); its run is
+    planned arrival minus the previous planned departure, in microseconds.
     """
-    cur = stops.filter(
-        (F.col("position") >= 2) & F.col("from_station_id").isNotNull() & F.col("to_station_id").isNotNull()
-    ).select(
-        "ride_id", "position", "from_station_id", "to_station_id", "planned_arrival_time"
+    cur = stops.filter(F.col("position") >= 2).select(
+        "ride_id", "route_id", "direction", "position", "from_station_id", "to_station_id",
+        "planned_arrival_time",
     )
     prev = stops.filter(F.col("position").isNotNull()).select(
         "ride_id",
@@ -173,6 +172,9 @@ def _positive_legs(stops: DataFrame) -> DataFrame:
         cur.join(prev, ["ride_id", "position"])
         .select(
             "ride_id",
+            "route_id",
+            "direction",
+            "position",
             "from_station_id",
             "to_station_id",
             micros_between("_prev_dep", "planned_arrival_time").alias("run_us"),
@@ -181,24 +183,32 @@ def _positive_legs(stops: DataFrame) -> DataFrame:
     )
 
 
-def _with_peer_means(stops: DataFrame, legs: DataFrame) -> DataFrame:
+# Peer sets of the repair: legs between the same ordered pair of stations,
+# or legs into the same travel position of the same route and direction.
+PEER_KEYS = {
+    "stations": ("from_station_id", "to_station_id"),
+    "route": ("route_id", "direction", "position"),
+}
+
+
+def _with_peer_means(stops: DataFrame, legs: DataFrame, scope: str = "stations") -> DataFrame:
     """Add ``mean_us``: the mean positive run of the stop's leg on other rides.
 
-    Pair totals (one row per ordered station pair) are broadcast after a
-    size check; the ride's own share is subtracted instead of pairing rides.
-    Floored to the microsecond; 10 minutes without peers.
+    Peers share the leg's key (see :data:`PEER_KEYS`). Totals per key are
+    broadcast after a size check; the ride's own share is subtracted instead
+    of pairing rides. Floored to the microsecond; 10 minutes without peers.
     """
+    keys = list(PEER_KEYS[scope])
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    legs = legs.filter(not_null)
     run = F.col("run_us").cast("decimal(38,0)")
     totals = bounded_broadcast(
-        legs.groupBy("from_station_id", "to_station_id").agg(
-            F.sum(run).alias("_s"), F.count(F.lit(1)).alias("_c")
-        )
-    )
-    own = legs.groupBy("ride_id", "from_station_id", "to_station_id").agg(
-        F.sum(run).alias("_so"), F.count(F.lit(1)).alias("_co")
+        legs.groupBy(*keys).agg(F.sum(run).alias("_s"), F.count(F.lit(1)).alias("_c"))
     )
-    pair = ["from_station_id", "to_station_id"]
-    j = stops.join(totals, pair, "left").join(own, ["ride_id", *pair], "left")
+    own = legs.groupBy("ride_id", *keys).agg(F.sum(run).alias("_so"), F.count(F.lit(1)).alias("_co"))
+    j = stops.join(totals, keys, "left").join(own, ["ride_id", *keys], "left")
     peers_c = F.coalesce("_c", F.lit(0)) - F.coalesce("_co", F.lit(0))
     peers_s = F.coalesce("_s", F.lit(0)) - F.coalesce("_so", F.lit(0))
     return (
@@ -252,7 +262,13 @@ def _fold(stops):
     return F.aggregate(stops, init, step)["out"]
 
 
-def repair_timetable(timetable: DataFrame, rides: DataFrame, routes: DataFrame, peers: DataFrame | None = None) -> DataFrame:
+def repair_timetable(
+    timetable: DataFrame,
+    rides: DataFrame,
+    routes: DataFrame,
+    peers: DataFrame | None = None,
+    scope: str = "stations",
+) -> DataFrame:
     """Repair planned arrivals that precede the previous stop's planned departure.
 
     Walking each ride in travel order: when a stop's planned arrival is
@@ -263,7 +279,9 @@ def repair_timetable(timetable: DataFrame, rides: DataFrame, routes: DataFrame,
     time on either side, is not repaired. Actual times never change. Rides
     with an unknown direction or route, or with a repeated travel position,
     pass unchanged. ``peers`` are the timetable rows whose legs give the peer
-    means (default: ``timetable`` itself).
+    means (default: ``timetable`` itself). ``scope`` picks the peer legs:
+    ``'stations'`` (same ordered station pair, any route) or ``'route'``
+    (same route, direction and travel position).
 
     Plan: one shuffle of the rows by ride; leg runs, the ride's own share
     and the final grouping reuse it; station lookups and pair totals are
@@ -274,7 +292,7 @@ def repair_timetable(timetable: DataFrame, rides: DataFrame, routes: DataFrame,
     station_at = bounded_broadcast(route_station_at(routes))
     stops = _stops_with_legs(timetable, rides, station_at)
     peer_stops = stops if peers is None else _stops_with_legs(peers, rides, station_at)
-    with_means = _with_peer_means(stops, _positive_legs(peer_stops))
+    with_means = _with_peer_means(stops, _positive_legs(peer_stops), scope)
     item = F.struct(
         F.col("position").alias("pos"),
         *[F.col(c).alias(c) for c in TIMETABLE_COLUMNS],

@@ -205,12 +205,29 @@ POSITIONS = (
 
 
 def lookup_tables(spark: SparkSession, wagon_types: DataFrame) -> DataFrame:
-    """Categories, positions and wagon types as one (lookup, id, name, seats) frame."""
-    schema = "lookup string, id bigint, name string, seats int"
-    literal_rows = [("category", i, n, None) for i, n in CATEGORIES] + [
-        ("position", i, n, None) for i, n in POSITIONS
+    """Categories, positions and wagon types as one (lookup, id, name, seats) frame.
+
+    The literal rows are built as a JVM-side array of structs, so no Python
+    rows are serialised.
+    """
+    literal_rows = [("category", i, n) for i, n in CATEGORIES] + [
+        ("position", i, n) for i, n in POSITIONS
     ]
-    literals = spark.createDataFrame(literal_rows, schema)
+    literals = spark.range(1).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(kind).alias("lookup"),
+                        F.lit(i).cast("bigint").alias("id"),
+                        F.lit(name).alias("name"),
+                        F.lit(None).cast("int").alias("seats"),
+                    )
+                    for kind, i, name in literal_rows
+                ]
+            )
+        )
+    )
     types = wagon_types.select(
         F.lit("wagon_type").alias("lookup"),
         F.col("id"),

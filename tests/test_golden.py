@@ -118,6 +118,30 @@ def test_repair_chains_with_peer_means(spark, groot):
     assert got[3] == (at(11, 5, 30), at(11, 8, 30))
 
 
+def test_repair_route_scope(spark, groot):
+    s = Store(spark, groot)
+    rides = spark.createDataFrame([(5, 1, 1, 1, "forward")], SCHEMAS["ride_info"]).unionByName(s.ride_info)
+    d = dt.date(2023, 3, 1)
+
+    def at(h, m):
+        return T(d.year, d.month, d.day, h, m)
+
+    batch = _batch(
+        spark,
+        [
+            (5, 1, at(10, 0), at(10, 5), None, None),
+            (5, 2, at(9, 0), at(9, 5), None, None),
+            (5, 3, at(10, 20), at(10, 25), None, None),
+        ],
+    )
+    out = TT.repair_timetable(
+        batch, N.ride_routes(rides, s.routes_info), s.routes, peers=s.timetable.unionByName(batch), scope="route"
+    )
+    got = {r["station_order"]: (r["planned_arrival_time"], r["planned_departure_time"]) for r in out.collect()}
+    assert got[2] == (at(10, 30), at(10, 33))
+    assert got[3] == (at(10, 58), at(11, 1))
+
+
 def test_repair_without_peers_uses_ten_minutes(spark, groot):
     s = Store(spark, groot)
     rides = spark.createDataFrame([(6, 5, 1, 2, "reverse")], SCHEMAS["ride_info"]).unionByName(s.ride_info)
