@@ -485,3 +485,66 @@ def late_arrivals(timetable: DataFrame, threshold_minutes: int = 15) -> DataFram
         "actual_arrival_time",
         F.floor(diff / F.lit(60 * 1_000_000)).cast("bigint").alias("delay_minutes"),
     )
+
+
+def _stop_stations(timetable: DataFrame, ride_info: DataFrame, routes: DataFrame) -> DataFrame:
+    """Timetable rows of known rides with the station their stop maps to (one station only)."""
+    rides = ride_info.select("ride_id", "route_id")
+    at = bounded_broadcast(route_station_at(routes))
+    return timetable.join(rides, "ride_id").join(at, ["route_id", "station_order"])
+
+
+def station_dwell_summary(timetable: DataFrame, ride_info: DataFrame, routes: DataFrame) -> DataFrame:
+    """Planned and actual dwell per station and month of planned arrival.
+
+    Dwell is departure minus arrival. ``stops`` counts rows with both
+    planned times; the actual mean uses rows with both actual times, and the
+    overrun (actual minus planned dwell) rows with all four. Stations come
+    from the ride's route stop at the row's order (one station only). All
+    aggregates are combinable, so busy stations pre-aggregate per task.
+    """
+    s = _stop_stations(timetable, ride_info, routes).filter(F.col("planned_arrival_time").isNotNull())
+    planned = micros_between("planned_arrival_time", "planned_departure_time") / F.lit(1_000_000.0)
+    actual = micros_between("actual_arrival_time", "actual_departure_time") / F.lit(1_000_000.0)
+    return s.groupBy("station_id", F.trunc(service_date("planned_arrival_time"), "month").alias("month")).agg(
+        F.count(planned).cast("bigint").alias("stops"),
+        F.avg(planned).alias("mean_planned_dwell_seconds"),
+        F.avg(actual).alias("mean_actual_dwell_seconds"),
+        F.avg(actual - planned).alias("mean_dwell_overrun_seconds"),
+    )
+
+
+def delay_propagation(timetable: DataFrame, rides: DataFrame) -> DataFrame:
+    """Arrival delay per route split into delay inherited from the previous stop and new delay.
+
+    For each leg (a stop and the same ride's row at the previous travel
+    position, as in adjacent stops) with all four times known: the arrival
+    delay ``a`` (actual minus planned arrival, floored at 0) and the previous
+    departure delay ``d`` (floored at 0). Inherited = min(a, d), created =
+    a - inherited. One row per route: legs, late legs (a > 0), and the summed
+    inherited and created delay in seconds.
+    """
+    stops = rides.filter(F.col("direction").isNotNull() & F.col("n").isNotNull()).select(
+        "ride_id", "route_id", "direction", "n"
+    )
+    s = timetable.join(stops, "ride_id").withColumn("position", travel_position("station_order", "n", "direction"))
+    cur = s.filter(F.col("position") >= 2).select(
+        "ride_id",
+        "route_id",
+        "position",
+        micros_between("planned_arrival_time", "actual_arrival_time").alias("_a"),
+    )
+    prev = s.select(
+        "ride_id",
+        (F.col("position") + 1).alias("position"),
+        micros_between("planned_departure_time", "actual_departure_time").alias("_d"),
+    )
+    legs = cur.join(prev, ["ride_id", "position"]).filter(F.col("_a").isNotNull() & F.col("_d").isNotNull())
+    a = F.greatest(F.col("_a"), F.lit(0))
+    inherited = F.least(a, F.greatest(F.col("_d"), F.lit(0)))
+    return legs.groupBy("route_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("legs"),
+        F.count(F.when(F.col("_a") > 0, F.lit(1))).cast("bigint").alias("late_legs"),
+        (F.sum(inherited) / F.lit(1_000_000.0)).alias("inherited_delay_seconds"),
+        (F.sum(a - inherited) / F.lit(1_000_000.0)).alias("created_delay_seconds"),
+    )

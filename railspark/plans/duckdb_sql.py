@@ -706,3 +706,41 @@ SELECT employee_id,
        COALESCE(status, 'ok') AS status
 FROM last
 """
+
+
+# ---------------------------------------------------------------- punctuality
+
+STATION_DWELL_SUMMARY_SQL = """
+WITH station_at AS (
+    SELECT route_id, station_order, MAX(station_id) AS station_id FROM routes
+    GROUP BY route_id, station_order HAVING COUNT(*) = 1
+),
+s AS (
+    SELECT station_at.station_id, CAST(date_trunc('month', tt.planned_arrival_time) AS DATE) AS month,
+           (epoch_us(tt.planned_departure_time) - epoch_us(tt.planned_arrival_time)) / 1000000.0 AS planned,
+           (epoch_us(tt.actual_departure_time) - epoch_us(tt.actual_arrival_time)) / 1000000.0 AS actual
+    FROM timetable tt JOIN ride_info r ON r.ride_id = tt.ride_id
+    JOIN station_at ON station_at.route_id = r.route_id AND station_at.station_order = tt.station_order
+    WHERE tt.planned_arrival_time IS NOT NULL
+)
+SELECT station_id, month, COUNT(planned) AS stops, AVG(planned) AS mean_planned_dwell_seconds,
+       AVG(actual) AS mean_actual_dwell_seconds, AVG(actual - planned) AS mean_dwell_overrun_seconds
+FROM s GROUP BY 1, 2
+"""
+
+DELAY_PROPAGATION_SQL = "WITH " + _POSITIONED + """,
+legs AS (
+    SELECT c.route_id,
+           epoch_us(c.actual_arrival_time) - epoch_us(c.planned_arrival_time) AS a,
+           epoch_us(p.actual_departure_time) - epoch_us(p.planned_departure_time) AS d
+    FROM stops c JOIN stops p ON p.ride_id = c.ride_id AND p.position = c.position - 1
+    WHERE c.position >= 2
+),
+x AS (
+    SELECT route_id, a, GREATEST(a, 0) AS pa, LEAST(GREATEST(a, 0), GREATEST(d, 0)) AS inh
+    FROM legs WHERE a IS NOT NULL AND d IS NOT NULL
+)
+SELECT route_id, COUNT(*) AS legs, COUNT(*) FILTER (WHERE a > 0) AS late_legs,
+       SUM(inh) / 1000000.0 AS inherited_delay_seconds, SUM(pa - inh) / 1000000.0 AS created_delay_seconds
+FROM x GROUP BY route_id
+"""

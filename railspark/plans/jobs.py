@@ -503,3 +503,18 @@ def timetable_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
         os.path.join(base, "rejected"),
         os.path.join(base, "checkpoint"),
     )
+
+
+# ---------------------------------------------------------------- punctuality
+
+
+def station_dwell_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Planned and actual dwell per station and month."""
+    s = Store(spark, root)
+    return TT.station_dwell_summary(s.timetable, s.ride_info, s.routes)
+
+
+def delay_propagation(spark: SparkSession, root: str) -> DataFrame:
+    """Inherited versus newly created arrival delay per route."""
+    s = Store(spark, root)
+    return TT.delay_propagation(s.timetable, _rides(s))

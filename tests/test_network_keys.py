@@ -36,6 +36,8 @@ CASES = [
     ("leg_load", Q.LEG_LOAD_SQL),
     ("seat_occupancy", Q.SEAT_OCCUPANCY_SQL),
     ("manager_chain_depth", Q.MANAGER_CHAIN_DEPTH_SQL),
+    ("station_dwell_summary", Q.STATION_DWELL_SUMMARY_SQL),
+    ("delay_propagation", Q.DELAY_PROPAGATION_SQL),
 ]
 
 
