@@ -69,12 +69,14 @@ def delete_outcomes(store: Store, ids: DataFrame, mode: str = "restrict") -> Dat
 
 
 def audit_rows(
-    store: Store, ids: DataFrame, author: str, at, threshold: int = 300, first_id: int = 1
+    store: Store, ids: DataFrame, author: str | None = None, at=None, threshold: int = 300, first_id: int = 1
 ) -> DataFrame:
     """Deletion-log rows for requested trains with more than ``threshold`` tickets.
 
     Tickets are counted over all rides of the train before anything is
     removed. Log ids run ``first_id, first_id + 1, ...`` by train id.
+    ``author`` defaults to the session's current user and ``at`` to the
+    local timestamp at run time.
     """
     per_train = _ride_counts(store, ids).groupBy("train_id").agg(
         F.sum("_tickets").alias("count_deleted_tickets")
@@ -90,8 +92,8 @@ def audit_rows(
         "train_id",
         "train_number",
         F.col("count_deleted_tickets").cast("bigint").alias("count_deleted_tickets"),
-        F.lit(author).alias("author"),
-        F.lit(at).cast("timestamp_ntz").alias("data_of_change"),
+        (F.current_user() if author is None else F.lit(author)).alias("author"),
+        (F.localtimestamp() if at is None else F.lit(at)).cast("timestamp_ntz").alias("data_of_change"),
     )
 
 
@@ -122,7 +124,13 @@ def delete_trains(store: Store, ids: DataFrame, out_root: str, mode: str = "rest
 
 
 def audited_delete(
-    store: Store, ids: DataFrame, author: str, at, log_root: str, out_root: str, threshold: int = 300
+    store: Store,
+    ids: DataFrame,
+    author: str | None,
+    at,
+    log_root: str,
+    out_root: str,
+    threshold: int = 300,
 ) -> DataFrame:
     """Append audit rows to the deletion log, then cascade-delete the trains.
 

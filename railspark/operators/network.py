@@ -87,20 +87,25 @@ def route_station_at(routes: DataFrame) -> DataFrame:
     )
 
 
+def collect_ordered(df: DataFrame, by: str, order: list[str], value: str, name: str) -> DataFrame:
+    """Gather ``value`` per ``by`` into one array sorted by ``order`` (then value).
+
+    Repeated rows appear as often as they occur. The array is built by
+    ``collect_list`` of structs and a JVM-side sort; the grouping shuffle
+    pre-aggregates per task. Groups here are a route's stops or a train's
+    wagons, bounded by the size of one route or consist.
+    """
+    return (
+        df.groupBy(by)
+        .agg(F.array_sort(F.collect_list(F.struct(*order, value))).alias("_items"))
+        .select(by, F.transform("_items", lambda x: x[value]).alias(name))
+    )
+
+
 def collect_route_stations(routes: DataFrame) -> DataFrame:
     """Each route's station ids as one array in stop order (station id breaks ties)."""
-    return (
-        routes.groupBy("route_id")
-        .agg(
-            F.array_sort(
-                F.collect_list(F.struct("station_order", "station_id"))
-            ).alias("_stops")
-        )
-        .select(
-            "route_id",
-            F.size("_stops").cast("int").alias("stops"),
-            F.transform("_stops", lambda s: s["station_id"]).alias("station_ids"),
-        )
+    return collect_ordered(routes, "route_id", ["station_order"], "station_id", "station_ids").select(
+        "route_id", F.size("station_ids").cast("int").alias("stops"), "station_ids"
     )
 
 
