@@ -263,3 +263,12 @@ def test_quarter_end_equals_quarter_total(spark, sf001):
     for r in report:
         if r["level"] == "quarter":
             assert last_day[(r["year"], r["quarter"])] == (r["rides"], r["passengers"], r["distance"])
+
+
+def test_command_line_runner_writes_result(spark, sf0001, scratch):
+    from railspark.__main__ import main, runnable_jobs
+
+    assert "ridership_report" in runnable_jobs() and "write_ridership_report" not in runnable_jobs()
+    out = os.path.join(scratch, "cli")
+    main(["daily_ridership", sf0001, out])
+    assert _sorted(rows_of(spark.read.parquet(out))) == _sorted(rows_of(jobs.daily_ridership(spark, sf0001)))
