@@ -17,6 +17,7 @@ from railspark.functions.columns import (
     normalized_direction,
     travel_position,
 )
+from railspark.operators.joins import bounded_broadcast
 
 
 # ---------------------------------------------------------------- routes
@@ -358,12 +359,16 @@ def seat_inventory(
     Seats ``1, 1 + stride, ...`` up to the wagon's seat count. The consist is
     resolved once per train (small), then joined to the rides by train; the
     seat rows are produced by ``explode(sequence(...))`` after the join, so
-    the shuffle carries one row per ride and wagon, not per seat.
+    the shuffle carries one row per ride and wagon, not per seat. The
+    consist is broadcast after a size check, so the train with the most
+    rides does not skew the join.
     """
     if stride < 1:
         raise ValueError("stride must be at least 1")
-    consist = train_consist(trains, wagons, wagon_types).filter(
-        F.col("seats").isNotNull() & (F.col("seats") >= 1)
+    consist = bounded_broadcast(
+        train_consist(trains, wagons, wagon_types)
+        .filter(F.col("seats").isNotNull() & (F.col("seats") >= 1))
+        .select("train_id", "wagon_number", "seats")
     )
     rides = ride_info.select("ride_id", "train_id")
     return rides.join(consist, "train_id").select(
