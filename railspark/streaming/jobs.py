@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,11 +169,49 @@ def run_delay_alert_stream(
 # ---------------------------------------------------------------- timetable ingest
 
 
+def _accepted_before(spark: SparkSession, accepted_path: str, batch_id: int) -> DataFrame | None:
+    """Rows accepted by earlier micro-batches (a replayed batch excludes itself)."""
+    try:
+        prior = spark.read.parquet(accepted_path)
+    except AnalysisException:
+        return None
+    return prior.filter(F.col("batch_id") != batch_id).select(*TIMETABLE_COLUMNS)
+
+
+def against_accepted(labelled: DataFrame, prior: DataFrame | None) -> DataFrame:
+    """Apply the insert path's key rules across micro-batches.
+
+    Rows equal in all six columns to a row already accepted are dropped (the
+    store holds them); other rows whose stop key is already accepted fail
+    'duplicate_key'. Only the batch's own rides are looked up in the
+    accepted table.
+    """
+    if prior is None:
+        return labelled
+    rides = labelled.select("ride_id").distinct()
+    prior = prior.join(F.broadcast(rides), "ride_id", "left_semi")
+    same = F.lit(True)
+    for c in TIMETABLE_COLUMNS:
+        same = same & labelled[c].eqNullSafe(prior[c])
+    fresh = labelled.join(prior, same, "left_anti")
+    keys = prior.select("ride_id", "station_order", F.lit(True).alias("_taken")).distinct()
+    flagged = fresh.join(keys, ["ride_id", "station_order"], "left")
+    rules = F.when(
+        F.col("_taken") & ~F.array_contains("failed_rules", "duplicate_key"),
+        F.array_sort(F.array_append("failed_rules", F.lit("duplicate_key"))),
+    ).otherwise(F.col("failed_rules"))
+    return flagged.withColumn("failed_rules", rules).withColumn(
+        "accepted", F.size("failed_rules") == 0
+    ).drop("_taken")
+
+
 def _ingest_batch(store: Store, accepted_path: str, rejected_path: str):
     rides = N.ride_routes(store.ride_info, store.routes_info)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         labelled = TT.ingest_timetable(batch, store.ride_info, store.routes_info, rides, store.routes)
+        labelled = against_accepted(labelled, _accepted_before(spark, accepted_path, batch_id))
         labelled = labelled.withColumn("batch_id", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
         part = f"batch_id={batch_id}"
         labelled.filter("accepted").select(*TIMETABLE_COLUMNS).write.mode("overwrite").parquet(
@@ -192,11 +231,12 @@ def run_timetable_stream_ingest(
     """Run the timetable insert path on each micro-batch of arriving rows.
 
     Each batch is collapsed, repaired (peer runs from the batch's own legs)
-    and validated; accepted rows go to ``accepted_path``, rejected rows with
-    their rules to ``rejected_path``, each under a ``batch_id=<n>`` folder
-    that a replay of the batch overwrites. Duplicate keys are detected within
-    a batch. Returns accepted and rejected rows with ``failed_rules`` and
-    ``accepted``.
+    and validated; rows already accepted by an earlier batch are dropped and
+    rows reusing an accepted stop key fail 'duplicate_key'. Accepted rows go
+    to ``accepted_path``, rejected rows with their rules to
+    ``rejected_path``, each under a ``batch_id=<n>`` folder that a replay of
+    the batch overwrites. Returns accepted and rejected rows with
+    ``failed_rules`` and ``accepted``.
     """
     store = Store(spark, root)
     query = (

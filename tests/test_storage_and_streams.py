@@ -272,3 +272,27 @@ def test_command_line_runner_writes_result(spark, sf0001, scratch):
     out = os.path.join(scratch, "cli")
     main(["daily_ridership", sf0001, out])
     assert _sorted(rows_of(spark.read.parquet(out))) == _sorted(rows_of(jobs.daily_ridership(spark, sf0001)))
+
+
+def test_stream_ingest_checks_keys_across_batches(spark, sf0001, scratch):
+    src = os.path.join(scratch, "src")
+    for name in ("ride_info", "routes_info", "routes"):
+        Store(spark, sf0001)[name].write.parquet(io.table_path(src, name))
+    tt = Store(spark, sf0001).timetable.distinct()
+    first = tt.orderBy("ride_id", "station_order").limit(200)
+    tdir = io.table_path(src, "timetable")
+    first.coalesce(1).write.parquet(tdir)
+    a, r, ck = (os.path.join(scratch, x) for x in ("ok", "bad", "ck"))
+    ST.run_timetable_stream_ingest(spark, src, a, r, ck)
+    accepted_first = spark.read.parquet(a).count()
+    rejected_first = spark.read.parquet(r).count()
+    moved = first.withColumn("planned_arrival_time", F.timestamp_add("MINUTE", F.lit(1), "planned_arrival_time"))
+    first.unionByName(moved).coalesce(1).write.mode("append").parquet(tdir)
+    out = ST.run_timetable_stream_ingest(spark, src, a, r, ck)
+    assert spark.read.parquet(a).count() == accepted_first
+    second = spark.read.parquet(r).filter("batch_id = 1")
+    # Every moved row and every repeat not equal to a stored row is rejected
+    # for its key; repeats equal to accepted rows are dropped.
+    assert first.count() + rejected_first <= second.count() <= 2 * first.count()
+    assert second.filter(F.array_contains("failed_rules", "duplicate_key")).count() == second.count()
+    assert out.filter("accepted").count() == accepted_first
