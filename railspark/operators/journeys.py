@@ -66,7 +66,7 @@ def ticket_journeys(
         "ride_id",
         "start_station_order",
         "end_station_order",
-        *extra,
+        *[c for c in extra if c != "stops_travelled"],
     )
     stops = timetable.select(
         "ride_id",
@@ -90,12 +90,15 @@ def ticket_journeys(
         .join(start, ["ride_id", "start_station_order"])
         .join(end, ["ride_id", "end_station_order"])
     )
+    derived = {
+        "stops_travelled": (F.col("end_station_order") - F.col("start_station_order")).cast("int"),
+    }
     return joined.select(
         "ticket_id",
         "ride_id",
         "date",
         (F.col("_cum_end") - F.col("_cum_start")).cast("bigint").alias("distance"),
-        *extra,
+        *[derived[c].alias(c) if c in derived else F.col(c) for c in extra],
     )
 
 
@@ -300,3 +303,23 @@ def tickets_per_train(trains: DataFrame, ride_info: DataFrame, tickets: DataFram
         .join(per_train, "train_id", "left")
         .select("train_id", F.coalesce("_n", F.lit(0)).cast("bigint").alias("tickets"))
     )
+
+
+def segment_mix(journeys: DataFrame, ride_info: DataFrame) -> DataFrame:
+    """Journeys and passenger-km per route by the number of stops travelled.
+
+    ``journeys`` must carry ``stops_travelled`` (end minus start stop order).
+    Journeys are first counted per (ride, stops travelled), so the hot route
+    meets its rides pre-aggregated.
+    """
+    per_ride = journeys.groupBy("ride_id", "stops_travelled").agg(
+        F.count(F.lit(1)).alias("_j"), F.sum("distance").alias("_km")
+    )
+    return (
+        per_ride.join(ride_info.select("ride_id", "route_id"), "ride_id")
+        .groupBy("route_id", "stops_travelled")
+        .agg(
+            F.sum("_j").cast("bigint").alias("journeys"),
+            F.sum("_km").cast("bigint").alias("distance"),
+        )
+    )

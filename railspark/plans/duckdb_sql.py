@@ -188,6 +188,14 @@ SELECT b.passenger_id, b.tickets, b.rides, b.spend, CAST(COALESCE(km.km, 0) AS B
 FROM bought b LEFT JOIN km ON km.passenger_id = b.passenger_id
 """
 
+PASSENGER_SEGMENT_MIX_SQL = _JOURNEYS.replace(
+    "t.passenger_id, r.route_id", "t.passenger_id, r.route_id, t.end_station_order - t.start_station_order AS k"
+) + """
+SELECT route_id, CAST(k AS INTEGER) AS stops_travelled, COUNT(*) AS journeys,
+       CAST(SUM(distance) AS BIGINT) AS distance
+FROM j GROUP BY route_id, k
+"""
+
 TOP_PASSENGERS_SQL = """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY n DESC, passenger_id) AS INTEGER) AS rank, passenger_id,
        n AS tickets

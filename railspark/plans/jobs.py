@@ -163,6 +163,12 @@ def approx_distinct_passengers_monthly(spark: SparkSession, root: str) -> DataFr
     return J.approx_distinct_passengers_monthly(_journeys(Store(spark, root), ("passenger_id",)))
 
 
+def passenger_segment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Journeys and passenger-km per route by the number of stops travelled."""
+    s = Store(spark, root)
+    return J.segment_mix(_journeys(s, ("stops_travelled",)), s.ride_info)
+
+
 def top_passengers(spark: SparkSession, root: str) -> DataFrame:
     """The ten passengers with the most tickets."""
     return J.top_passengers(Store(spark, root).tickets, 10)

@@ -25,6 +25,7 @@ CASES = [
     ("route_ridership", Q.ROUTE_RIDERSHIP_SQL),
     ("passenger_travel_summary", Q.PASSENGER_TRAVEL_SUMMARY_SQL),
     ("top_passengers", Q.TOP_PASSENGERS_SQL),
+    ("passenger_segment_mix", Q.PASSENGER_SEGMENT_MIX_SQL),
     ("tickets_per_train", Q.TICKETS_PER_TRAIN_SQL),
 ]
 
