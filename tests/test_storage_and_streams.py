@@ -296,3 +296,24 @@ def test_stream_ingest_checks_keys_across_batches(spark, sf0001, scratch):
     assert first.count() + rejected_first <= second.count() <= 2 * first.count()
     assert second.filter(F.array_contains("failed_rules", "duplicate_key")).count() == second.count()
     assert out.filter("accepted").count() == accepted_first
+
+
+def test_absorb_delays_writes_new_snapshot(spark, sf0001, scratch):
+    out = os.path.join(scratch, "tt")
+    written = jobs.write_absorb_delays(spark, sf0001, out, dt.date(2021, 1, 20))
+    assert written.count() == Store(spark, sf0001).timetable.count()
+    with pytest.raises(Exception):
+        jobs.write_absorb_delays(spark, sf0001, out, dt.date(2021, 1, 20))
+
+
+def test_restrict_delete_writes_only_trains(spark, sf0001, scratch):
+    store = Store(spark, sf0001)
+    ids = store.trains.select(F.col("id").alias("train_id"))
+    out_root = os.path.join(scratch, "after")
+    outcomes = D.delete_trains(store, ids, out_root, "restrict")
+    removed = outcomes.filter("outcome = 'removed'").count()
+    assert Store(spark, out_root).trains.count() == store.trains.count() - removed
+    assert not os.path.exists(io.table_path(out_root, "tickets"))
+    blocked = {r["train_id"] for r in outcomes.filter("outcome = 'blocked'").collect()}
+    with_rides = {r["train_id"] for r in store.ride_info.select("train_id").distinct().collect()}
+    assert blocked == with_rides & {r["id"] for r in store.trains.collect()}
