@@ -31,6 +31,20 @@ RECOMMENDED_CONF = {
 }
 
 
+# Planning settings the jobs apply to the session they run in. They change
+# only which existing partitioning a join may reuse, never a result.
+PLANNING_CONF = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+
+
+def apply_planning_conf(spark: SparkSession) -> None:
+    """Let joins on ``(ride_id, x)`` reuse a partitioning by ``ride_id``."""
+    for key, value in PLANNING_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "railspark",

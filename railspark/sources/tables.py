@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from railspark.session import apply_planning_conf
 from railspark.sources.schemas import SCHEMAS, STORED_TABLES
 
 
@@ -67,9 +68,15 @@ def read_table(spark: SparkSession, root: str, name: str, verify: bool = True) -
 
 
 class Store:
-    """Lazily loaded, declared-schema tables of one store folder."""
+    """Lazily loaded, declared-schema tables of one store folder.
+
+    Opening a store applies the planning settings of
+    :data:`railspark.session.PLANNING_CONF` to the session, so the ride-keyed
+    joins share one partitioning whatever session runs them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, verify: bool = True):
+        apply_planning_conf(spark)
         self.spark = spark
         self.root = root
         self.verify = verify
