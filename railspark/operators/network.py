@@ -186,45 +186,26 @@ def positioned_stops(timetable: DataFrame, rides: DataFrame) -> DataFrame:
 def adjacent_stops(timetable: DataFrame, rides: DataFrame) -> DataFrame:
     """Pair each stop with every row of the same ride at the previous travel position.
 
-    Only stops at position 2 or later pair, so gaps never pair and repeated
-    rows multiply. The rows are grouped by ride once (a ride's stops are
-    bounded by its route's length) and the pairs are built from each ride's
-    stop array, so the timetable is shuffled a single time.
+    An equi-join on ``(ride_id, position - 1)``, so gaps never pair and
+    repeated rows multiply. It is a shuffle join keyed by ride, so even a
+    ride key carrying a large share of all rows is never gathered into one
+    task: adaptive execution splits a skewed join partition.
     """
     stops = positioned_stops(timetable, rides)
-    item = F.struct(
-        F.col("position").alias("pos"),
-        F.col("station_order").alias("station_order"),
-        F.col("planned_arrival_time").alias("arr"),
-        F.col("planned_departure_time").alias("dep"),
-    )
-    per_ride = stops.groupBy("ride_id").agg(
-        F.first("route_id").alias("route_id"), F.collect_list(item).alias("_stops")
-    )
-
-    def pairs_of(e):
-        prev = F.filter(F.col("_stops"), lambda x: x["pos"] == e["pos"] - 1)
-        return F.transform(
-            prev,
-            lambda x: F.struct(
-                e["station_order"].alias("station_order"),
-                e["pos"].alias("position"),
-                x["station_order"].alias("prev_station_order"),
-                x["dep"].alias("prev_planned_departure"),
-                e["arr"].alias("planned_arrival"),
-            ),
-        )
-
-    pairs = F.flatten(F.transform(F.filter(F.col("_stops"), lambda e: e["pos"] >= 2), pairs_of))
-    return per_ride.select("ride_id", "route_id", F.explode(pairs).alias("_p")).select(
+    cur = stops.select(
         "ride_id",
         "route_id",
-        "_p.station_order",
-        "_p.position",
-        "_p.planned_arrival",
-        "_p.prev_station_order",
-        "_p.prev_planned_departure",
+        "station_order",
+        "position",
+        F.col("planned_arrival_time").alias("planned_arrival"),
+    ).filter(F.col("position") >= 2)
+    prev = stops.select(
+        "ride_id",
+        (F.col("position") + 1).alias("position"),
+        F.col("station_order").alias("prev_station_order"),
+        F.col("planned_departure_time").alias("prev_planned_departure"),
     )
+    return cur.join(prev, ["ride_id", "position"])
 
 
 def leg_stations(legs: DataFrame, routes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ stops never gathers an unbounded group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions.columns import (
@@ -198,44 +198,50 @@ def _fold(stops):
     return F.aggregate(stops, init, step)["out"]
 
 
-def _ride_items(stops: DataFrame) -> DataFrame:
-    """One row per ride: its stops as a position-sorted array of structs."""
-    item = F.struct(
-        F.col("position").alias("pos"),
-        *[F.col(c).alias(c) for c in TIMETABLE_COLUMNS],
-        F.col("from_station_id").alias("from_station_id"),
-        F.col("to_station_id").alias("to_station_id"),
-    )
+def _ride_classes(stops: DataFrame) -> DataFrame:
+    """Per ride: ``_walk``, whether the repair can walk it.
+
+    A ride can be walked when every row has a travel position and no
+    position repeats, so it holds one row per stop. Counted with partial
+    aggregation, so a hot ride key costs one row per task.
+    """
     return stops.groupBy("ride_id").agg(
-        F.first("route_id", ignorenulls=True).alias("route_id"),
-        F.first("direction", ignorenulls=True).alias("direction"),
-        F.array_sort(F.collect_list(item)).alias("_stops"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("position").alias("_known"),
+        F.count_distinct("position").alias("_distinct"),
+    ).select(
+        "ride_id",
+        ((F.col("_rows") == F.col("_known")) & (F.col("_known") == F.col("_distinct"))).alias("_walk"),
     )
 
 
-def _legs_in_ride(items: Column) -> Column:
-    """Positive legs of one ride, built from its stop array.
+def _leg_rows(stops: DataFrame) -> DataFrame:
+    """Every positive leg: ride, route, direction, position, station pair and run.
 
-    Each stop at position 2 or later pairs with every stop of the ride at
-    the previous position; the run is its planned arrival minus that stop's
-    planned departure. Quadratic in the ride's stops, which are few.
+    A leg pairs a stop at travel position 2 or later with each row of the
+    same ride at the previous position (repeated rows multiply); the run is
+    planned arrival minus the previous planned departure. A shuffle join by
+    ride, so a hot ride key is split by adaptive execution, never gathered.
     """
-    def legs_of(e):
-        prev = F.filter(items, lambda x: x["pos"] == e["pos"] - 1)
-        return F.transform(
-            prev,
-            lambda x: F.struct(
-                e["pos"].alias("position"),
-                e["from_station_id"].alias("from_station_id"),
-                e["to_station_id"].alias("to_station_id"),
-                micros_between(x["planned_departure_time"], e["planned_arrival_time"]).alias("run_us"),
-            ),
+    cur = stops.filter(F.col("position") >= 2).select(
+        "ride_id", "route_id", "direction", "position", "from_station_id", "to_station_id", "planned_arrival_time"
+    )
+    prev = stops.filter(F.col("position").isNotNull()).select(
+        "ride_id", (F.col("position") + 1).alias("position"), F.col("planned_departure_time").alias("_pd")
+    )
+    return (
+        cur.join(prev, ["ride_id", "position"])
+        .select(
+            "ride_id",
+            "route_id",
+            "direction",
+            "position",
+            "from_station_id",
+            "to_station_id",
+            micros_between("_pd", "planned_arrival_time").alias("run_us"),
         )
-
-    nested = F.transform(
-        F.filter(items, lambda e: F.coalesce(e["pos"] >= 2, F.lit(False))), legs_of
+        .filter(F.col("run_us") > 0)
     )
-    return F.filter(F.flatten(nested), lambda l: F.coalesce(l["run_us"] > 0, F.lit(False)))
 
 
 def repair_timetable(
@@ -259,75 +265,35 @@ def repair_timetable(
     ``'stations'`` (same ordered station pair, any route) or ``'route'``
     (same route, direction and travel position).
 
-    Plan: the rows are grouped by ride once (a ride's stops are bounded by
-    its route's length). Each ride's legs are derived from its own stop
-    array, so the legs, the pair totals and the ride's own share all come
-    from that one grouped frame; pair totals (one row per peer key) are
-    broadcast after a size check. The stops are then folded in travel order
-    by ``aggregate`` in the JVM. One output row per input row.
+    Plan: the rows are partitioned by ride once and each ride is classified
+    by a partial aggregate. Rides that cannot be walked pass through as
+    rows, never collected. Legs come from a shuffle self-join by ride and
+    position; pair totals (one row per peer key) are broadcast after a size
+    check and the ride's own share is subtracted instead of pairing rides.
+    Walkable rides hold one row per stop, so only their stops are gathered
+    per ride and folded in travel order by ``aggregate`` in the JVM. One
+    output row per input row.
     """
     keys = list(PEER_KEYS[scope])
     station_at = bounded_broadcast(route_station_at(routes))
-    per_ride = _ride_items(_stops_with_legs(timetable, rides, station_at)).withColumn(
-        "_legs", _legs_in_ride(F.col("_stops"))
-    )
-    if peers is None:
-        peer_rides = per_ride
-    else:
-        peer_rides = _ride_items(_stops_with_legs(peers, rides, station_at)).withColumn(
-            "_legs", _legs_in_ride(F.col("_stops"))
-        )
-    leg_rows = peer_rides.select("ride_id", "route_id", "direction", F.explode("_legs").alias("_l")).select(
-        "ride_id", "route_id", "direction", "_l.*"
-    )
+    stops = _stops_with_legs(timetable, rides, station_at)
+    peer_stops = stops if peers is None else _stops_with_legs(peers, rides, station_at)
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
+    legs = _leg_rows(peer_stops).filter(not_null)
     run = F.col("run_us").cast("decimal(38,0)")
-    totals = bounded_broadcast(
-        leg_rows.filter(not_null).groupBy(*keys).agg(F.sum(run).alias("_s"), F.count(F.lit(1)).alias("_c"))
-    )
-    if peers is None:
-        own_legs = F.col("_legs")
-    else:
-        own = peer_rides.select("ride_id", F.col("_legs").alias("_own_legs"))
-        per_ride = per_ride.join(own, "ride_id", "left")
-        own_legs = F.coalesce(F.col("_own_legs"), F.array().cast(per_ride.schema["_legs"].dataType))
-
-    def same_key(leg, e):
-        cond = F.lit(True)
-        for k in keys:
-            other = e["pos"] if k == "position" else (F.col(k) if k in ("route_id", "direction") else e[k])
-            mine = leg["position"] if k == "position" else (F.col(k) if k in ("route_id", "direction") else leg[k])
-            cond = cond & (mine == other)
-        return F.coalesce(cond, F.lit(False))
-
-    def own_share(e):
-        mine = F.filter(own_legs, lambda leg: same_key(leg, e))
-        return F.struct(
-            F.aggregate(mine, F.lit(0).cast("decimal(38,0)"), lambda acc, l: acc + l["run_us"].cast("decimal(38,0)")).alias("s"),
-            F.size(mine).cast("bigint").alias("c"),
-        )
-
-    elements = per_ride.select(
-        "ride_id",
-        "route_id",
-        "direction",
-        F.explode(F.transform("_stops", lambda e: F.struct(e.alias("e"), own_share(e).alias("own")))).alias("_x"),
-    ).select(
-        "ride_id",
-        "route_id",
-        "direction",
-        F.col("_x.e").alias("_e"),
-        F.col("_x.own").alias("_own"),
-        F.col("_x.e.pos").alias("position"),
-        F.col("_x.e.from_station_id").alias("from_station_id"),
-        F.col("_x.e.to_station_id").alias("to_station_id"),
-    )
-    with_totals = (
-        elements.join(totals, keys, "left")
-        .withColumn("_peer_c", F.coalesce("_c", F.lit(0)) - F.col("_own.c"))
-        .withColumn("_peer_s", F.coalesce("_s", F.lit(0)) - F.col("_own.s"))
+    totals = bounded_broadcast(legs.groupBy(*keys).agg(F.sum(run).alias("_s"), F.count(F.lit(1)).alias("_c")))
+    own = legs.groupBy("ride_id", *keys).agg(F.sum(run).alias("_so"), F.count(F.lit(1)).alias("_co"))
+
+    tagged = stops.join(_ride_classes(stops), "ride_id")
+    passthrough = tagged.filter(~F.col("_walk")).select(*TIMETABLE_COLUMNS)
+    with_means = (
+        tagged.filter("_walk")
+        .join(totals, keys, "left")
+        .join(own, ["ride_id", *keys], "left")
+        .withColumn("_peer_c", F.coalesce("_c", F.lit(0)) - F.coalesce("_co", F.lit(0)))
+        .withColumn("_peer_s", F.coalesce("_s", F.lit(0)) - F.coalesce("_so", F.lit(0)))
     )
     mean = (
         F.when(F.col("_peer_c") > 0, F.expr("_peer_s div _peer_c"))
@@ -335,23 +301,13 @@ def repair_timetable(
         .cast("bigint")
     )
     item = F.struct(
-        F.col("_e.pos").alias("pos"),
-        *[F.col("_e")[c].alias(c) for c in TIMETABLE_COLUMNS],
+        F.col("position").alias("pos"),
+        *[F.col(c).alias(c) for c in TIMETABLE_COLUMNS],
         mean.alias("mean_us"),
     )
-    regrouped = with_totals.groupBy("ride_id").agg(F.array_sort(F.collect_list(item)).alias("_stops"))
-    positions = F.transform("_stops", lambda x: x["pos"])
-    eligible = (
-        F.forall(positions, lambda p: p.isNotNull())
-        & (F.size(F.array_distinct(positions)) == F.size(positions))
-    )
-    unchanged = F.transform(
-        "_stops",
-        lambda x: F.struct(*[x[c].alias(c) for c in TIMETABLE_COLUMNS]),
-    )
-    return regrouped.select(
-        F.inline(F.when(eligible, _fold(F.col("_stops"))).otherwise(unchanged))
-    )
+    per_ride = with_means.groupBy("ride_id").agg(F.array_sort(F.collect_list(item)).alias("_stops"))
+    repaired = per_ride.select(F.inline(_fold(F.col("_stops"))))
+    return repaired.unionByName(passthrough)
 
 
 # ---------------------------------------------------------------- ingest

@@ -13,6 +13,9 @@ planned with these settings in mind:
   ``(ride_id, station_order)`` between two sides that are already hash
   partitioned by ``ride_id`` reuses that partitioning instead of shuffling the
   ticket and timetable facts a second time.
+* ``spark.sql.unionOutputPartitioning`` is off: a union never claims its
+  children's partitioning, so a consumer never zips two children whose
+  partition counts adaptive execution coalesced differently.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ RECOMMENDED_CONF = {
 # only which existing partitioning a join may reuse, never a result.
 PLANNING_CONF = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
