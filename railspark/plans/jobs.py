@@ -524,3 +524,54 @@ def delay_propagation(spark: SparkSession, root: str) -> DataFrame:
     """Inherited versus newly created arrival delay per route."""
     s = Store(spark, root)
     return TT.delay_propagation(s.timetable, _rides(s))
+
+
+# ---------------------------------------------------------------- stored runs
+#
+# The jobs below perform a query's storage steps into a fresh run folder
+# under spark.checkpoint.dir and return what they stored.
+
+
+def _run_dir(spark: SparkSession, name: str) -> str:
+    return os.path.join(scratch_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def stored_ridership_report(spark: SparkSession, root: str) -> DataFrame:
+    """Compute the ridership report, store it as a table and return the stored rows."""
+    return write_ridership_report(spark, root, os.path.join(_run_dir(spark, "ridership_report"), "report"))
+
+
+def stored_report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Write the report lines as a text file in line order; return the numbered lines."""
+    return write_report_lines(spark, root, os.path.join(_run_dir(spark, "report_lines"), "lines"))
+
+
+def stored_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Write every violation to a violations table; return the counts per check and table."""
+    return write_integrity_audit(spark, root, os.path.join(_run_dir(spark, "integrity_audit"), "violations"))
+
+
+def stored_absorb_delays(spark: SparkSession, root: str, day=EXAMPLE_DAY) -> DataFrame:
+    """Write the rescheduled timetable as a new snapshot and return it."""
+    return write_absorb_delays(spark, root, os.path.join(_run_dir(spark, "absorb_delays"), "timetable"), day)
+
+
+def stored_ingest_timetable(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the stored timetable as a feed into new accepted and quarantine tables.
+
+    Returns the stored rows of both tables with ``failed_rules`` and ``accepted``.
+    """
+    base = _run_dir(spark, "ingest_timetable")
+    feed = Store(spark, root).timetable
+    ok, bad = write_ingest_timetable(
+        spark, root, feed, os.path.join(base, "timetable"), os.path.join(base, "quarantine")
+    )
+    return ok.select(
+        *TT.TIMETABLE_COLUMNS, F.array().cast("array<string>").alias("failed_rules"), F.lit(True).alias("accepted")
+    ).unionByName(bad.select(*TT.TIMETABLE_COLUMNS, "failed_rules", F.lit(False).alias("accepted")))
+
+
+def stored_dedupe_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean tickets table and the conflict quarantine; return all marked rows."""
+    base = _run_dir(spark, "dedupe_tickets")
+    return write_dedupe_tickets(spark, root, os.path.join(base, "tickets"), os.path.join(base, "quarantine"))
