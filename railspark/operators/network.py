@@ -65,6 +65,8 @@ def ride_routes(ride_info: DataFrame, routes_info: DataFrame) -> DataFrame:
     """Rides with their normalized direction and their route's stop count ``n``.
 
     One row per ride_info row; ``direction`` and ``n`` are NULL when unknown.
+    Route lengths (one row per route) are broadcast after a size check, so
+    the route with the most rides does not skew the join.
     """
     return ride_info.select(
         "ride_id",
@@ -72,7 +74,7 @@ def ride_routes(ride_info: DataFrame, routes_info: DataFrame) -> DataFrame:
         "train_id",
         "crew_id",
         normalized_direction("direction").alias("direction"),
-    ).join(route_lengths(routes_info), "route_id", "left")
+    ).join(bounded_broadcast(route_lengths(routes_info)), "route_id", "left")
 
 
 def route_station_at(routes: DataFrame) -> DataFrame:
@@ -214,7 +216,7 @@ def leg_stations(legs: DataFrame, routes: DataFrame) -> DataFrame:
     Legs whose stop maps to no station or to several are dropped. The
     station lookup is per route and small next to the legs.
     """
-    at = route_station_at(routes)
+    at = bounded_broadcast(route_station_at(routes))
     frm = at.select(
         "route_id",
         F.col("station_order").alias("prev_station_order"),
