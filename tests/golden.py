@@ -36,6 +36,7 @@ def timetable_rows():
     return rows
 
 
+# Names, passport and train numbers below are made up for the test.
 TABLES = {
     "stations": [(1, "Alpha"), (2, "Beta"), (3, "Gamma"), (4, "Delta")],
     "passengers": [(1, '{"fullName": "Test Person", "passport": "P1"}', None, None)],
