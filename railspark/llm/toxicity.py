@@ -134,7 +134,7 @@ def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str] = ("quality", "toxic"),
-    max_labelled: int = 20_000,
+    max_labelled: int = 8_000,
     folds: int = 3,
 ) -> ToxicityChain:
     """Fit the chain on at most ``max_labelled`` labelled documents.
