@@ -27,9 +27,9 @@ WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|{SPACE}+(?![^{SPACE}])|{SPACE}+"
 )
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 SHORT_WORD = 64
-WORDS_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 1 << 16
 
 
 def byte_letters() -> dict[str, int]:
@@ -43,20 +43,33 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def token_bytes(model: dict) -> list[bytes]:
+    """The bytes of each token id of a vocabulary file."""
+    letters, ids = byte_letters(), model["model"]["vocab"]
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
+    found = [b""] * (max([*ids.values(), *special.values()]) + 1)
+    for token, i in ids.items():
+        found[i] = bytes(letters[c] for c in token)
+    for token, i in special.items():
+        found[i] = token.encode()
+    return found
+
+
+def decoded(tokens: list[bytes], ids: np.ndarray) -> str:
+    """The text of token ids; bytes that form no letter become U+FFFD."""
+    return b"".join(map(tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
 class BytePairs:
-    """Encoder and decoder for one vocabulary."""
+    """Encoder for one vocabulary."""
 
     def __init__(self, vocabulary: str):
         model = json.loads(vocabulary)
         letters = byte_letters()
         ids = model["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        size = max([*ids.values(), *self.special.values()]) + 1
-        self.bytes_of = [b""] * size
-        for token, i in ids.items():
-            self.bytes_of[i] = bytes(letters[c] for c in token)
-        for token, i in self.special.items():
-            self.bytes_of[i] = token.encode()
+        self.bytes_of = token_bytes(model)
+        size = len(self.bytes_of)
         self.single = [ids[c] for c in sorted(letters, key=letters.get)]
         self.split = re.compile(f"({'|'.join(map(re.escape, self.special)) or '(?!)'})").split
         self.find = regex.compile(WORDS).findall
@@ -217,10 +230,6 @@ class BytePairs:
         tokens = self.flat[np.repeat(starts - reached[:-1], sizes) + np.arange(reached[-1])]
         return np.split(tokens, reached[bounds[1:-1]]) if texts else []
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids; bytes that form no letter become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
-
 
 def encoder(vocabulary: str) -> Callable[[Column], Column]:
     """A column function from texts to arrays of token ids."""
@@ -239,8 +248,8 @@ def decoder(vocabulary: str) -> Callable[[Column], Column]:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = BytePairs(vocabulary)
+        tokens = token_bytes(json.loads(vocabulary))
         for lists in batches:
-            yield lists.map(pairs.decode, na_action="ignore")
+            yield lists.map(lambda ids: decoded(tokens, ids), na_action="ignore")
 
     return decode

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.llm import byte_pairs, decontamination, line_dedup, simhash, toxicity
+from railspark.llm import byte_pairs, decontamination, language_model, licenses, line_dedup, secrets
+from railspark.llm import shards, simhash, sketches, toxicity
+from railspark.llm.text import let, small_batches
 
 VOCABULARY = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 SIMHASH_WORDS = 4
 SIMHASH_BITS = 4
 
@@ -18,6 +21,11 @@ def _table(spark: SparkSession, store: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{store}/{name}.parquet")
 
 
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def toxicity_scores(spark: SparkSession, store: str) -> DataFrame:
     """Each document's probabilities of good quality and toxicity, and the verdict."""
     docs = _table(spark, store, "documents").select("doc_id", "text")
@@ -48,10 +56,8 @@ def benchmark_leaks(spark: SparkSession, store: str) -> DataFrame:
 
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of each text, and digests of its token ids and of the text decoded from them."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, VOCABULARY), encoding="utf-8") as file:
-        vocabulary = file.read()
-    encoded = docs.select("doc_id", byte_pairs.encoder(vocabulary)("text").alias("ids"))
+    vocabulary = _tokenizer_file(VOCABULARY, tokenizer_dir)
+    encoded = small_batches(docs).select("doc_id", byte_pairs.encoder(vocabulary)("text").alias("ids"))
     decoded = encoded.withColumn("decoded", byte_pairs.decoder(vocabulary)("ids"))
     return decoded.select(
         "doc_id",
@@ -64,3 +70,72 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 def encoded_documents(spark: SparkSession, store: str) -> DataFrame:
     """Token counts and round-trip digests of all documents."""
     return token_digests(_table(spark, store, "documents"))
+
+
+def document_sketches(spark: SparkSession, store: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they are.
+
+    The edited copy has its second half replaced by the start of the next
+    document. The likeness to that next document is given for comparison.
+    """
+    docs = _table(spark, store, "documents")
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = F.length("text")
+    kept = n - F.floor(n / 2)
+    edited = F.concat(F.substring("text", F.lit(1), kept), F.substring("next_text", F.lit(1), n - kept))
+    rows = sketches.with_next_text(docs, groups).select(
+        "doc_id", n.cast("bigint").alias("n_chars"), "text", "next_text", edited.alias("edited")
+    )
+
+    def measures(s: Column) -> Column:
+        own, new, following = s[0], s[1], s[2]
+        return F.struct(
+            sketches.encoded(own).alias("fingerprint"),
+            sketches.encoded(new).alias("edited_fingerprint"),
+            sketches.resemblance(own, new).alias("near_edited"),
+            sketches.resemblance(own, following).alias("near_next"),
+            sketches.distinct_shingles(own).alias("n_shingles"),
+            sketches.containment(new, own).alias("edited_in_own"),
+        )
+
+    three = F.array(*[sketches.sketch(F.col(c)) for c in ("text", "edited", "next_text")])
+    digest = F.sha2("edited", 256).alias("edited_sha256")
+    return rows.select("doc_id", "n_chars", digest, let(three, measures).alias("m")).select(
+        "doc_id", "n_chars", "edited_sha256", "m.*"
+    )
+
+
+def credential_spans(spark: SparkSession, store: str) -> DataFrame:
+    """Where each document holds credentials: counts, a digest and the list of spans."""
+    found = secrets.credentials(_table(spark, store, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: ~s["weak"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in secrets.STRONG]
+    return found.select(
+        "doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+    )
+
+
+def language_model_scores(spark: SparkSession, store: str) -> DataFrame:
+    """Log-probabilities of all documents under a model that never saw a seventh of them."""
+    docs = _table(spark, store, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scores = language_model.scored(docs, ~held_out)
+    return scores.withColumn("held_out", held_out)
+
+
+def training_sequences(spark: SparkSession, store: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as token sequences in training order, with shard and byte offset."""
+    return shards.training_shards(_table(spark, store, "documents"), _tokenizer_file(RANKS, tokenizer_dir))
+
+
+def license_notices(spark: SparkSession, store: str) -> DataFrame:
+    """The licence notices in each document."""
+    return licenses.licenses(_table(spark, store, "documents"), licenses.notices(spark))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.llm.components import connected_components
-from railspark.llm.text import stored
+from railspark.llm.text import small_batches, stored
 
 BITS = 64
 BLOCK = 4096
@@ -58,7 +58,7 @@ def with_fingerprints(docs: DataFrame, size: int) -> DataFrame:
     def signed(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, size) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", signed("text").alias("fp"))
+    return small_batches(docs).select("doc_id", signed("text").alias("fp"))
 
 
 def bit_statistics(distinct: DataFrame) -> tuple[int, np.ndarray]:
@@ -158,9 +158,9 @@ def close_pairs(distinct: DataFrame, distance: int) -> DataFrame:
         *[
             F.transform(
                 F.array(*[F.lit(_signed(mask & ~blank)) for blank in blanks]),
-                lambda kept, i=i: F.xxhash64(F.lit(i), kept, F.col("fp").bitwiseAND(kept)),
+                lambda kept: F.xxhash64(kept, F.col("fp").bitwiseAND(kept)),
             )
-            for i, (mask, blanks) in enumerate(plan)
+            for mask, blanks in plan
         ]
     )
     met = distinct.select("fp", F.explode(keys).alias("key"))

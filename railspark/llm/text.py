@@ -48,6 +48,14 @@ def shingle_hashes(tokens: Column, size: int) -> Column:
     return let(F.transform(tokens, lambda w: F.xxhash64(w)), runs)
 
 
+def small_batches(df: DataFrame, rows: int = 500) -> DataFrame:
+    """``df``, with whole texts passing to Python at most ``rows`` at a time from now on."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(df.sparkSession.conf.get(key)) > rows:
+        df.sparkSession.conf.set(key, str(rows))
+    return df
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railspark.llm.text import let
+from railspark.llm.text import let, small_batches
 
 FEATURES = 1 << 18
 STEM_LETTERS = 4
@@ -125,7 +125,7 @@ class ToxicityChain:
             return pd.Series(list(predict(SparseRows(features.tolist()))))
 
         names = [f"p_{c}" for c in self.categories]
-        kept = docs.drop(*names)
+        kept = small_batches(docs).drop(*names)
         scored = kept.withColumn("_p", probabilities(word_features(F.col("text"))))
         return scored.withColumns({n: F.col("_p")[i] for i, n in enumerate(names)}).drop("_p")
 
