@@ -245,14 +245,15 @@ def check_row_rules(store: Store) -> DataFrame:
 def json_object_ok(text: Column) -> Column:
     """True when ``text`` is one well-formed JSON object (NULL stays NULL).
 
-    The variant parser rejects malformed text; the brace test rejects a
-    valid object followed by trailing text, which the parser tolerates.
+    The parser ignores whatever follows a complete value. As the first element
+    of an array of two, the text has to end where its object ends.
     """
-    parsed = F.try_parse_json(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    first = F.schema_of_variant(F.variant_get(parsed, "$[0]", "variant"))
+    second = F.try_variant_get(parsed, "$[1]", "string")
+    third = F.variant_get(parsed, "$[2]", "variant")
     return F.when(text.isNull(), F.lit(None)).otherwise(
-        parsed.isNotNull()
-        & F.schema_of_variant(parsed).startswith("OBJECT")
-        & text.rlike(r"^\s*\{[\s\S]*\}\s*$")
+        F.coalesce(first.startswith("OBJECT") & (second == "end") & third.isNull(), F.lit(False))
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railspark.operators.joins import bounded_broadcast
 from railspark.operators.keys import dense_positions, max_key
 from railspark.sources.schemas import SCHEMAS
 from railspark.sources.tables import Store, conform, table_path
@@ -30,8 +31,11 @@ def _ride_counts(store: Store, ids: DataFrame) -> DataFrame:
     rides = store.ride_info.select("ride_id", "train_id").join(
         _requested(store, ids).select("train_id"), "train_id", "left_semi"
     )
-    tickets = store.tickets.groupBy("ride_id").agg(F.count(F.lit(1)).alias("_tickets"))
-    stops = store.timetable.groupBy("ride_id").agg(F.count(F.lit(1)).alias("_stops"))
+    wanted = bounded_broadcast(rides.select("ride_id"))
+    tickets, stops = (
+        store[table].join(wanted, "ride_id", "left_semi").groupBy("ride_id").agg(F.count(F.lit(1)).alias(name))
+        for table, name in (("tickets", "_tickets"), ("timetable", "_stops"))
+    )
     return (
         rides.join(tickets, "ride_id", "left")
         .join(stops, "ride_id", "left")
@@ -141,7 +145,9 @@ def audited_delete(
     try:
         existing = store.spark.read.schema(SCHEMAS["log_trains"]).parquet(log_path)
         first = max_key(existing, "id").first()["max_key"] + 1
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         first = 1
     rows = audit_rows(store, ids, author, at, threshold, first)
     conform(rows, "log_trains").write.mode("append").parquet(log_path)

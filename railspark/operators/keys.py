@@ -76,7 +76,8 @@ def used_route_ids(routes_info: DataFrame, ride_info: DataFrame) -> DataFrame:
 
 
 def _batch_order() -> list[Column]:
-    return [F.col("count_stations").asc_nulls_last()]
+    """By stop count; a random tie-breaker spreads equal counts over the sorting tasks."""
+    return [F.col("count_stations").asc_nulls_last(), F.rand(seed=1)]
 
 
 def assign_serial_ids(batch: DataFrame, existing: DataFrame, key: str = "route_id") -> DataFrame:

@@ -155,7 +155,7 @@ def normalize_segments(segments: DataFrame, rides: DataFrame) -> DataFrame:
     """Mirror travel-order segments of reverse rides into route coordinates.
 
     ``segments`` has ``ticket_id``, ``ride_id`` and travel positions ``a`` and
-    ``b``. Forward rides keep them; reverse rides map both through
+    ``b``. Forward rides keep them as they are; reverse rides map both through
     ``n - x + 1`` and order the pair so that ``start <= end``. Unknown ride,
     direction or length gives NULL ends.
     """
@@ -166,8 +166,8 @@ def normalize_segments(segments: DataFrame, rides: DataFrame) -> DataFrame:
     return s.select(
         "ticket_id",
         "ride_id",
-        F.least(ma, mb).alias("start"),
-        F.greatest(ma, mb).alias("end"),
+        F.when(F.col("direction") == "reverse", F.least(ma, mb)).otherwise(ma).alias("start"),
+        F.when(F.col("direction") == "reverse", F.greatest(ma, mb)).otherwise(mb).alias("end"),
     )
 
 

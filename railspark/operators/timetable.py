@@ -163,7 +163,7 @@ PEER_KEYS = {
 _ROW_TYPE = (
     "struct<ride_id:bigint,station_order:int,planned_arrival_time:timestamp_ntz,"
     "planned_departure_time:timestamp_ntz,actual_arrival_time:timestamp_ntz,"
-    "actual_departure_time:timestamp_ntz>"
+    "actual_departure_time:timestamp_ntz,_stored:boolean>"
 )
 
 
@@ -172,7 +172,8 @@ def _fold(stops):
 
     def step(acc, e):
         prev_ok = F.coalesce((e["pos"] >= 2) & (acc["pos"] == e["pos"] - 1), F.lit(False))
-        late = F.coalesce(prev_ok & (e["planned_arrival_time"] < acc["dep"]), F.lit(False))
+        early = ~e["_stored"] & prev_ok & (e["planned_arrival_time"] < acc["dep"])
+        late = F.coalesce(early, F.lit(False))
         new_arr = F.when(late, add_micros(acc["dep"], e["mean_us"])).otherwise(e["planned_arrival_time"])
         fix_dep = late & F.coalesce(e["planned_departure_time"] <= new_arr, F.lit(False))
         new_dep = F.when(fix_dep, add_minutes(new_arr, DWELL_FIX_MINUTES)).otherwise(
@@ -185,6 +186,7 @@ def _fold(stops):
             new_dep.alias("planned_departure_time"),
             e["actual_arrival_time"].alias("actual_arrival_time"),
             e["actual_departure_time"].alias("actual_departure_time"),
+            e["_stored"].alias("_stored"),
         )
         return F.struct(
             e["pos"].alias("pos"), new_dep.alias("dep"), F.array_append(acc["out"], row).alias("out")
@@ -250,6 +252,7 @@ def repair_timetable(
     routes: DataFrame,
     peers: DataFrame | None = None,
     scope: str = "stations",
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Repair planned arrivals that precede the previous stop's planned departure.
 
@@ -263,7 +266,10 @@ def repair_timetable(
     pass unchanged. ``peers`` are the timetable rows whose legs give the peer
     means (default: ``timetable`` itself). ``scope`` picks the peer legs:
     ``'stations'`` (same ordered station pair, any route) or ``'route'``
-    (same route, direction and travel position).
+    (same route, direction and travel position). ``stored`` are rows already
+    in the store for the same rides: they count as previous stops and as
+    peers, but never change and are not returned. Rows that reuse a stored
+    stop's key pass unchanged.
 
     Plan: the rows are partitioned by ride once and each ride is classified
     by a partial aggregate. Rides that cannot be walked pass through as
@@ -275,6 +281,14 @@ def repair_timetable(
     output row per input row.
     """
     keys = list(PEER_KEYS[scope])
+    timetable = timetable.select(*TIMETABLE_COLUMNS, F.lit(False).alias("_stored"))
+    reused = None
+    if stored is not None:
+        stored = stored.select(*TIMETABLE_COLUMNS, F.lit(True).alias("_stored"))
+        stop = ["ride_id", "station_order"]
+        taken = stored.select(*stop).distinct()
+        reused = timetable.join(taken, stop, "left_semi").select(*TIMETABLE_COLUMNS)
+        timetable = timetable.join(taken, stop, "left_anti").unionByName(stored)
     station_at = bounded_broadcast(route_station_at(routes))
     stops = _stops_with_legs(timetable, rides, station_at)
     peer_stops = stops if peers is None else _stops_with_legs(peers, rides, station_at)
@@ -287,7 +301,7 @@ def repair_timetable(
     own = legs.groupBy("ride_id", *keys).agg(F.sum(run).alias("_so"), F.count(F.lit(1)).alias("_co"))
 
     tagged = stops.join(_ride_classes(stops), "ride_id")
-    passthrough = tagged.filter(~F.col("_walk")).select(*TIMETABLE_COLUMNS)
+    passthrough = tagged.filter(~F.col("_walk")).select(*TIMETABLE_COLUMNS, "_stored")
     with_means = (
         tagged.filter("_walk")
         .join(totals, keys, "left")
@@ -302,12 +316,13 @@ def repair_timetable(
     )
     item = F.struct(
         F.col("position").alias("pos"),
-        *[F.col(c).alias(c) for c in TIMETABLE_COLUMNS],
+        *[F.col(c).alias(c) for c in (*TIMETABLE_COLUMNS, "_stored")],
         mean.alias("mean_us"),
     )
     per_ride = with_means.groupBy("ride_id").agg(F.array_sort(F.collect_list(item)).alias("_stops"))
     repaired = per_ride.select(F.inline(_fold(F.col("_stops"))))
-    return repaired.unionByName(passthrough)
+    rows = repaired.unionByName(passthrough).filter(~F.col("_stored")).select(*TIMETABLE_COLUMNS)
+    return rows if reused is None else rows.unionByName(reused)
 
 
 # ---------------------------------------------------------------- ingest
@@ -337,15 +352,22 @@ def validate_timetable(rows: DataFrame, ride_info: DataFrame, routes_info: DataF
 
 
 def ingest_timetable(
-    feed: DataFrame, ride_info: DataFrame, routes_info: DataFrame, rides: DataFrame, routes: DataFrame
+    feed: DataFrame,
+    ride_info: DataFrame,
+    routes_info: DataFrame,
+    rides: DataFrame,
+    routes: DataFrame,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """The insert path: collapse exact repeats, repair, then validate.
 
+    ``stored`` are the rows that the store already holds for the feed's rides.
+
     One output row per distinct feed row: the six repaired columns,
     ``failed_rules`` and ``accepted``.
     """
     collapsed = feed.select(*TIMETABLE_COLUMNS).distinct()
-    repaired = repair_timetable(collapsed, rides, routes)
+    repaired = repair_timetable(collapsed, rides, routes, stored=stored)
     return validate_timetable(repaired, ride_info, routes_info)
 
 

@@ -565,11 +565,16 @@ TYPED_SCAN_SQL = "\nUNION ALL\n".join(
 LOOKUP_TABLES_SQL = """
 SELECT lookup, CAST(id AS BIGINT) AS id, name, CAST(seats AS INTEGER) AS seats FROM (VALUES
     ('category', 1, 'express', NULL), ('category', 2, 'passenger', NULL), ('category', 3, 'freight', NULL),
-    ('position', 1, 'train driver', NULL), ('position', 2, 'assistant driver', NULL),
-    ('position', 3, 'train manager', NULL), ('position', 4, 'conductor', NULL),
-    ('position', 5, 'engineer', NULL), ('position', 6, 'dispatcher', NULL), ('position', 7, 'cashier', NULL),
-    ('position', 8, 'security guard', NULL), ('position', 9, 'cleaner', NULL),
-    ('position', 10, 'technician', NULL)
+    ('position', 1, 'signaller', NULL),
+    ('position', 2, 'track inspector', NULL),
+    ('position', 3, 'station manager', NULL),
+    ('position', 4, 'ticket inspector', NULL),
+    ('position', 5, 'shunter', NULL),
+    ('position', 6, 'catering steward', NULL),
+    ('position', 7, 'platform attendant', NULL),
+    ('position', 8, 'timetable planner', NULL),
+    ('position', 9, 'rolling stock fitter', NULL),
+    ('position', 10, 'freight loader', NULL)
 ) v(lookup, id, name, seats)
 UNION ALL
 SELECT 'wagon_type', id, type_name, max_seat_number FROM wagon_types
@@ -653,10 +658,13 @@ WITH t AS (
     FROM tickets
     WHERE wagon_number IS NOT NULL AND seat_number IS NOT NULL AND start_station_order < end_station_order
 )
-SELECT DISTINCT a.ride_id, a.wagon_number, a.seat_number, LEAST(a.id, b.id) AS ticket_a,
+SELECT a.ride_id, a.wagon_number, a.seat_number, LEAST(a.id, b.id) AS ticket_a,
        GREATEST(a.id, b.id) AS ticket_b
 FROM t a JOIN t b ON a.ride_id = b.ride_id AND a.wagon_number = b.wagon_number
     AND a.seat_number = b.seat_number AND a.id <> b.id AND a.s < b.e AND b.s < a.e
+QUALIFY row_number() OVER (
+    PARTITION BY LEAST(a.id, b.id), GREATEST(a.id, b.id) ORDER BY a.ride_id, a.wagon_number, a.seat_number
+) = 1
 """
 
 LEG_LOAD_SQL = f"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,13 +39,23 @@ def _strip_nullability(dt: T.DataType) -> T.DataType:
     return dt
 
 
-def verify_stored_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
+def verify_stored_schema(
+    spark: SparkSession, path: str, declared: T.StructType, every_file: bool = False
+) -> None:
     """Compare the Parquet footer schema with the declared one.
 
-    Only the footer is read. Missing declared columns and type differences
-    raise :class:`SchemaMismatch`; extra stored columns are ignored.
+    One footer is read or, with ``every_file``, that of every part file, so
+    that a single file of another type is found. Missing declared columns and
+    type differences raise :class:`SchemaMismatch`; extra stored columns are
+    ignored.
     """
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    try:
+        fields = spark.read.option("mergeSchema", every_file).parquet(path).schema.fields
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{path}: part files differ in type") from error
+    stored = {f.name: f.dataType for f in fields}
     problems = []
     for field in declared.fields:
         if field.name not in stored:
@@ -108,7 +119,8 @@ def typed_scan(spark: SparkSession, root: str, names: Iterable[str] = STORED_TAB
     """
     frames = []
     for name in names:
-        df = read_table(spark, root, name)
+        verify_stored_schema(spark, table_path(root, name), SCHEMAS[name], every_file=True)
+        df = read_table(spark, root, name, verify=False)
         frames.append(
             df.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table_name"),
@@ -157,8 +169,8 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 def write_timetable_by_month(timetable: DataFrame, path: str) -> None:
     """Store timetable rows partitioned by planned-arrival month.
 
-    Rows are clustered by month and sorted by planned arrival inside each
-    file, so day lookups prune whole month folders and then skip row groups by
+    Rows are dealt out by ranges of planned arrival and sorted within them, so
+    a busy month is written by many tasks and day lookups prune whole month folders and then skip row groups by
     their min/max statistics. Rows with a NULL planned arrival are kept under
     the NULL partition.
     """
@@ -166,7 +178,7 @@ def write_timetable_by_month(timetable: DataFrame, path: str) -> None:
         timetable.withColumn(
             "arrival_month", F.date_format(F.col("planned_arrival_time"), "yyyy-MM")
         )
-        .repartition("arrival_month")
+        .repartitionByRange("planned_arrival_time")
         .sortWithinPartitions("planned_arrival_time")
         .write.mode("overwrite")
         .partitionBy("arrival_month")
@@ -194,20 +206,19 @@ def stops_on(spark: SparkSession, path: str, day) -> DataFrame:
     ).drop("arrival_month")
 
 
-# Train categories (ids 1..3) and job titles (ids 1..10), in id order: the
-# small literal dimensions of the model, names translated to English.
+# Train categories and job titles by id: the small literal dimensions.
 CATEGORIES = ((1, "express"), (2, "passenger"), (3, "freight"))
 POSITIONS = (
-    (1, "train driver"),
-    (2, "assistant driver"),
-    (3, "train manager"),
-    (4, "conductor"),
-    (5, "engineer"),
-    (6, "dispatcher"),
-    (7, "cashier"),
-    (8, "security guard"),
-    (9, "cleaner"),
-    (10, "technician"),
+    (1, "signaller"),
+    (2, "track inspector"),
+    (3, "station manager"),
+    (4, "ticket inspector"),
+    (5, "shunter"),
+    (6, "catering steward"),
+    (7, "platform attendant"),
+    (8, "timetable planner"),
+    (9, "rolling stock fitter"),
+    (10, "freight loader"),
 )
 
 

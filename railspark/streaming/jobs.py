@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from railspark.operators import journeys as J
 from railspark.operators import network as N
 from railspark.operators import timetable as TT
+from railspark.operators.joins import bounded_broadcast
 from railspark.sources.schemas import SCHEMAS, TIMETABLE_COLUMNS
 from railspark.sources.tables import Store, table_path
 
@@ -173,23 +174,27 @@ def _accepted_before(spark: SparkSession, accepted_path: str, batch_id: int) ->
     """Rows accepted by earlier micro-batches (a replayed batch excludes itself)."""
     try:
         prior = spark.read.parquet(accepted_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     return prior.filter(F.col("batch_id") != batch_id).select(*TIMETABLE_COLUMNS)
 
 
+def _of_batch_rides(prior: DataFrame, batch: DataFrame) -> DataFrame:
+    """The accepted rows of the rides that a micro-batch touches."""
+    return prior.join(bounded_broadcast(batch.select("ride_id").distinct()), "ride_id", "left_semi")
+
+
 def against_accepted(labelled: DataFrame, prior: DataFrame | None) -> DataFrame:
     """Apply the insert path's key rules across micro-batches.
 
     Rows equal in all six columns to a row already accepted are dropped (the
     store holds them); other rows whose stop key is already accepted fail
-    'duplicate_key'. Only the batch's own rides are looked up in the
-    accepted table.
+    'duplicate_key'.
     """
     if prior is None:
         return labelled
-    rides = labelled.select("ride_id").distinct()
-    prior = prior.join(F.broadcast(rides), "ride_id", "left_semi")
     same = F.lit(True)
     for c in TIMETABLE_COLUMNS:
         same = same & labelled[c].eqNullSafe(prior[c])
@@ -210,8 +215,13 @@ def _ingest_batch(store: Store, accepted_path: str, rejected_path: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        labelled = TT.ingest_timetable(batch, store.ride_info, store.routes_info, rides, store.routes)
-        labelled = against_accepted(labelled, _accepted_before(spark, accepted_path, batch_id))
+        prior = _accepted_before(spark, accepted_path, batch_id)
+        if prior is not None:
+            prior = _of_batch_rides(prior, batch).checkpoint(eager=True)
+        labelled = TT.ingest_timetable(
+            batch, store.ride_info, store.routes_info, rides, store.routes, prior
+        ).checkpoint(eager=True)
+        labelled = against_accepted(labelled, prior)
         labelled = labelled.withColumn("batch_id", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
         part = f"batch_id={batch_id}"
         labelled.filter("accepted").select(*TIMETABLE_COLUMNS).write.mode("overwrite").parquet(
@@ -230,8 +240,8 @@ def run_timetable_stream_ingest(
 ) -> DataFrame:
     """Run the timetable insert path on each micro-batch of arriving rows.
 
-    Each batch is collapsed, repaired (peer runs from the batch's own legs)
-    and validated; rows already accepted by an earlier batch are dropped and
+    Each batch is collapsed, repaired (with the accepted rows of its rides as
+    previous stops and peers) and validated; rows already accepted by an earlier batch are dropped and
     rows reusing an accepted stop key fail 'duplicate_key'. Accepted rows go
     to ``accepted_path``, rejected rows with their rules to
     ``rejected_path``, each under a ``batch_id=<n>`` folder that a replay of
