@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|{SPACE}+(?![^{SPACE}])|{SPACE}+"
 )
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000
 SHORT_WORD = 64
-WORDS_AT_ONCE = 1 << 16
+WORDS_AT_ONCE = 1 << 17
 
 
 def byte_letters() -> dict[str, int]:
@@ -221,9 +222,11 @@ class BytePairs:
     def _encode_words(self, texts: list[list[str]]) -> list[np.ndarray]:
         if len(self.number) > CACHED_WORDS:
             self._forget()
-        self.learn(set().union(*texts).difference(self.number))
         bounds = np.cumsum([0, *map(len, texts)])
-        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(texts)), np.int64, bounds[-1])
+        coded = pa.array(chain.from_iterable(texts), pa.string(), size=bounds[-1]).dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self.learn([w for w in words if w not in self.number])
+        numbers = np.array([self.number[w] for w in words], np.int64)[coded.indices.to_numpy()]
         starts = self.ends[numbers]
         sizes = self.ends[numbers + 1] - starts
         reached = np.concatenate([[0], np.cumsum(sizes)])
