@@ -15,45 +15,84 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railspark.llm.text import let, stored, words
+from railspark.llm.text import let, stored
 
 MIN_WORDS = 5
 MIN_NEAR_WORDS = 8
 
 
+def folded_lines(text: Column) -> Column:
+    """The text's lines in lower case, with one space for each run of white space in a line."""
+    # Single spaces, by far the most frequent, are left alone.
+    return F.split(F.regexp_replace(F.lower(text), r"[^\S\n]{2,}|[\t\x0B\f\r]", " "), "\n")
+
+
 def line_words(line: Column) -> Column:
-    """Hashes of a line's lower-cased words."""
-    return F.transform(words(line), lambda w: F.xxhash64(w))
+    """The words of a folded line."""
+    return F.split(F.btrim(line), " ")
 
 
-def half_keys(hashed: Column) -> Column:
+def half_keys(words: Column) -> Column:
     """Keys of the half lines that a line shares with all lines one edit away."""
-    n = F.size(hashed)
+    n = F.size(words)
     keys = []
     for shorter in (n, n - 1):
         half = F.floor(shorter / 2).cast("int")
-        keys.append(F.xxhash64(F.lit("first"), shorter, F.slice(hashed, F.lit(1), half)))
-        keys.append(F.xxhash64(F.lit("last"), shorter, F.slice(hashed, n - half + 1, half)))
+        keys.append(F.xxhash64(F.lit("first"), shorter, F.slice(words, F.lit(1), half)))
+        keys.append(F.xxhash64(F.lit("last"), shorter, F.slice(words, n - half + 1, half)))
     return F.array(*keys)
 
 
+def running_xor(values: Column) -> Column:
+    """Each element combined by XOR with all elements before it.
+
+    Every pass doubles the reach, so the time grows with n log n.
+    """
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int"))
+
+    def widened(reached: Column, k: Column) -> Column:
+        step = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(
+            reached, lambda x, i: x.bitwiseXOR(F.coalesce(F.get(reached, i - step), F.lit(0).cast("bigint")))
+        )
+
+    return F.aggregate(passes, values, widened)
+
+
 def deletion_keys(hashed: Column) -> Column:
     """``(key, role)`` of a line with each word left out, and of the whole line.
 
     Lines that meet as ``replaced`` differ in one word at the same place. A
     ``longer`` line meets the ``whole`` line that it becomes by a deletion.
+
+    A line's key is the XOR of its words' hashes, each taken with its place, so
+    the next deletion's key follows from the last one by exchanging one word.
     """
     n = F.size(hashed)
+    zero = F.lit(0).cast("bigint")
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, zero, lambda x, y: x.bitwiseXOR(y))
 
-    def without(i: Column) -> Column:
-        rest = F.concat(F.slice(hashed, F.lit(1), i), F.slice(hashed, i + 2, n))
-        return F.array(
-            F.struct(F.xxhash64(rest, n, i).alias("key"), F.lit("replaced").alias("role")),
-            F.struct(F.xxhash64(rest).alias("key"), F.lit("longer").alias("role")),
+    def keyed(placed: Column) -> Column:
+        whole = total(placed)
+        moved = F.transform(hashed, lambda h, i: F.when(i > 0, F.xxhash64(h, i - 1)).otherwise(zero))
+
+        def exchanged(moved: Column) -> Column:
+            left = F.concat(F.array(total(moved)), F.slice(placed, F.lit(1), n - 1))
+            return F.zip_with(moved, left, lambda x, y: x.bitwiseXOR(y))
+
+        changes = let(moved, exchanged)
+        replaced = let(
+            whole, lambda all_: F.transform(placed, lambda p, i: F.xxhash64(all_.bitwiseXOR(p), n, i))
+        )
+        return F.concat(
+            F.array(F.struct(whole.alias("key"), F.lit("whole").alias("role"))),
+            F.transform(replaced, lambda k: F.struct(k.alias("key"), F.lit("replaced").alias("role"))),
+            F.transform(running_xor(changes), lambda k: F.struct(k.alias("key"), F.lit("longer").alias("role"))),
         )
 
-    whole = F.array(F.struct(F.xxhash64(hashed).alias("key"), F.lit("whole").alias("role")))
-    return F.concat(whole, F.flatten(F.transform(F.sequence(F.lit(0), n - 1), without)))
+    return let(F.transform(hashed, lambda h, i: F.xxhash64(h, i)), keyed)
 
 
 def within_one_edit(a: Column, b: Column) -> Column:
@@ -76,10 +115,9 @@ def within_one_edit(a: Column, b: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    place = F.struct("doc_id", "line_no").alias("place")
-    hashed = split.select(place, line_words(F.col("line")).alias("hashed"))
-    return hashed.filter(F.size("hashed") >= MIN_WORDS)
+    split = docs.select("doc_id", F.posexplode(folded_lines(F.col("text"))).alias("line_no", "line"))
+    lines = split.select(F.struct("doc_id", "line_no").alias("place"), F.btrim("line").alias("line"))
+    return lines.filter(F.size(line_words(F.col("line"))) >= MIN_WORDS)
 
 
 def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -97,14 +135,15 @@ def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     numbered = chosen.select(
         "doc_id",
         let(
-            F.split("text", "\n"),
+            folded_lines(F.col("text")),
             lambda lines: F.transform(
                 "numbers", lambda i: F.struct(i.alias("line_no"), F.get(lines, i).alias("line"))
             ),
         ).alias("lines"),
     )
     rows = numbered.select("doc_id", F.explode("lines").alias("l")).select(
-        F.struct("doc_id", "l.line_no").alias("place"), line_words(F.col("l.line")).alias("hashed")
+        F.struct("doc_id", "l.line_no").alias("place"),
+        F.transform(line_words(F.col("l.line")), lambda w: F.xxhash64(w)).alias("hashed"),
     )
     rows = stored(rows, "lines-near")
 
@@ -142,9 +181,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     space are ignored. Documents with nothing to remove have no row.
     """
     lines = _lines(docs)
-    hashed = F.col("hashed")
-    identity = [F.xxhash64(hashed).alias("h1"), F.xxhash64(F.lit("second"), hashed).alias("h2")]
-    halves = F.when(F.size(hashed) >= MIN_NEAR_WORDS, half_keys(hashed)).alias("halves")
+    words = line_words(F.col("line"))
+    identity = [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("second"), "line").alias("h2")]
+    halves = F.when(F.size(words) >= MIN_NEAR_WORDS, half_keys(words)).alias("halves")
     distinct = (
         lines.select("place", *identity, halves)
         .groupBy("h1", "h2")
