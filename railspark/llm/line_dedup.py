@@ -21,26 +21,24 @@ MIN_WORDS = 5
 MIN_NEAR_WORDS = 8
 
 
-def folded_lines(text: Column) -> Column:
-    """The text's lines in lower case, with one space for each run of white space in a line."""
-    # Single spaces, by far the most frequent, are left alone.
-    return F.split(F.regexp_replace(F.lower(text), r"[^\S\n]{2,}|[\t\x0B\f\r]", " "), "\n")
-
-
 def line_words(line: Column) -> Column:
-    """The words of a folded line."""
-    return F.split(F.btrim(line), " ")
+    """A line's lower-cased words, split at spaces, tabs and carriage returns."""
+    # Plain replacements and a split at one character are far faster than a pattern.
+    spaced = F.replace(F.replace(F.lower(line), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def half_keys(words: Column) -> Column:
     """Keys of the half lines that a line shares with all lines one edit away."""
     n = F.size(words)
-    keys = []
-    for shorter in (n, n - 1):
+
+    def keys(shorter: Column) -> Column:
         half = F.floor(shorter / 2).cast("int")
-        keys.append(F.xxhash64(F.lit("first"), shorter, F.slice(words, F.lit(1), half)))
-        keys.append(F.xxhash64(F.lit("last"), shorter, F.slice(words, n - half + 1, half)))
-    return F.array(*keys)
+        first, last = F.slice(words, F.lit(1), half), F.slice(words, n - half + 1, half)
+        return F.array(F.xxhash64(F.lit("first"), shorter, first), F.xxhash64(F.lit("last"), shorter, last))
+
+    # A lambda keeps the generated code below the size that the JVM compiles.
+    return F.flatten(F.transform(F.array(n, n - 1), keys))
 
 
 def running_xor(values: Column) -> Column:
@@ -115,9 +113,17 @@ def within_one_edit(a: Column, b: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    split = docs.select("doc_id", F.posexplode(folded_lines(F.col("text"))).alias("line_no", "line"))
-    lines = split.select(F.struct("doc_id", "line_no").alias("place"), F.btrim("line").alias("line"))
-    return lines.filter(F.size(line_words(F.col("line"))) >= MIN_WORDS)
+    """Place, identity, number of words and half keys of each line."""
+    split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    words = F.col("words")
+    place = F.struct("doc_id", "line_no").alias("place")
+    return split.select(place, line_words(F.col("line")).alias("words")).select(
+        "place",
+        F.xxhash64(words).alias("h1"),
+        F.xxhash64(F.lit("second"), words).alias("h2"),
+        F.size(words).alias("size"),
+        F.when(F.size(words) >= MIN_NEAR_WORDS, half_keys(words)).alias("halves"),
+    )
 
 
 def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -135,7 +141,7 @@ def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     numbered = chosen.select(
         "doc_id",
         let(
-            folded_lines(F.col("text")),
+            F.split("text", "\n"),
             lambda lines: F.transform(
                 "numbers", lambda i: F.struct(i.alias("line_no"), F.get(lines, i).alias("line"))
             ),
@@ -180,25 +186,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     and below ``MIN_NEAR_WORDS`` words only exact repeats count. Case and white
     space are ignored. Documents with nothing to remove have no row.
     """
-    lines = _lines(docs)
-    words = line_words(F.col("line"))
-    identity = [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("second"), "line").alias("h2")]
-    halves = F.when(F.size(words) >= MIN_NEAR_WORDS, half_keys(words)).alias("halves")
-    distinct = (
-        lines.select("place", *identity, halves)
-        .groupBy("h1", "h2")
-        .agg(
-            F.min("place").alias("first"),
-            F.count(F.lit(1)).alias("n"),
-            F.first("halves").alias("halves"),
-        )
+    lines = stored(_lines(docs), "lines").filter(F.col("size") >= MIN_WORDS)
+    distinct = lines.groupBy("h1", "h2").agg(
+        F.min("place").alias("first"),
+        F.count(F.lit(1)).alias("n"),
+        F.first("halves").alias("halves"),
     )
     distinct = stored(distinct, "lines-distinct")
     near = _near_copies(docs, distinct).select(F.col("place").alias("first"), F.lit(True).alias("near"))
     groups = distinct.select("h1", "h2", "first", "n").join(near, "first", "left")
     groups = groups.filter("n > 1 or near")
     gone = (
-        lines.select("place", *identity)
+        lines.select("place", "h1", "h2")
         .join(groups, ["h1", "h2"])
         .filter(F.coalesce("near", F.lit(False)) | (F.col("place") != F.col("first")))
     )
