@@ -183,8 +183,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, numbers``: for each document the 0-based numbers of the lines that go.
 
     Lines of fewer than ``MIN_WORDS`` words (headings, list marks) always stay,
-    and below ``MIN_NEAR_WORDS`` words only exact repeats count. Case and white
-    space are ignored. Documents with nothing to remove have no row.
+    and below ``MIN_NEAR_WORDS`` words only exact repeats count. Case and the
+    amount of space between words are ignored. Documents with nothing to remove have
+    no row.
     """
     lines = stored(_lines(docs), "lines").filter(F.col("size") >= MIN_WORDS)
     distinct = lines.groupBy("h1", "h2").agg(
