@@ -6,10 +6,11 @@ frequent successor, and a failure arc leads to the root, where any word may
 follow. A text is scored in one pass from left to right; the state after a
 word is the word itself or, for a rare one, the root.
 
-Arcs and states are those n-grams that make up a share of ``SHARE`` or more of
-all training tokens. There can be no more than 1 / ``SHARE`` of either, however
-large the corpus is, so the automaton fits every task. The counts of all other
-words stay in a table that grows with the corpus and is joined.
+Arcs and states that make up a share of ``SHARE`` or more of all training tokens
+are held by every task. There can be no more than 1 / ``SHARE`` of either,
+however large the corpus is. All other words and arcs stay in tables that grow
+with the corpus and are joined, so that every pair of words seen in training
+counts, and the failure arcs take their weights from all of them.
 """
 
 from __future__ import annotations
@@ -65,6 +66,27 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return parts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``first, second, n``: how often each token follows another; a text starts after an end."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            second = token_hashes(batch.column(0))[0]
+            first = earlier(second)
+            mixed = np.bitwise_xor(first * np.int64(3), second)
+            _, at, n = np.unique(mixed, return_index=True, return_counts=True)
+            columns = [pa.array(first[at]), pa.array(second[at]), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["first", "second", "n"])
+
+    parts = small_batches(texts).select("text").mapInArrow(count, "first bigint, second bigint, n bigint")
+    return parts.groupBy("first", "second").agg(F.sum("n").alias("n"))
+
+
+def earlier(tokens: np.ndarray) -> np.ndarray:
+    """The token before each token; before a text's first one it is an end."""
+    return np.concatenate([[END], tokens[:-1]])[: len(tokens)]
+
+
 class Automaton:
     """States for frequent words, with weighted arcs and failure arcs (log10)."""
 
@@ -90,22 +112,29 @@ class Automaton:
         before[np.flatnonzero(np.diff(owner, prepend=-1))] = end
         return before, after
 
-    def add_arcs(self, arcs: np.ndarray, counts: np.ndarray) -> None:
-        """Set arcs from bigram counts; what they leave over goes to the failure arcs."""
+    def add_arcs(self, arcs: np.ndarray, counts: np.ndarray, failure: np.ndarray | None = None) -> None:
+        """Set arcs from bigram counts; what they leave over goes to the failure arcs.
+
+        If there are more arcs than these, ``failure`` has the weights that all of
+        them leave to the failure arcs, in the order of ``words``.
+        """
         order = np.argsort(arcs)
         self.arcs, counts = arcs[order], counts[order]
         source, target = np.divmod(self.arcs, len(self.words) + 1)
         share = (counts - DISCOUNT) / self.counts[source]
         self.weights = np.log10(share)
+        if failure is not None:
+            self.failure = np.append(failure, 0.0)
+            return
         size = len(self.words) + 1
         left = 1 - np.bincount(source, share, size)
         elsewhere = 1 - np.bincount(source, 10 ** self.root[target], size)
         self.failure = np.log10(left / elsewhere)
 
-    def score(self, tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token its weight on the way, its root weight, and whether it is rare.
+    def score(self, tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each token its weight on the way, its root weight, and whether it is rare or reached by an arc.
 
-        The root weights of rare tokens are not known here and count as 0.
+        The root and failure weights of rare tokens are not known here and count as 0.
         """
         before, after = self.steps(tokens, owner)
         rare = after == len(self.words)
@@ -115,29 +144,41 @@ class Automaton:
         direct = self.arcs[at] == arc if len(self.arcs) else np.zeros(len(arc), bool)
         weight = self.failure[before] + root
         weight[direct] = self.weights[at[direct]]
-        return weight, root, rare
+        return weight, root, rare, direct
+
 
+def fit(
+    texts: DataFrame, counts: DataFrame, share: float = SHARE
+) -> tuple[Automaton, DataFrame, DataFrame, int, int]:
+    """The training texts' automaton, tables of what it doesn't hold, and the numbers of all and distinct tokens.
 
-def fit(texts: DataFrame, counts: DataFrame, share: float = SHARE) -> tuple[Automaton, int, int]:
-    """The automaton of the training texts, their number of tokens and of distinct tokens."""
+    The first table has ``key, n, failure`` of all words. The second has
+    ``first, second, gain`` of the arcs left out: how much likelier each is than
+    the way over the failure arc and the root.
+    """
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     least = max(1, share * total)
-    frequent = counts.filter(F.col("n") >= least).toPandas()
-    model = Automaton(frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), total, distinct)
-    sent = texts.sparkSession.sparkContext.broadcast(vars(model))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _restored(sent.value)
-        for batch in batches:
-            before, after = known.steps(*token_hashes(batch.column(0)))
-            both = (before < len(known.words)) & (after < len(known.words))
-            yield _counted((before * (len(known.words) + 1) + after)[both])
+    root = (F.col("n") + 1) / F.lit(float(total + distinct + 1))
+    arcs = pair_counts(texts).join(counts.select(F.col("key").alias("second"), root.alias("root")), "second")
+    arcs = stored(arcs, "arcs")
+    # A word is followed as often as it occurs, so each kind of successor leaves DISCOUNT over.
+    reached = arcs.groupBy(F.col("first").alias("key")).agg(
+        (F.count(F.lit(1)) * DISCOUNT).alias("left"), (1 - F.sum("root")).alias("elsewhere")
+    )
+    failure = F.log10(F.col("left") / F.col("n") / F.col("elsewhere"))
+    words = stored(counts.join(reached, "key").select("key", "n", failure.alias("failure")), "words")
 
-    parts = small_batches(texts).select("text").mapInArrow(count, "key bigint, n bigint")
-    arcs = parts.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toPandas()
-    if len(arcs):
-        model.add_arcs(arcs["key"].to_numpy(np.int64), arcs["n"].to_numpy(np.int64))
-    return model, total, distinct
+    frequent = words.filter(F.col("n") >= least).toPandas().sort_values("key")
+    model = Automaton(frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), total, distinct)
+    held = arcs.filter(F.col("n") >= least).select("first", "second", "n").toPandas()
+    source, target = (model.states(held[c].to_numpy(np.int64)) for c in ("first", "second"))
+    model.add_arcs(
+        source * (len(model.words) + 1) + target, held["n"].to_numpy(np.int64), frequent["failure"].to_numpy(float)
+    )
+    sources = words.select(F.col("key").alias("first"), F.col("n").alias("n_first"), "failure")
+    gain = F.log10((F.col("n") - DISCOUNT) / F.col("n_first") / F.col("root")) - F.col("failure")
+    rest = arcs.filter(F.col("n") < least).join(sources, "first").select("first", "second", gain.alias("gain"))
+    return model, words, rest, total, distinct
 
 
 def _restored(fields: dict) -> Automaton:
@@ -146,30 +187,35 @@ def _restored(fields: dict) -> Automaton:
     return model
 
 
-def scored(docs: DataFrame, training: Column) -> DataFrame:
+def scored(docs: DataFrame, training: Column, share: float = SHARE) -> DataFrame:
     """Score every text with a model of the rows where ``training`` is true.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (words independent of each other) and
     ``score`` (the automaton), both log10 probabilities of the whole text.
+    ``share`` only decides what is held by every task and what is joined.
     """
     texts = docs.filter(training).select("text")
     counts = stored(word_counts(texts), "word-counts")
-    model, total, distinct = fit(texts, counts)
+    model, words, arcs, total, distinct = fit(texts, counts, share)
     sent = docs.sparkSession.sparkContext.broadcast(vars(model))
     rare_type = pa.list_(pa.struct([("key", pa.int64()), ("times", pa.int64())]))
+    pair_type = pa.list_(pa.struct([("first", pa.int64()), ("second", pa.int64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _restored(sent.value)
         for batch in batches:
             tokens, owner = token_hashes(batch.column(1))
-            weight, root, rare = known.score(tokens, owner)
+            weight, root, rare, direct = known.score(tokens, owner)
             rows = len(batch)
             pairs, times = np.unique(
                 np.rec.fromarrays([owner[rare], tokens[rare]], names="row,key"), return_counts=True
             )
             offsets = np.searchsorted(pairs["row"], np.arange(rows + 1)).astype(np.int32)
             listed = pa.StructArray.from_arrays([pa.array(pairs["key"]), pa.array(times)], ["key", "times"])
+            ends = np.searchsorted(owner[~direct], np.arange(rows + 1)).astype(np.int32)
+            sides = [pa.array(earlier(tokens)[~direct]), pa.array(tokens[~direct])]
+            others = pa.StructArray.from_arrays(sides, ["first", "second"])
             columns = [
                 batch.column(0),
                 pa.array(np.bincount(owner, minlength=rows)),
@@ -177,29 +223,36 @@ def scored(docs: DataFrame, training: Column) -> DataFrame:
                 pa.array(np.bincount(owner, root, rows)),
                 pa.array(np.bincount(owner, weight, rows)),
                 pa.ListArray.from_arrays(pa.array(offsets), listed).cast(rare_type),
+                pa.ListArray.from_arrays(pa.array(ends), others).cast(pair_type),
             ]
-            names = ["doc_id", "n_tokens", "n_frequent", "base", "path", "rare"]
+            names = ["doc_id", "n_tokens", "n_frequent", "base", "path", "rare", "pairs"]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = (
         "doc_id bigint, n_tokens bigint, n_frequent bigint, base double, path double, "
-        "rare array<struct<key: bigint, times: bigint>>"
+        "rare array<struct<key: bigint, times: bigint>>, pairs array<struct<first: bigint, second: bigint>>"
     )
     passed = small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, schema)
     passed = stored(passed.withColumn("row", F.monotonically_increasing_id()), "automaton-scores")
 
     root = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
     rare = passed.select("row", F.explode("rare").alias("r")).select("row", "r.*")
-    rest = rare.join(counts, "key", "left").groupBy("row").agg(
+    rest = rare.join(words, "key", "left").groupBy("row").agg(
         F.sum(F.col("times") * root).alias("rest"),
+        F.sum(F.col("times") * F.col("failure")).alias("failures"),
         F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("n_rest"),
     )
-    rest_score = F.coalesce("rest", F.lit(0.0))
-    return passed.drop("rare").join(rest, "row", "left").select(
+    pairs = passed.select("row", F.explode("pairs").alias("p")).select("row", "p.*")
+    gains = pairs.join(arcs, ["first", "second"]).groupBy("row").agg(F.sum("gain").alias("gains"))
+
+    def found(name: str) -> Column:
+        return F.coalesce(name, F.lit(0.0))
+
+    return passed.drop("rare", "pairs").join(rest, "row", "left").join(gains, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rest", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + rest_score).alias("base_score"),
-        (F.col("path") + rest_score).alias("score"),
+        (F.col("base") + found("rest")).alias("base_score"),
+        (F.col("path") + found("rest") + found("failures") + found("gains")).alias("score"),
     )
