@@ -11,6 +11,7 @@ meet it in a band, and only those have their minima computed.
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,22 +25,62 @@ CONTAINMENT = 0.8
 LEAST_LIKENESS = CONTAINMENT * 0.5 / (2 + (1 - CONTAINMENT) * 0.5)
 BANDS = math.ceil(math.log(1e-6) / math.log(1 - LEAST_LIKENESS))
 
-# Short notices with their SPDX identifiers.
+GNU_HEADER = (
+    "under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+)
+CREATIVE_COMMONS = "licensed under a Creative Commons {} 4.0 International License"
+
+# Headers and telling passages with their SPDX identifiers. Where licences share
+# most of their text, the passage is one in which they differ.
 NOTICES = [
+    ("0BSD", "for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED AS IS"),
+    ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", "3")),
+    ("AGPL-3.0", "The GNU Affero General Public License is a free, copyleft license for software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("BSD-2-Clause", "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived"),
+    ("BSL-1.0", "to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("CC-BY-4.0", CREATIVE_COMMONS.format("Attribution")),
+    ("CC-BY-NC-4.0", CREATIVE_COMMONS.format("Attribution-NonCommercial")),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-ND-4.0", CREATIVE_COMMONS.format("Attribution-NonCommercial-NoDerivatives")),
+    ("CC-BY-NC-SA-4.0", CREATIVE_COMMONS.format("Attribution-NonCommercial-ShareAlike")),
+    ("CC-BY-ND-4.0", CREATIVE_COMMONS.format("Attribution-NoDerivatives")),
+    ("CC-BY-SA-4.0", CREATIVE_COMMONS.format("Attribution-ShareAlike")),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("GPL-2.0", GNU_HEADER.format("General Public License", "2")),
+    ("GPL-2.0", "terms of the GNU General Public License version 2 as published by the Free Software"),
+    ("GPL-3.0", GNU_HEADER.format("General Public License", "3")),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
+    ("ISC", "without fee is hereby granted, provided that the above copyright notice and this permission notice"),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", "3")),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MIT", "Released under the MIT License"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Zlib", "In no event will the authors be held liable for any damages arising from the use of this software"),
 ]
+TEXTS = Path(__file__).with_name("license_texts")
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """SPDX identifiers and texts of longer licences.
+
+    The GNU licences have most of their terms in common and are told apart by
+    their preambles.
+    """
+    found = []
+    for file in sorted(TEXTS.glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        preamble = text.partition("Preamble")[2].partition("TERMS AND CONDITIONS")[0]
+        found.append((file.stem, preamble if text.lstrip().startswith("GNU") and preamble else text))
+    return found
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    """``license_id, text`` of the notices above."""
-    return spark.createDataFrame(NOTICES, "license_id string, text string")
+    """``license_id, text`` of the notices above and of whole licences."""
+    return spark.createDataFrame(NOTICES + whole_texts(), "license_id string, text string")
 
 
 def _hashes(text: Column) -> Column:
