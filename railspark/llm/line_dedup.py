@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from railspark.llm.text import let, stored
 
-MIN_WORDS = 5
 MIN_NEAR_WORDS = 8
 
 
@@ -182,12 +181,11 @@ def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, numbers``: for each document the 0-based numbers of the lines that go.
 
-    Lines of fewer than ``MIN_WORDS`` words (headings, list marks) always stay,
-    and below ``MIN_NEAR_WORDS`` words only exact repeats count. Case and the
-    amount of space between words are ignored. Documents with nothing to remove have
-    no row.
+    Blank lines always stay, and below ``MIN_NEAR_WORDS`` words only exact
+    repeats count. Case and the amount of space between words are ignored.
+    Documents with nothing to remove have no row.
     """
-    lines = stored(_lines(docs), "lines").filter(F.col("size") >= MIN_WORDS)
+    lines = stored(_lines(docs), "lines").filter(F.col("size") > 0)
     distinct = lines.groupBy("h1", "h2").agg(
         F.min("place").alias("first"),
         F.count(F.lit(1)).alias("n"),
