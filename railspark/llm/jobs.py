@@ -31,7 +31,7 @@ def toxicity_scores(spark: SparkSession, store: str) -> DataFrame:
     docs = _table(spark, store, "documents").select("doc_id", "text")
     chain = toxicity.fit_chain(docs, _table(spark, store, "labels"))
     scored = chain.transform(docs).drop("text")
-    return scored.withColumn("toxic", F.col("p_toxic") >= 0.5)
+    return scored.withColumn("toxic", chain.is_toxic())
 
 
 def deduplicated_lines(spark: SparkSession, store: str) -> DataFrame:

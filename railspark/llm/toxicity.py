@@ -99,11 +99,19 @@ def telling(rows: SparseRows, y: np.ndarray, deviations: float = 4.0, least: int
 
 
 class ToxicityChain:
-    """A fitted chain: one linear model per category, in chain order."""
+    """A fitted chain: one linear model per category, in chain order.
 
-    def __init__(self, categories: Sequence[str], models: Sequence[LinearModel]):
+    A chain that is not ``trained`` saw no labelled row and takes no text for toxic.
+    """
+
+    def __init__(self, categories: Sequence[str], models: Sequence[LinearModel], trained: bool = True):
         self.categories = list(categories)
         self.models = list(models)
+        self.trained = trained
+
+    def is_toxic(self, threshold: float = 0.5) -> Column:
+        """Whether the probability in the last category, a column of ``transform``, reaches ``threshold``."""
+        return F.lit(self.trained) & (F.col(f"p_{self.categories[-1]}") >= threshold)
 
     def predict(self, rows: SparseRows) -> np.ndarray:
         """One column of probabilities for each category."""
@@ -167,10 +175,12 @@ def fit_chain(
                 model.fit(SparseRows([listed[i] for i in outside]), extras[outside], y[outside])
                 honest[inside] = model.predict(SparseRows([listed[i] for i in inside]), extras[inside])
             extras = np.column_stack([extras, honest])
-    return ToxicityChain(categories, models)
+    return ToxicityChain(categories, models, trained=bool(listed))
 
 
 def without_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
-    """The documents whose probability in the chain's last category is below ``threshold``."""
-    scored = chain.transform(docs)
-    return scored.filter(F.col(f"p_{chain.categories[-1]}") < threshold).select(docs.columns)
+    """The documents whose probability in the chain's last category is below ``threshold``.
+
+    A chain fitted without labelled rows can't tell, so all documents stay.
+    """
+    return chain.transform(docs).filter(~chain.is_toxic(threshold)).select(docs.columns)
