@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.llm import byte_pairs, decontamination, language_model, licenses, line_dedup, secrets
-from railspark.llm import shards, simhash, sketches, toxicity
+from railspark.llm import alignment, byte_pairs, decontamination, language_model, licenses, line_dedup
+from railspark.llm import secrets, shards, simhash, sketches, toxicity
 from railspark.llm.text import let, small_batches
 
 VOCABULARY = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 SIMHASH_WORDS = 4
 SIMHASH_BITS = 4
 
@@ -21,11 +22,15 @@ def _table(spark: SparkSession, store: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{store}/{name}.parquet")
 
 
-def _tokenizer_file(name: str, folder: str | None) -> str:
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+def _tokenizer_bytes(name: str, folder: str | None) -> bytes:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return _tokenizer_bytes(name, folder).decode()
+
+
 def toxicity_scores(spark: SparkSession, store: str) -> DataFrame:
     """Each document's probabilities of good quality and toxicity, and the verdict."""
     docs = _table(spark, store, "documents").select("doc_id", "text")
@@ -139,3 +144,9 @@ def training_sequences(spark: SparkSession, store: str, tokenizer_dir: str | Non
 def license_notices(spark: SparkSession, store: str) -> DataFrame:
     """The licence notices in each document."""
     return licenses.licenses(_table(spark, store, "documents"), licenses.notices(spark))
+
+
+def aligned_tokens(spark: SparkSession, store: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer fall on each other in every document."""
+    ranks, pieces = _tokenizer_file(RANKS, tokenizer_dir), _tokenizer_bytes(PIECES, tokenizer_dir)
+    return alignment.aligned(_table(spark, store, "documents"), ranks, pieces)
