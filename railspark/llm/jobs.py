@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.llm import alignment, byte_pairs, decontamination, language_model, licenses, line_dedup
-from railspark.llm import secrets, shards, simhash, sketches, toxicity
+from railspark.llm import repeats, secrets, shards, simhash, sketches, toxicity
 from railspark.llm.text import let, small_batches
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -150,3 +150,15 @@ def aligned_tokens(spark: SparkSession, store: str, tokenizer_dir: str | None =
     """How the tokens of a byte-level and a sentence-piece tokenizer fall on each other in every document."""
     ranks, pieces = _tokenizer_file(RANKS, tokenizer_dir), _tokenizer_bytes(PIECES, tokenizer_dir)
     return alignment.aligned(_table(spark, store, "documents"), ranks, pieces)
+
+
+def without_repeated_passages(spark: SparkSession, store: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more that occur elsewhere too."""
+    spans = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return repeats.without_repeats(_table(spark, store, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        spans.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

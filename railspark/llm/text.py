@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from railspark.session import scratch_dir
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ASCII_SPACES = " \t\n\x0b\f\r"
 
 
@@ -60,9 +61,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
 
     This cuts the lineage in a place that every executor can reach, and gives
-    later joins the true size of the table.
+    later joins the true size of the table. The shuffle files behind ``df`` go
+    as soon as it is written.
     """
     spark = df.sparkSession
     path = f"{scratch_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
