@@ -25,7 +25,10 @@ from railspark.operators import checks as C
 from railspark.operators import journeys as J
 from railspark.operators import keys as K
 from railspark.operators import network as N
+from railspark.operators import roster
 from railspark.operators import sampling as S
+from railspark.operators import search
+from railspark.operators import seating
 from railspark.operators import staff
 from railspark.operators import tickets as TK
 from railspark.operators import timetable as TT
@@ -57,6 +60,31 @@ def _daily_once(store: Store) -> DataFrame:
     return _daily(store).checkpoint(eager=True)
 
 
+# ---------------------------------------------------------------- planning
+
+
+def earliest_arrivals(
+    spark: SparkSession, root: str, origin: int = 1, start: dt.datetime = dt.datetime(2022, 1, 1)
+) -> DataFrame:
+    """Earliest arrival at every station reachable from ``origin`` after ``start``."""
+    store = Store(spark, root)
+    tables = store.timetable, store.ride_info, store.routes_info, store.routes
+    return search.earliest_arrivals(*tables, origin, start)
+
+
+def roster_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a train or crew is planned on several rides at once."""
+    store = Store(spark, root)
+    return roster.roster_conflicts(store.ride_info, store.timetable)
+
+
+def reseat_double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets with their seats after seats sold twice have been given to one ticket each."""
+    store = Store(spark, root)
+    fleet = store.ride_info, store.trains, store.wagons, store.wagon_types
+    return seating.reseat_double_bookings(store.tickets, *fleet)
+
+
 # ---------------------------------------------------------------- ridership
 
 
