@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railspark.operators.joins import bounded_broadcast
+from railspark.operators.joins import bounded_broadcast, broadcast_limit
 from railspark.operators.network import resolved_positions, route_lengths
+from railspark.session import scratch_dir
 from railspark.sources.schemas import TEXT_LIMITS
 from railspark.sources.tables import Store
 
@@ -89,14 +90,28 @@ REQUIRED_COLUMNS = (
     ("timetable", "station_order"),
 )
 
-# Key column identifying a row in the domain check output.
+# Conditions that no row may meet, as (table, rule, condition). One that involves NULL isn't met.
+ROW_RULES = (
+    ("routes", "stop_order_positive", "station_order <= 0"),
+    ("tickets", "start_before_end", "start_station_order >= end_station_order"),
+    ("timetable", "planned_order", "planned_departure_time <= planned_arrival_time"),
+    ("timetable", "actual_order", "actual_departure_time <= actual_arrival_time"),
+)
+
+# Columns that name a row in the results of the checks.
 ROW_KEYS = {
-    "ride_info": "ride_id",
-    "stations": "id",
-    "employees": "id",
-    "passengers": "passenger_id",
-    "trains": "id",
-    "wagon_types": "id",
+    "stations": ("id",),
+    "passengers": ("passenger_id",),
+    "crews": ("id",),
+    "employees": ("id",),
+    "routes_info": ("route_id",),
+    "routes": ("route_id", "station_order"),
+    "wagon_types": ("id",),
+    "wagons": ("id",),
+    "trains": ("id",),
+    "ride_info": ("ride_id",),
+    "tickets": ("id",),
+    "timetable": ("ride_id", "station_order"),
 }
 
 DIRECTIONS = ("forward", "reverse")
@@ -194,14 +209,44 @@ def check_not_null(store: Store, columns=REQUIRED_COLUMNS) -> DataFrame:
     return _union_all(frames)
 
 
-def _violations(df: DataFrame, table: str, rule: str, broken: Column, ref_id: str, ref_order) -> DataFrame:
-    order = F.col(ref_order) if ref_order else F.lit(None).cast("int")
-    return df.filter(broken).select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.col(ref_id).cast("bigint").alias("ref_id"),
-        order.cast("int").alias("ref_order"),
-    )
+def json_object_ok(text: Column) -> Column:
+    """True when ``text`` is one well-formed JSON object (NULL stays NULL).
+
+    The parser ignores whatever follows a complete value. So the text is read as an array's only
+    element, and again with a 0 behind it: a text that ended the array early would
+    hide the 0. Repeated names are well-formed; the session setting for them is made by
+    :func:`railspark.session.apply_planning_conf`.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    is_object = F.schema_of_variant(F.variant_get(alone, "$[0]", "variant")).startswith("OBJECT")
+    one_value = F.variant_get(alone, "$[1]", "variant").isNull() & (F.try_variant_get(followed, "$[1]", "int") == 0)
+    return F.when(text.isNotNull(), F.coalesce(is_object & one_value, F.lit(False)))
+
+
+def row_rules(table: str) -> list[tuple[str, str, Column]]:
+    """All rules that a row of the table can break by itself: check, rule and when it is broken."""
+    rules = [("not_null", c, F.col(c).isNull()) for t, c in REQUIRED_COLUMNS if t == table]
+    rules += [("row_rule", rule, F.expr(condition)) for t, rule, condition in ROW_RULES if t == table]
+    if table == "ride_info":
+        rules.append(("domain", "enum:direction", ~F.col("direction").isin(*DIRECTIONS)))
+    rules += [("domain", f"length:{c}", F.char_length(c) > limit) for t, c, limit in TEXT_LIMITS if t == table]
+    if table == "passengers":
+        rules.append(("domain", "json:passport_info", ~json_object_ok(F.col("passport_info"))))
+    return rules
+
+
+def broken_rules(store: Store, check: str) -> DataFrame:
+    """``table_name, rule, key``: one row for each row and rule of one check that it breaks; one scan per table."""
+    frames = []
+    for table, keys in ROW_KEYS.items():
+        broken = [F.when(condition, F.lit(rule)) for c, rule, condition in row_rules(table) if c == check]
+        if broken:
+            key = F.array(*[F.col(k).cast("bigint") for k in keys]).alias("key")
+            rows = store[table].filter(F.coalesce(*broken, F.lit(None)).isNotNull())
+            rule = F.explode(F.array_compact(F.array(*broken))).alias("rule")
+            frames.append(rows.select(F.lit(table).alias("table_name"), rule, key))
+    return _union_all(frames)
 
 
 def check_row_rules(store: Store) -> DataFrame:
@@ -210,50 +255,8 @@ def check_row_rules(store: Store) -> DataFrame:
     Rules: stop order positive (routes), ticket start before end (tickets),
     departure strictly after arrival, planned and actual (timetable).
     """
-    tt = store.timetable
-    return _union_all(
-        [
-            _violations(store.routes, "routes", "stop_order_positive", F.col("station_order") <= 0, "route_id", "station_order"),
-            _violations(
-                store.tickets,
-                "tickets",
-                "start_before_end",
-                F.col("start_station_order") >= F.col("end_station_order"),
-                "id",
-                None,
-            ),
-            _violations(
-                tt,
-                "timetable",
-                "planned_order",
-                F.col("planned_departure_time") <= F.col("planned_arrival_time"),
-                "ride_id",
-                "station_order",
-            ),
-            _violations(
-                tt,
-                "timetable",
-                "actual_order",
-                F.col("actual_departure_time") <= F.col("actual_arrival_time"),
-                "ride_id",
-                "station_order",
-            ),
-        ]
-    )
-
-
-def json_object_ok(text: Column) -> Column:
-    """True when ``text`` is one well-formed JSON object (NULL stays NULL).
-
-    The parser ignores whatever follows a complete value. As the first element
-    of an array of two, the text has to end where its object ends.
-    """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    first = F.schema_of_variant(F.variant_get(parsed, "$[0]", "variant"))
-    second = F.try_variant_get(parsed, "$[1]", "string")
-    third = F.variant_get(parsed, "$[2]", "variant")
-    return F.when(text.isNull(), F.lit(None)).otherwise(
-        F.coalesce(first.startswith("OBJECT") & (second == "end") & third.isNull(), F.lit(False))
+    return broken_rules(store, "row_rule").select(
+        "table_name", "rule", F.get("key", F.lit(0)).alias("ref_id"), F.get("key", F.lit(1)).cast("int").alias("ref_order")
     )
 
 
@@ -264,36 +267,10 @@ def check_domains(store: Store) -> DataFrame:
     more characters than the column allows; 'json': passport text that is
     not one well-formed JSON object. NULL passes every rule.
     """
-    frames = [
-        store.ride_info.filter(
-            F.col("direction").isNotNull() & ~F.col("direction").isin(*DIRECTIONS)
-        ).select(
-            F.lit("ride_info").alias("table_name"),
-            F.lit("direction").alias("column_name"),
-            F.lit("enum").alias("rule"),
-            F.col("ride_id").cast("bigint").alias("row_id"),
-        )
-    ]
-    for table, col, limit in TEXT_LIMITS:
-        frames.append(
-            store[table]
-            .filter(F.char_length(F.col(col)) > limit)
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(col).alias("column_name"),
-                F.lit("length").alias("rule"),
-                F.col(ROW_KEYS[table]).cast("bigint").alias("row_id"),
-            )
-        )
-    frames.append(
-        store.passengers.filter(~json_object_ok(F.col("passport_info"))).select(
-            F.lit("passengers").alias("table_name"),
-            F.lit("passport_info").alias("column_name"),
-            F.lit("json").alias("rule"),
-            F.col("passenger_id").cast("bigint").alias("row_id"),
-        )
+    rule = F.split("rule", ":")
+    return broken_rules(store, "domain").select(
+        "table_name", rule[1].alias("column_name"), rule[0].alias("rule"), F.get("key", F.lit(0)).alias("row_id")
     )
-    return _union_all(frames)
 
 
 def stop_on_route_reason(timetable: DataFrame, ride_info: DataFrame, routes_info: DataFrame) -> DataFrame:
@@ -326,44 +303,45 @@ def check_stop_on_route(store: Store) -> DataFrame:
     )
 
 
-def check_ticket_seat(store: Store) -> DataFrame:
-    """Tickets whose wagon is not in the ride's train or whose seat is not in that wagon.
+def ticket_seat_reason(store: Store) -> DataFrame:
+    """Every tickets row with the reason its seat is not in the ride's train, or NULL.
 
     First failing reason of 'unknown_train', 'no_such_wagon', 'no_such_seat'.
     The consist (one row per train and wagon position) is small next to the
     tickets and broadcast after a size check, so the hot train does not skew
-    the join.
+    the join. Keeps all ticket columns.
     """
-    t = store.tickets.select(
-        F.col("id").alias("ticket_id"), "ride_id", "wagon_number", "seat_number"
-    )
-    rides = store.ride_info.select("ride_id", "train_id")
+    rides = store.ride_info.select("ride_id", "train_id", F.lit(True).alias("_ride_known"))
     known_trains = bounded_broadcast(
         store.trains.select(F.col("id").alias("train_id"), F.lit(True).alias("_train_known")).dropDuplicates(["train_id"])
     )
     consist = bounded_broadcast(
         resolved_positions(store.trains, store.wagons, store.wagon_types).select(
-            "train_id", "wagon_number", "wagon_id", "wagon_known", "seats"
+            "train_id", "wagon_number", "wagon_known", "seats"
         )
     )
     joined = (
-        t.join(rides, "ride_id")
+        store.tickets.join(rides, "ride_id", "left")
         .join(known_trains, "train_id", "left")
         .join(consist, ["train_id", "wagon_number"], "left")
     )
     wagon_ok = F.coalesce(F.col("wagon_known"), F.lit(False))
     seat_bad = F.col("seats").isNull() | ~F.col("seat_number").between(F.lit(1), F.col("seats"))
     reason = (
-        F.when(F.col("_train_known").isNull(), F.lit("unknown_train"))
+        F.when(F.col("_ride_known").isNull(), F.lit(None))
+        .when(F.col("_train_known").isNull(), F.lit("unknown_train"))
         .when(F.col("wagon_number").isNotNull() & ~wagon_ok, F.lit("no_such_wagon"))
         .when(
             F.col("wagon_number").isNotNull() & F.col("seat_number").isNotNull() & seat_bad,
             F.lit("no_such_seat"),
         )
     )
-    return joined.select("ticket_id", "ride_id", reason.alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
+    return joined.select(*store.tickets.columns, reason.alias("reason"))
+
+
+def check_ticket_seat(store: Store) -> DataFrame:
+    """Tickets whose wagon is not in the ride's train or whose seat is not in that wagon."""
+    return ticket_seat_reason(store).filter("reason is not null").select(F.col("id").alias("ticket_id"), "ride_id", "reason")
 
 
 def check_crew_station(store: Store) -> DataFrame:
@@ -386,76 +364,84 @@ def check_crew_station(store: Store) -> DataFrame:
     )
 
 
-def all_violations(store: Store) -> DataFrame:
-    """Every violating row of every check in one shape.
+def _with_reason(store: Store, table: str) -> DataFrame:
+    """The table with the rule across tables that each row breaks, or NULL, as ``reason``."""
+    if table == "timetable":
+        return stop_on_route_reason(store.timetable, store.ride_info, store.routes_info)
+    if table == "tickets":
+        return ticket_seat_reason(store)
+    if table == "employees":
+        homes = F.broadcast(store.crews.select(F.col("id").alias("crew_id"), F.col("head_station_id").alias("_home")))
+        away = F.when(F.col("assigned_station_id") != F.col("_home"), F.lit("crew_station"))
+        return store.employees.join(homes, "crew_id", "left").withColumn("reason", away).drop("_home")
+    return store[table].withColumn("reason", F.lit(None).cast("string"))
+
+
+CROSS_CHECKS = {"timetable": "stop_on_route", "tickets": "ticket_seat", "employees": "crew_station"}
 
-    Columns: ``check, table_name, rule, ref`` (the offending key or value as
-    text) and ``weight`` (how many violations the row stands for: the
-    number of rows for a foreign-key value, the NULL count for a column).
-    """
-    def shape(df, check, table, rule, ref, weight=F.lit(1)):
-        return df.select(
-            F.lit(check).alias("check") if isinstance(check, str) else check.alias("check"),
-            (F.lit(table) if isinstance(table, str) else table).alias("table_name"),
-            (F.lit(rule) if isinstance(rule, str) else rule).alias("rule"),
-            ref.cast("string").alias("ref"),
-            weight.cast("bigint").alias("weight"),
-        )
 
-    unique = check_unique(store)
-    fks = check_foreign_keys(store)
-    nulls = check_not_null(store).filter(F.col("nulls") > 0)
-    rules = check_row_rules(store)
-    domains = check_domains(store)
-    stops = check_stop_on_route(store)
-    seats = check_ticket_seat(store)
-    crews = check_crew_station(store)
-    return _union_all(
-        [
-            shape(unique, "unique", F.col("table_name"), F.col("key_columns"), F.col("key_value")),
-            shape(
-                fks,
-                "foreign_key",
-                F.split(F.col("fk"), r"\.").getItem(0),
-                F.col("fk"),
-                F.col("value"),
-                F.col("rows"),
-            ),
-            shape(nulls, "not_null", F.col("table_name"), F.col("column_name"), F.lit(None), F.col("nulls")),
-            shape(
-                rules,
-                "row_rule",
-                F.col("table_name"),
-                F.col("rule"),
-                F.concat_ws("|", F.col("ref_id").cast("string"), F.col("ref_order").cast("string")),
-            ),
-            shape(
-                domains,
-                "domain",
-                F.col("table_name"),
-                F.concat_ws(":", F.col("rule"), F.col("column_name")),
-                F.col("row_id"),
-            ),
-            shape(
-                stops,
-                "stop_on_route",
-                "timetable",
-                F.col("reason"),
-                F.concat_ws("|", F.col("ride_id").cast("string"), F.col("station_order").cast("string")),
-            ),
-            shape(seats, "ticket_seat", "tickets", F.col("reason"), F.col("ticket_id")),
-            shape(crews, "crew_station", "employees", "crew_station", F.col("employee_id")),
-        ]
+def offending_values(store: Store) -> DataFrame:
+    """``check, rule, value``: repeated keys and references that lead nowhere, each value once."""
+    unique = check_unique(store).select(
+        F.lit("unique").alias("check"), F.concat_ws(".", "table_name", "key_columns").alias("rule"), F.col("key_value").alias("value")
     )
+    orphans = check_foreign_keys(store).select(
+        F.lit("foreign_key").alias("check"), F.col("fk").alias("rule"), F.col("value").cast("string").alias("value")
+    )
+    return unique.union(orphans)
+
+
+def table_violations(store: Store, table: str, offending: DataFrame, counts: dict[str, int]) -> DataFrame:
+    """``check, table_name, rule, row_key, value``: every row of a table with every rule that it breaks.
+
+    ``offending`` has the values of :func:`offending_values`, and ``counts`` how many
+    there are for each rule. The table itself is read once; offending values, few next to
+    it, are looked up for each row.
+    """
+    rows, limit = _with_reason(store, table), broadcast_limit(store.spark)
+
+    def violation(check: str, rule: Column, value: Column) -> Column:
+        return F.struct(F.lit(check).alias("check"), rule.alias("rule"), value.cast("string").alias("value"))
+
+    # Unlike concat_ws, concat gives NULL for a key with a NULL part.
+    references = [("unique", f"{t}.{','.join(c)}", c) for t, c in UNIQUE_KEYS if t == table]
+    references += [("foreign_key", f"{t}.{c}", (c,)) for t, c, *_ in FOREIGN_KEYS if t == table]
+    broken = [F.when(condition, violation(check, F.lit(rule), F.lit(None))) for check, rule, condition in row_rules(table)]
+    for check, rule, columns in references:
+        if rule in counts:
+            name = f"_found_{len(broken)}"
+            found = offending.filter(F.col("rule") == rule).select(F.col("value").alias(name))
+            found = F.broadcast(found) if counts[rule] <= limit else found
+            value = F.concat(*[x for c in columns for x in (F.lit("|"), F.col(c).cast("string"))][1:])
+            rows = rows.withColumn("_value", value).join(found, F.col("_value") == F.col(name), "left").drop("_value")
+            broken.append(F.when(F.col(name).isNotNull(), violation(check, F.lit(rule), F.col(name))))
+    if table in CROSS_CHECKS:
+        across = violation(CROSS_CHECKS[table], F.col("reason"), F.lit(None))
+        broken.append(F.when(F.col("reason").isNotNull(), across))
+    key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in ROW_KEYS[table]])
+    found = rows.filter(F.coalesce(*broken, F.lit(None)).isNotNull())
+    found = found.select(key.alias("row_key"), F.explode(F.array_compact(F.array(*broken))).alias("v"))
+    return found.select("v.check", F.lit(table).alias("table_name"), "v.rule", "row_key", "v.value")
+
+
+def all_violations(store: Store) -> DataFrame:
+    """Every violating row of every table: ``check, table_name, rule, row_key, value``.
+
+    ``row_key`` has the row's key columns joined by '|', ``value`` the repeated key or the
+    reference that leads nowhere.
+    """
+    scratch_dir(store.spark)
+    offending = offending_values(store).checkpoint()
+    counts = {r.rule: r["count"] for r in offending.groupBy("rule").count().collect()}
+    return _union_all([table_violations(store, table, offending, counts) for table in ROW_KEYS])
 
 
 def integrity_counts(violations: DataFrame) -> DataFrame:
-    """Violation counts per (check, table_name), only counts above 0."""
-    return (
-        violations.groupBy("check", "table_name")
-        .agg(F.sum("weight").cast("bigint").alias("violations"))
-        .filter(F.col("violations") > 0)
-    )
+    """Violation counts per (check, table_name), only counts above 0; a repeated key counts once."""
+    key = F.when(F.col("check") == "unique", F.col("value"))
+    rules = violations.groupBy("check", "table_name", "rule", key.alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+    counted = F.when(F.col("check") == "unique", F.lit(1)).otherwise(F.col("rows"))
+    return rules.groupBy("check", "table_name").agg(F.sum(counted).cast("bigint").alias("violations"))
 
 
 class IntegrityError(RuntimeError):

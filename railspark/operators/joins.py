@@ -10,7 +10,7 @@ join stays a shuffle join, where adaptive execution splits skewed partitions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows up to which a dimension may be broadcast to every executor. With the
@@ -23,6 +23,11 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 MAX_ROWS_CONF = "railspark.broadcast.maxRows"
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Rows up to which a side may be broadcast in this session."""
+    return int(spark.conf.get(MAX_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
 
@@ -31,7 +36,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     ``max_rows + 1`` rows, so it stops early on a large side.
     """
     if max_rows is None:
-        max_rows = int(df.sparkSession.conf.get(MAX_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+        max_rows = broadcast_limit(df.sparkSession)
     if max_rows <= 0:
         return df
     size = df.limit(max_rows + 1).count()

@@ -24,6 +24,7 @@ from railspark.functions.passport import parse_passports
 from railspark.operators import checks as C
 from railspark.operators import journeys as J
 from railspark.operators import keys as K
+from railspark.operators import loading
 from railspark.operators import network as N
 from railspark.operators import roster
 from railspark.operators import sampling as S
@@ -599,6 +600,18 @@ def stored_ingest_timetable(spark: SparkSession, root: str) -> DataFrame:
     ).unionByName(bad.select(*TT.TIMETABLE_COLUMNS, "failed_rules", F.lit(False).alias("accepted")))
 
 
+def write_clean_tables(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Load the raw tables into a new store of accepted rows and a quarantine; return the counts per table."""
+    work_path = os.path.join(_run_dir(spark, "load_clean_tables"), "work")
+    return loading.load_clean_tables(Store(spark, root), clean_path, quarantine_path, work_path)
+
+
+def stored_clean_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw tables into a new clean store with a quarantine; return the counts per table."""
+    base = _run_dir(spark, "clean_tables")
+    return write_clean_tables(spark, root, os.path.join(base, "tables"), os.path.join(base, "quarantine"))
+
+
 def stored_dedupe_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean tickets table and the conflict quarantine; return all marked rows."""
     base = _run_dir(spark, "dedupe_tickets")

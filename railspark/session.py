@@ -34,11 +34,13 @@ RECOMMENDED_CONF = {
 }
 
 
-# Planning settings the jobs apply to the session they run in. They change
-# only which existing partitioning a join may reuse, never a result.
+# Settings the jobs apply to the session they run in. The first two change only
+# which existing partitioning a join may reuse; with the third, a JSON object that
+# repeats a name is well-formed and its last value counts.
 PLANNING_CONF = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.unionOutputPartitioning": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -12,6 +12,7 @@ from railspark.operators import network, tickets
 from railspark.operators import timetable as TT
 from railspark.operators.checks import json_object_ok
 from railspark.sources.schemas import SCHEMAS
+from railspark.session import apply_planning_conf
 from railspark.sources.tables import SchemaMismatch, verify_stored_schema
 
 
@@ -20,6 +21,7 @@ def at(hour: int, minute: int = 0) -> dt.datetime:
 
 
 def test_json_object_with_anything_behind_it_is_refused(spark):
+    apply_planning_conf(spark)
     texts = {
         '{"a": 1}': True,
         ' {"a": {"b": [1]}} ': True,
@@ -27,6 +29,11 @@ def test_json_object_with_anything_behind_it_is_refused(spark):
         '{"a": 1}}': False,
         '{"a": 1} junk}': False,
         '{"a": 1},"end"': False,
+        '{"a":1},"end"] junk': False,
+        '{"a":1},0] junk': False,
+        '{"a":1}] junk': False,
+        '{"a":1},null': False,
+        '{"a":1,"a":2}': True,
         "[1]": False,
         "": False,
         None: None,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import os
 import shutil
@@ -90,6 +91,23 @@ def test_integrity_audit_writes_violations_and_strict_fails(spark, odd, scratch)
         C.run_integrity_audit(store, os.path.join(scratch, "v2"), strict=True)
 
 
+def test_every_violating_row_is_written_with_its_key(spark, odd, scratch):
+    store = Store(spark, odd)
+    C.run_integrity_audit(store, os.path.join(scratch, "v"))
+    found = spark.read.parquet(os.path.join(scratch, "v"))
+
+    def keys(rule: str) -> list:
+        return sorted(r.row_key for r in found.filter(F.col("rule") == rule).collect())
+
+    tickets = store.tickets.select("id", "ride_id", "price", "start_station_order", "end_station_order").collect()
+    rides = {r.ride_id for r in store.ride_info.collect()}
+    times = collections.Counter(t.id for t in tickets)
+    assert keys("price") == sorted(str(t.id) for t in tickets if t.price is None)
+    assert keys("tickets.ride_id") == sorted(str(t.id) for t in tickets if t.ride_id not in rides)
+    assert found.filter("table_name = 'tickets' and check = 'unique'").count() == sum(n for n in times.values() if n > 1)
+    assert keys("start_before_end") == sorted(str(t.id) for t in tickets if t.start_station_order >= t.end_station_order)
+
+
 def test_cascade_delete_writes_snapshots(spark, sf0001, scratch):
     store = Store(spark, sf0001)
     ids = store.ride_info.select("train_id").limit(1)
