@@ -13,7 +13,7 @@ stops never gathers an unbounded group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions.columns import (
@@ -28,6 +28,7 @@ from railspark.functions.columns import (
 from railspark.operators.checks import stop_on_route_reason
 from railspark.operators.joins import bounded_broadcast
 from railspark.operators.network import route_station_at
+from railspark.session import scratch_dir
 from railspark.sources.schemas import TIMETABLE_COLUMNS
 
 DEFAULT_RUN_MICROS = 10 * 60 * 1_000_000
@@ -218,12 +219,13 @@ def _ride_classes(stops: DataFrame) -> DataFrame:
 
 
 def _leg_rows(stops: DataFrame) -> DataFrame:
-    """Every positive leg: ride, route, direction, position, station pair and run.
+    """Every leg with both times: ride, route, direction, position, station pair and run.
 
     A leg pairs a stop at travel position 2 or later with each row of the
     same ride at the previous position (repeated rows multiply); the run is
-    planned arrival minus the previous planned departure. A shuffle join by
-    ride, so a hot ride key is split by adaptive execution, never gathered.
+    planned arrival minus the previous planned departure, negative where a stop
+    is too early. A shuffle join by ride, so a hot ride key is split by adaptive
+    execution, never gathered.
     """
     cur = stops.filter(F.col("position") >= 2).select(
         "ride_id", "route_id", "direction", "position", "from_station_id", "to_station_id", "planned_arrival_time"
@@ -242,7 +244,7 @@ def _leg_rows(stops: DataFrame) -> DataFrame:
             "to_station_id",
             micros_between("_pd", "planned_arrival_time").alias("run_us"),
         )
-        .filter(F.col("run_us") > 0)
+        .filter(F.col("run_us").isNotNull())
     )
 
 
@@ -271,15 +273,16 @@ def repair_timetable(
     peers, but never change and are not returned. Rows that reuse a stored
     stop's key pass unchanged.
 
-    Plan: the rows are partitioned by ride once and each ride is classified
-    by a partial aggregate. Rides that cannot be walked pass through as
-    rows, never collected. Legs come from a shuffle self-join by ride and
-    position; pair totals (one row per peer key) are broadcast after a size
-    check and the ride's own share is subtracted instead of pairing rides.
-    Walkable rides hold one row per stop, so only their stops are gathered
-    per ride and folded in travel order by ``aggregate`` in the JVM. One
+    Plan: the first stop that a ride needs repaired is too early by its own
+    stored times, so a plain comparison with the previous stop finds the rides to
+    work on. All others pass through as rows and are never collected, like
+    those that cannot be walked. Pair totals (one row per peer key) are stored, and
+    broadcast after a size check; the ride's own share is subtracted instead of
+    pairing rides. A suspect ride that can be walked holds one row per stop; its stops
+    are gathered and folded in travel order by ``aggregate`` in the JVM. One
     output row per input row.
     """
+    scratch_dir(timetable.sparkSession)
     keys = list(PEER_KEYS[scope])
     timetable = timetable.select(*TIMETABLE_COLUMNS, F.lit(False).alias("_stored"))
     reused = None
@@ -295,13 +298,21 @@ def repair_timetable(
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    legs = _leg_rows(peer_stops).filter(not_null)
+    early = _leg_rows(stops).filter(F.col("run_us") < 0).select("ride_id").distinct()
+    suspects = bounded_broadcast(early.checkpoint())
+    legs = _leg_rows(peer_stops).filter(not_null & (F.col("run_us") > 0))
     run = F.col("run_us").cast("decimal(38,0)")
-    totals = bounded_broadcast(legs.groupBy(*keys).agg(F.sum(run).alias("_s"), F.count(F.lit(1)).alias("_c")))
-    own = legs.groupBy("ride_id", *keys).agg(F.sum(run).alias("_so"), F.count(F.lit(1)).alias("_co"))
-
-    tagged = stops.join(_ride_classes(stops), "ride_id")
-    passthrough = tagged.filter(~F.col("_walk")).select(*TIMETABLE_COLUMNS, "_stored")
+    totals = legs.groupBy(*keys).agg(F.sum(run).alias("_s"), F.count(F.lit(1)).alias("_c"))
+    totals = bounded_broadcast(totals.checkpoint())
+    own = legs.join(suspects, "ride_id", "left_semi")
+    own = own.groupBy("ride_id", *keys).agg(F.sum(run).alias("_so"), F.count(F.lit(1)).alias("_co"))
+
+    suspect_stops = stops.join(suspects, "ride_id", "left_semi")
+    tagged = suspect_stops.join(_ride_classes(suspect_stops), "ride_id")
+    fine = stops.join(suspects, "ride_id", "left_anti")
+    passthrough = fine.select(*TIMETABLE_COLUMNS, "_stored").unionByName(
+        tagged.filter(~F.col("_walk")).select(*TIMETABLE_COLUMNS, "_stored")
+    )
     with_means = (
         tagged.filter("_walk")
         .join(totals, keys, "left")
@@ -371,6 +382,19 @@ def ingest_timetable(
     return validate_timetable(repaired, ride_info, routes_info)
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """One row per changed stop with the last new value of each planned time.
+
+    ``changes`` were entered in the order of ``change_id``; a NULL time leaves that time as it was.
+    """
+
+    def last(time: str) -> Column:
+        entered = F.when(F.col(time).isNotNull(), F.struct("change_id", time))
+        return F.max(entered)[time].alias(time)
+
+    return changes.groupBy("ride_id", "station_order").agg(*[last(time) for time in PLANNED])
+
+
 def update_stops(timetable: DataFrame, changes: DataFrame, rides: DataFrame, routes: DataFrame) -> DataFrame:
     """Apply planned-time changes by stop key, then repair the changed rides.
 

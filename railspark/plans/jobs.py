@@ -422,6 +422,12 @@ def repair_timetable(spark: SparkSession, root: str) -> DataFrame:
     return TT.repair_timetable(s.timetable, _rides(s), s.routes)
 
 
+def update_stops(spark: SparkSession, root: str) -> DataFrame:
+    """The timetable after all entered changes of planned times, with the changed rides repaired."""
+    s = Store(spark, root)
+    return TT.update_stops(s.timetable, TT.latest_changes(s.timetable_changes), _rides(s), s.routes)
+
+
 def ingest_timetable(spark: SparkSession, root: str, feed: DataFrame | None = None) -> DataFrame:
     """Repair and validate a timetable feed (default: the stored timetable)."""
     s = Store(spark, root)

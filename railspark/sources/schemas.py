@@ -72,6 +72,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("actual_arrival_time", TS),
         ("actual_departure_time", TS),
     ),
+    "timetable_changes": _struct(
+        ("change_id", L),
+        ("ride_id", L),
+        ("station_order", I),
+        ("planned_arrival_time", TS),
+        ("planned_departure_time", TS),
+    ),
     "log_trains": _struct(
         ("id", L),
         ("train_id", L),

@@ -181,3 +181,22 @@ def test_ingest_rules(spark, request, store):
     got = rows_of(jobs.ingest_timetable(spark, root))
     assert sorted(got, key=_key) == sorted(expected, key=_key)
     assert len(got) == len(tt)
+
+
+@pytest.mark.parametrize("store", ["sf001", "odd"])
+def test_updated_stops_match_a_walk_of_the_changed_rides(spark, request, store):
+    """All changes are entered one after the other; then only rides with a change are repaired."""
+    root = request.getfixturevalue(store)
+    new = {}
+    for change in _load(root, "timetable_changes").sort_values("change_id").itertuples():
+        times = new.setdefault((change.ride_id, change.station_order), {})
+        times |= {i: t for i, t in ((2, _nat(change.planned_arrival_time)), (3, _nat(change.planned_departure_time))) if t}
+    tables = [_load(root, name) for name in ("ride_info", "routes_info", "routes")]
+    before = _rows(_load(root, "timetable"))
+    updated = [tuple(new.get(row[:2], {}).get(i, v) for i, v in enumerate(row)) for row in before]
+    changed = {row[0] for row in before if row[:2] in new}
+    touched = [row for row in updated if row[0] in changed]
+    repaired = brute_repair(touched, *tables, peers_rows=updated)
+    assert sorted(repaired, key=_key) != sorted(touched, key=_key)
+    got = rows_of(jobs.update_stops(spark, root))
+    assert sorted(got, key=_key) == sorted([*repaired, *(r for r in updated if r[0] not in changed)], key=_key)
