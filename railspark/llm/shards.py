@@ -20,12 +20,16 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railspark.llm.text import let, small_batches, stored
+from railspark.llm.text import let, shuffles_dropped, small_batches, stored_meanwhile
+from railspark.operators.joins import bounded_broadcast
 from railspark.session import scratch_dir
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 6
 PART_TEXTS = 2000
+CODEC = "zstd"
+#: Shards up to which their document ids are broadcast on reading; some 100 KB each.
+BROADCAST_SHARDS = 400
 
 
 def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -74,7 +78,8 @@ def packed(docs: DataFrame, ranks: str, length: int) -> DataFrame:
 
     Texts are dealt to parts by their hash and go on in the order of their ids,
     so the sequences are the same however the input is partitioned. Only the last
-    sequence of a part is filled up with end tokens.
+    sequence of a part is filled up with end tokens. ``tokens`` are compressed, as they
+    are stored and moved once more before they reach their shard.
     """
     parts = docs.filter("doc_id is not null").count() // PART_TEXTS + 1
 
@@ -90,7 +95,7 @@ def packed(docs: DataFrame, ranks: str, length: int) -> DataFrame:
             "part": pa.array(np.full(len(ids), table["part"][0].as_py())),
             "number": pa.array(np.arange(len(ids))),
             "doc_ids": pa.array(ids, pa.list_(pa.int64())),
-            "tokens": pa.array([t.tobytes() for t in tokens], pa.binary()),
+            "tokens": pa.array([pa.compress(t.tobytes(), CODEC, asbytes=True) for t in tokens], pa.binary()),
         }
         return pa.table(columns)
 
@@ -110,7 +115,12 @@ def write_shards(
     sequence takes ``2 * length`` bytes; a line end closes the file.
     ``documents`` is a table of the document ids of each shard's sequences.
     """
-    sequences = stored(packed(docs, ranks, length), "sequences")
+    with stored_meanwhile(packed(docs, ranks, length), "sequences") as sequences:
+        write_sequences(sequences, path, length, per_shard, key)
+
+
+def write_sequences(sequences: DataFrame, path: str, length: int, per_shard: int, key: int) -> None:
+    """Give every packed sequence its slot and write the shards."""
     sizes = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
@@ -121,20 +131,19 @@ def write_shards(
         return pd.Series(permuted(index.to_numpy(), total, key))
 
     def joined(table: pa.Table) -> pa.Table:
-        table = table.sort_by("slot")
-        content = b"".join(table["tokens"].to_pylist())
-        ids = pa.array([table["doc_ids"].to_pylist()], pa.list_(pa.list_(pa.int64())))
-        return pa.table({"shard": table["shard"][:1], "doc_ids": ids, "content": pa.array([content], pa.binary())})
+        records = table.sort_by("slot")["tokens"].to_pylist()
+        content = b"".join(pa.decompress(t, 2 * length, CODEC, asbytes=True) for t in records)
+        return pa.table({"shard": table["shard"][:1], "content": pa.array([content], pa.binary())})
 
     placed = sequences.join(F.broadcast(starts), "part").withColumn("slot", slot(F.col("start") + F.col("number")))
-    shards = placed.select(F.floor(F.col("slot") / per_shard).alias("shard"), "slot", "doc_ids", "tokens")
-    whole = shards.groupBy("shard").applyInArrow(
-        joined, "shard bigint, doc_ids array<array<bigint>>, content binary"
-    )
-    whole = stored(whole, "shards")
-    # The text writer puts the bytes into the file as they are, on any store that Spark can write to.
-    whole.select("shard", F.col("content").cast("string")).write.partitionBy("shard").text(f"{path}/tokens")
-    whole.select("shard", "doc_ids").write.parquet(f"{path}/documents")
+    shards = placed.withColumn("shard", F.floor(F.col("slot") / per_shard))
+    whole = shards.select("shard", "slot", "tokens").groupBy("shard").applyInArrow(joined, "shard bigint, content binary")
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "doc_ids")))
+    documents = shards.groupBy("shard").agg(F.transform(in_order, lambda s: s["doc_ids"]).alias("doc_ids"))
+    with shuffles_dropped(sequences.sparkSession):
+        # The text writer puts the bytes into the file as they are, on any store that Spark can write to.
+        whole.select("shard", F.col("content").cast("string")).write.partitionBy("shard").text(f"{path}/tokens")
+        documents.write.parquet(f"{path}/documents")
 
 
 def read_shards(spark: SparkSession, path: str, length: int = 1024, per_shard: int = 4096) -> DataFrame:
@@ -155,7 +164,7 @@ def read_shards(spark: SparkSession, path: str, length: int = 1024, per_shard: i
 
         return F.transform("doc_ids", record)
 
-    whole = files.select(shard, "content").join(ids, "shard").orderBy("shard")
+    whole = files.select(shard, "content").join(bounded_broadcast(ids, BROADCAST_SHARDS), "shard").orderBy("shard")
     return whole.select("shard", F.explode(let(F.col("content"), records)).alias("r")).select("shard", "r.*")
 
 
