@@ -28,6 +28,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 ROUNDS = 6
 PART_TEXTS = 2000
 CODEC = "zstd"
+COMPRESSION_LEVEL = 9
 #: Shards up to which their document ids are broadcast on reading; some 100 KB each.
 BROADCAST_SHARDS = 400
 
@@ -86,6 +87,7 @@ def packed(docs: DataFrame, ranks: str, length: int) -> DataFrame:
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("tokens", "ascending")])
         texts = [np.frombuffer(t, "<u2") for t in table["tokens"].to_pylist()]
+        codec = pa.Codec(CODEC, COMPRESSION_LEVEL)
         owners = np.repeat(table["doc_id"].to_numpy(), [len(t) for t in texts])
         tokens, missing = np.concatenate(texts), -len(owners) % length
         # Each text ends with an end token, and so does the last one.
@@ -95,7 +97,7 @@ def packed(docs: DataFrame, ranks: str, length: int) -> DataFrame:
             "part": pa.array(np.full(len(ids), table["part"][0].as_py())),
             "number": pa.array(np.arange(len(ids))),
             "doc_ids": pa.array(ids, pa.list_(pa.int64())),
-            "tokens": pa.array([pa.compress(t.tobytes(), CODEC, asbytes=True) for t in tokens], pa.binary()),
+            "tokens": pa.array([codec.compress(t.tobytes(), asbytes=True) for t in tokens], pa.binary()),
         }
         return pa.table(columns)
 
