@@ -13,7 +13,7 @@ stops never gathers an unbounded group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railspark.functions.columns import (
@@ -218,20 +218,20 @@ def _ride_classes(stops: DataFrame) -> DataFrame:
     )
 
 
-def _leg_rows(stops: DataFrame) -> DataFrame:
+def _leg_rows(stops: DataFrame, times: str = "planned") -> DataFrame:
     """Every leg with both times: ride, route, direction, position, station pair and run.
 
     A leg pairs a stop at travel position 2 or later with each row of the
     same ride at the previous position (repeated rows multiply); the run is
-    planned arrival minus the previous planned departure, negative where a stop
-    is too early. A shuffle join by ride, so a hot ride key is split by adaptive
+    the planned (or ``actual``) arrival minus the previous departure, negative where a
+    stop is too early. A shuffle join by ride, so a hot ride key is split by adaptive
     execution, never gathered.
     """
     cur = stops.filter(F.col("position") >= 2).select(
-        "ride_id", "route_id", "direction", "position", "from_station_id", "to_station_id", "planned_arrival_time"
+        "ride_id", "route_id", "direction", "position", "from_station_id", "to_station_id", f"{times}_arrival_time"
     )
     prev = stops.filter(F.col("position").isNotNull()).select(
-        "ride_id", (F.col("position") + 1).alias("position"), F.col("planned_departure_time").alias("_pd")
+        "ride_id", (F.col("position") + 1).alias("position"), F.col(f"{times}_departure_time").alias("_pd")
     )
     return (
         cur.join(prev, ["ride_id", "position"])
@@ -242,7 +242,7 @@ def _leg_rows(stops: DataFrame) -> DataFrame:
             "position",
             "from_station_id",
             "to_station_id",
-            micros_between("_pd", "planned_arrival_time").alias("run_us"),
+            micros_between("_pd", f"{times}_arrival_time").alias("run_us"),
         )
         .filter(F.col("run_us").isNotNull())
     )
@@ -336,6 +336,39 @@ def repair_timetable(
     return rows if reused is None else rows.unionByName(reused)
 
 
+def revise_timetable(timetable: DataFrame, rides: DataFrame, routes: DataFrame) -> DataFrame:
+    """The planned times that follow from how long trains really took.
+
+    Every leg gets the mean actual run between its two stations; first departures and
+    dwell times stay. A leg without such a mean keeps its planned run. A stop without a row at the
+    previous travel position, with a NULL planned time or behind a NULL planned departure
+    keeps its times, and so do rides with a repeated position. Exact repeats collapse.
+
+    A changed run moves all stops behind it by the same amount, up to the next stop
+    that keeps its times, so the new times are running sums of these differences.
+    """
+    stops = _stops_with_legs(
+        timetable.select(*TIMETABLE_COLUMNS).distinct(), rides, bounded_broadcast(route_station_at(routes))
+    )
+    pair = list(PEER_KEYS["stations"])
+    runs = _leg_rows(stops, "actual").filter("run_us > 0").groupBy(*pair)
+    means = runs.agg(F.sum(F.col("run_us").cast("decimal(38,0)")).alias("_sum"), F.count(F.lit(1)).alias("_legs"))
+    means = means.select(*pair, F.expr("cast(_sum div _legs as bigint)").alias("mean_us"))
+
+    tagged = stops.join(_ride_classes(stops), "ride_id").join(bounded_broadcast(means), pair, "left")
+    ride = Window.partitionBy("ride_id").orderBy("position")
+    arrival, departure = (F.col(time) for time in PLANNED)
+    run = micros_between(F.lag(departure).over(ride), arrival)
+    follows = (F.col("position") >= 2) & (F.lag("position").over(ride) == F.col("position") - 1)
+    legs = tagged.filter("_walk").withColumn("_run", F.when(follows & departure.isNotNull(), run))
+    legs = legs.withColumn("_fixed", F.count_if(F.col("_run").isNull()).over(ride))
+    behind = Window.partitionBy("ride_id", "_fixed").orderBy("position")
+    moved = F.sum(F.coalesce(F.col("mean_us") - F.col("_run"), F.lit(0))).over(behind)
+    times = [add_micros(time, F.col("_moved")).alias(time) for time in PLANNED]
+    revised = legs.withColumn("_moved", moved).select("ride_id", "station_order", *times, *TIMETABLE_COLUMNS[4:])
+    return revised.unionByName(tagged.filter("not _walk").select(*TIMETABLE_COLUMNS))
+
+
 # ---------------------------------------------------------------- ingest
 
 

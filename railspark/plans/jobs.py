@@ -33,6 +33,7 @@ from railspark.operators import seating
 from railspark.operators import staff
 from railspark.operators import tickets as TK
 from railspark.operators import timetable as TT
+from railspark.operators import usage
 from railspark.plans import reports as R
 from railspark.session import scratch_dir
 from railspark.streaming import jobs as ST
@@ -86,6 +87,31 @@ def reseat_double_bookings(spark: SparkSession, root: str) -> DataFrame:
     return seating.reseat_double_bookings(store.tickets, *fleet)
 
 
+def empty_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers that a train makes empty between the end of one ride and the start of the next."""
+    store = Store(spark, root)
+    return roster.empty_runs(store.ride_info, store.timetable, store.routes_info, store.routes)
+
+
+def origin_destination_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets and revenue per boarding and alighting station."""
+    store = Store(spark, root)
+    return usage.origin_destination_demand(store.tickets, store.ride_info, store.routes)
+
+
+def wagon_mileage(spark: SparkSession, root: str) -> DataFrame:
+    """Kilometres run by every wagon, per month and to date."""
+    store = Store(spark, root)
+    return usage.wagon_mileage(store.timetable, store.ride_info, store.trains, store.routes)
+
+
+def unsold_seat_stretches(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of every ride's seats that no ticket covers."""
+    store = Store(spark, root)
+    fleet = store.trains, store.wagons, store.wagon_types
+    return usage.unsold_seat_stretches(store.tickets, store.ride_info, store.routes_info, *fleet)
+
+
 # ---------------------------------------------------------------- ridership
 
 
@@ -422,6 +448,18 @@ def repair_timetable(spark: SparkSession, root: str) -> DataFrame:
     return TT.repair_timetable(s.timetable, _rides(s), s.routes)
 
 
+def write_revised_timetable(spark: SparkSession, root: str, out_path: str) -> DataFrame:
+    """Re-plan all legs from the runs that trains really took, as a new snapshot at ``out_path``."""
+    s = Store(spark, root)
+    io.write_snapshot(TT.revise_timetable(s.timetable, _rides(s), s.routes), out_path)
+    return spark.read.schema(s.timetable.schema).parquet(out_path)
+
+
+def stored_revised_timetable(spark: SparkSession, root: str) -> DataFrame:
+    """Write the timetable re-planned from actual runs as a new snapshot and return it."""
+    return write_revised_timetable(spark, root, os.path.join(_run_dir(spark, "revise_timetable"), "timetable"))
+
+
 def update_stops(spark: SparkSession, root: str) -> DataFrame:
     """The timetable after all entered changes of planned times, with the changed rides repaired."""
     s = Store(spark, root)

@@ -9,8 +9,7 @@ import random
 import pytest
 
 from helpers import assert_matches_sql
-from railspark.operators import search
-from railspark.operators.roster import ROSTER_CONFLICTS_SQL
+from railspark.operators import roster, search, usage
 from railspark.operators.seating import reseat_double_bookings
 from railspark.plans import jobs
 from railspark.sources.schemas import SCHEMAS
@@ -120,18 +119,26 @@ def test_reseating_matches_a_plain_loop(spark, broadcast_rows):
     assert {r.status for r in got} == {"kept", "moved", "unseated"}
 
 
-@pytest.mark.parametrize("store", ["sf0.01", "odd"])
-def test_roster_conflicts_match_sql(spark, store):
+STATEMENTS = {
+    "roster_conflicts": roster.ROSTER_CONFLICTS_SQL,
+    "empty_runs": roster.EMPTY_RUNS_SQL,
+    "origin_destination_demand": usage.ORIGIN_DESTINATION_DEMAND_SQL,
+    "wagon_mileage": usage.WAGON_MILEAGE_SQL,
+    "unsold_seat_stretches": usage.UNSOLD_SEAT_STRETCHES_SQL,
+}
+
+
+@pytest.mark.parametrize("job", STATEMENTS)
+@pytest.mark.parametrize("store", ["sf0.001", "odd"])
+def test_planning_jobs_match_sql(spark, store, job):
     root = os.path.join(os.environ["TEST_DATA_DIR"], store)
-    assert_matches_sql(jobs.roster_conflicts(spark, root), root, ROSTER_CONFLICTS_SQL)
+    assert_matches_sql(getattr(jobs, job)(spark, root), root, STATEMENTS[job])
 
 
 def test_no_conflict_between_touching_rides(spark):
-    from railspark.operators.roster import roster_conflicts
-
     rides = [(i, 1, None, 5, "forward") for i in range(1, 6)]
     spans = {1: (0, 10), 2: (10, 20), 3: (20_000, 40_000), 4: (25_000, 40_000), 5: (40_000, 40_000)}
     stops = [(r, k, minute(t) if k else None, None if k else minute(t), None, None) for r, s in spans.items() for k, t in enumerate(s)]
     frames = spark.createDataFrame(rides, SCHEMAS["ride_info"]), spark.createDataFrame(stops, SCHEMAS["timetable"])
-    got = [tuple(r) for r in roster_conflicts(*frames).collect()]
+    got = [tuple(r) for r in roster.roster_conflicts(*frames).collect()]
     assert got == [("train", 5, minute(25_000), minute(40_000), 2, 2)]

@@ -200,3 +200,51 @@ def test_updated_stops_match_a_walk_of_the_changed_rides(spark, request, store):
     assert sorted(repaired, key=_key) != sorted(touched, key=_key)
     got = rows_of(jobs.update_stops(spark, root))
     assert sorted(got, key=_key) == sorted([*repaired, *(r for r in updated if r[0] not in changed)], key=_key)
+
+
+@pytest.mark.parametrize("store", ["sf0001", "odd"])
+def test_revised_timetable_matches_a_walk(spark, request, store, scratch):
+    """Stop by stop, with the mean actual run of each pair of stations; a second revision changes nothing."""
+    root = request.getfixturevalue(store)
+    places = {(r.ride_id, r.station_order): r.position for r in jobs.travel_position(spark, root).collect()}
+    routes = {r.ride_id: r.route_id for r in _load(root, "ride_info").itertuples()}
+    stations = collections.defaultdict(list)
+    for r in _load(root, "routes").itertuples():
+        stations[r.route_id, r.station_order].append(r.station_id)
+
+    def station(row):
+        found = stations.get((routes.get(row[0]), row[1]), [])
+        return found[0] if len(found) == 1 else None
+
+    by_stop = collections.defaultdict(list)
+    for row in set(_rows(_load(root, "timetable"))):
+        by_stop[row[0], places[row[:2]]].append(row)
+    runs = collections.defaultdict(list)
+    for (ride, place), rows in by_stop.items():
+        for row in rows if place is not None and place >= 2 else []:
+            for before in by_stop.get((ride, place - 1), []):
+                pair = station(before), station(row)
+                if None not in (*pair, row[4], before[5]) and row[4] > before[5]:
+                    runs[pair].append(_us(row[4]) - _us(before[5]))
+    repeated = {ride for (ride, place), rows in by_stop.items() if place is None or len(rows) > 1}
+    expected, revised = [], {}
+    for (ride, place), rows in sorted(by_stop.items(), key=lambda x: (x[0][0], x[0][1] or 0)):
+        for row in rows:
+            before = by_stop.get((ride, place - 1), [None])[0] if ride not in repeated and place >= 2 else None
+            if before and None not in (row[2], row[3], before[3]):
+                known = runs.get((station(before), station(row)))
+                run = dt.timedelta(microseconds=sum(known) // len(known)) if known else row[2] - before[3]
+                arrival = revised[ride, place - 1] + run
+                row = (*row[:2], arrival, arrival + (row[3] - row[2]), *row[4:])
+            revised[ride, place] = row[3]
+            expected.append(row)
+    first = jobs.write_revised_timetable(spark, root, os.path.join(scratch, "timetable.parquet"))
+    assert sorted(rows_of(first), key=_key) == sorted(expected, key=_key)
+
+    from railspark.operators import network as N
+    from railspark.operators import timetable as TT
+    from railspark.sources.tables import Store
+
+    s = Store(spark, root)
+    again = TT.revise_timetable(first, N.ride_routes(s.ride_info, s.routes_info), s.routes)
+    assert sorted(rows_of(again), key=_key) == sorted(expected, key=_key)
