@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.functions.columns import service_date
+from railspark.functions.columns import day_bounds, service_date
 from railspark.operators.joins import bounded_broadcast
 from railspark.operators.network import route_distances
 
@@ -48,6 +48,18 @@ def ride_stop_distances(ride_info: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def planned_between(tickets: DataFrame, timetable: DataFrame, start, end) -> tuple[DataFrame, DataFrame]:
+    """The stops planned from day ``start`` to day ``end``, and the tickets of their rides.
+
+    The time range reaches the scan of the timetable. The rides found there are broadcast after a
+    size check, so tickets of other rides are dropped where they are read.
+    """
+    lo, hi = day_bounds(start)[0], day_bounds(end)[1]
+    stops = timetable.filter((F.col("planned_arrival_time") >= lo) & (F.col("planned_arrival_time") < hi))
+    rides = bounded_broadcast(stops.select("ride_id").distinct())
+    return tickets.join(rides, "ride_id", "left_semi"), stops
+
+
 def ticket_journeys(
     tickets: DataFrame,
     ride_info: DataFrame,

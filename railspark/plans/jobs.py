@@ -47,6 +47,12 @@ def _journeys(store: Store, extra: tuple[str, ...] = ()) -> DataFrame:
     return J.ticket_journeys(store.tickets, store.ride_info, store.timetable, store.routes, extra)
 
 
+def _between(store: Store, start: dt.date, end: dt.date) -> Store:
+    """The store as far as journeys that start in ``[start, end]`` need it."""
+    tickets, timetable = J.planned_between(store.tickets, store.timetable, start, end)
+    return store.with_tables(tickets=tickets, timetable=timetable)
+
+
 def _daily(store: Store) -> DataFrame:
     return J.daily_ridership(_journeys(store))
 
@@ -153,17 +159,19 @@ def period_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_report(
-    spark: SparkSession, root: str, start=dt.date(2022, 1, 1), end=dt.date(2023, 6, 30)
+    spark: SparkSession, root: str, start=dt.date(2022, 1, 1), end: dt.date | None = dt.date(2023, 6, 30)
 ) -> DataFrame:
-    """Dense period report for every calendar day in ``[start, end]``."""
-    return R.calendar_report(_daily_once(Store(spark, root)), start, end)
+    """Dense period report for every calendar day in ``[start, end]``; without an end up to today."""
+    end = end or dt.date.today()
+    return R.calendar_report(_daily_once(_between(Store(spark, root), start, end)), start, end)
 
 
 def active_day_report(
-    spark: SparkSession, root: str, start=dt.date(2021, 1, 1), end=dt.date(2024, 12, 31)
+    spark: SparkSession, root: str, start=dt.date(2021, 1, 1), end: dt.date | None = dt.date(2024, 12, 31)
 ) -> DataFrame:
-    """Period report over the active days in ``[start, end]``."""
-    return R.active_day_report(_daily_once(Store(spark, root)), start, end)
+    """Period report over the active days in ``[start, end]``; without an end up to today."""
+    end = end or dt.date.today()
+    return R.active_day_report(_daily_once(_between(Store(spark, root), start, end)), start, end)
 
 
 def report_lines(
@@ -192,7 +200,7 @@ def daily_counts(
 
 def day_totals(spark: SparkSession, root: str, day=EXAMPLE_DAY) -> DataFrame:
     """The three ridership measures of one day, always one row."""
-    return J.day_totals(_journeys(Store(spark, root)), day)
+    return J.day_totals(_journeys(_between(Store(spark, root), day, day)), day)
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from railspark.plans import duckdb_sql as Q
@@ -35,3 +37,9 @@ CASES = [
 def test_job_matches_sql(spark, request, store, name, sql):
     root = request.getfixturevalue(store)
     assert_matches_sql(getattr(jobs, name)(spark, root), root, sql)
+
+
+def test_open_range_ends_today(spark, sf0001):
+    start = dt.date.today() - dt.timedelta(days=2)
+    days = jobs.calendar_report(spark, sf0001, start, None).filter("level = 'day'").select("date").collect()
+    assert sorted(r.date for r in days) == [start + dt.timedelta(days=n) for n in range(3)]
