@@ -255,7 +255,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     same = ["key", "content", "size", "anchor"]
     every = stored(stretches(texts, length), "stretches")
     often = every.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = stored(every.join(often.select("key"), "key", "left_semi"), "shared-stretches")
+    # Read back, the keys are shuffled for the join alone, and Spark can split the stretches of a hot key.
+    often = stored(often.select("key"), "shared-anchors")
+    shared = stored(every.join(often, "key", "left_semi"), "shared-stretches")
     first = F.min(F.struct("doc_id", "text_hash", "start")).alias("first")
     kinds = stored(shared.groupBy(same).agg(F.count(F.lit(1)).alias("n"), first), "stretch-kinds")
     whole = shared.join(kinds.filter("n > 1").select(same), same, "left_semi")
