@@ -12,7 +12,6 @@ where equal windows stand side by side.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +33,7 @@ SPAN = "doc_id bigint, text_hash int, start bigint, end bigint"
 STRETCH = "doc_id bigint, text_hash int, key bigint, content bigint, start bigint, size int, anchor int"
 LETTERS = np.random.default_rng(400).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
+POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def suffix_order(symbols: np.ndarray) -> list[int]:
@@ -96,13 +96,14 @@ def suffix_order(symbols: np.ndarray) -> list[int]:
     return out
 
 
-@cache
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo 2 to the 64."""
-    both = [np.full(n, b, np.uint64) for b in (BASE, pow(BASE, -1, 1 << 64))]
-    for p in both:
-        p[0] = 1
-    return tuple(np.multiply.accumulate(p) for p in both)
+    """Powers of the hash base and of its inverse, modulo 2 to the 64; kept for the next text."""
+    if n not in POWERS:
+        both = [np.full(n, b, np.uint64) for b in (BASE, pow(BASE, -1, 1 << 64))]
+        for p in both:
+            p[0] = 1
+        POWERS[n] = tuple(np.multiply.accumulate(p) for p in both)
+    return POWERS[n]
 
 
 class Hashes:
