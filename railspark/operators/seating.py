@@ -7,10 +7,12 @@ each, and the tickets that wait for another seat.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from railspark.operators.joins import bounded_broadcast
 from railspark.operators.network import train_consist
 from railspark.sources.schemas import SCHEMAS, TICKET_COLUMNS
 
+# The functions below travel with the tasks that run them; executors need not have this package.
+register_pickle_by_value(sys.modules[__name__])
+
 SEATED = pa.schema(
     [
         ("ticket_id", pa.int64()),
