@@ -1,16 +1,15 @@
 """Text scores from a bigram model laid out as a weighted backoff automaton.
 
-Every word of the vocabulary has a smoothed probability. Frequent words are
-also states of the automaton: an arc carries the discounted probability of a
-frequent successor, and a failure arc leads to the root, where any word may
-follow. A text is scored in one pass from left to right; the state after a
-word is the word itself or, for a rare one, the root.
-
-Arcs and states that make up a share of ``SHARE`` or more of all training tokens
-are held by every task. There can be no more than 1 / ``SHARE`` of either,
-however large the corpus is. All other words and arcs stay in tables that grow
-with the corpus and are joined, so that every pair of words seen in training
-counts, and the failure arcs take their weights from all of them.
+Every word is a state with a smoothed probability of its own. An arc carries the
+discounted probability of a successor seen in training, and a failure arc leads
+to the root, where any word may follow. A text is scored in one pass from left
+to right that carries the state along and adds up the weights.
+
+The model grows with the corpus and is never gathered in one place. Texts are
+tokenised once and stored in chunks. Each chunk asks for the corpus-wide totals
+of its own words and pairs of words, and builds the part of the automaton that
+its texts can reach. Keys are spread over tasks by their hash, and a chunk names
+each key once, so a frequent word costs one entry a chunk.
 """
 
 from __future__ import annotations
@@ -24,12 +23,28 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railspark.llm.text import small_batches, stored
+from railspark.llm.text import batches_of, stored
 
-SHARE = 2e-6
+CHUNK_TEXTS = 500
+KEYS_PER_TASK = 2_000_000
 DISCOUNT = 0.5
 END = np.uint64(xxhash.xxh64_intdigest(b"")).astype(np.int64)
 
+# Keys of totals that belong to no word, and what turns a word's key into that of another total.
+ALL_TOKENS, ALL_WORDS = np.int64(1), np.int64(2)
+FOLLOWERS_WEIGHT = np.int64(0x5851F42D4C957F2D)
+PAIR_FACTOR = np.int64(0x2545F4914F6CDD1D)
+
+CHUNK = (
+    "docs array<bigint>, trained array<boolean>, sizes array<bigint>, "
+    "words array<bigint>, tokens array<int>, n_tokens bigint"
+)
+QUESTION = "chunk bigint, part int, keys array<bigint>, amounts array<bigint>"
+ANSWER = "chunk bigint, part int, totals array<bigint>, opened array<boolean>"
+SCORE = (
+    "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+)
+
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the tokens of all texts, and each token's text number.
@@ -50,209 +65,199 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, np.repeat(np.arange(len(texts)), sizes)
 
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    found, n = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
+
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column).to_numpy()
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``key, n``: how often each token occurs, by the token's hash."""
+def tokenized(docs: DataFrame, training: Column, texts: int = CHUNK_TEXTS) -> DataFrame:
+    """The texts as numbers of distinct words, stored with one row for each chunk of them."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _counted(token_hashes(batch.column(0))[0])
+            if not len(batch):
+                continue
+            hashes, owner = token_hashes(batch.column(2))
+            words, tokens = np.unique(hashes, return_inverse=True)
+            one = [batch.column(0), batch.column(1), np.bincount(owner), words, tokens.astype(np.int32)]
+            columns = [pa.ListArray.from_arrays([0, len(c)], pa.array(c)) for c in one]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array([len(tokens)])], ["docs", "trained", "sizes", "words", "tokens", "n_tokens"]
+            )
 
-    parts = small_batches(texts).select("text").mapInArrow(count, "key bigint, n bigint")
-    return parts.groupBy("key").agg(F.sum("n").alias("n"))
+    trained = F.coalesce(training, F.lit(False))
+    rows = docs.select(F.col("doc_id").cast("bigint"), trained.alias("trained"), "text")
+    with batches_of(docs.sparkSession, texts):
+        numbered = rows.mapInArrow(chunks, CHUNK).withColumn("chunk", F.monotonically_increasing_id())
+        return stored(numbered, "tokenized")
+
+
+class Chunk:
+    """The texts of one chunk, laid end to end, with their distinct words and pairs of words."""
+
+    def __init__(self, row: pa.Table | pa.RecordBatch):
+        self.number = row.column("chunk")[0].as_py()
+        self.docs = pc.list_flatten(row.column("docs"))
+        self.words, self.tokens, self.sizes = (_flat(row.column(c)) for c in ("words", "tokens", "sizes"))
+        self.learned = np.repeat(pc.list_flatten(row.column("trained")).to_numpy(zero_copy_only=False), self.sizes)
+        # Before a text's first token comes the end of the last text.
+        end = np.searchsorted(self.words, END)
+        before = np.concatenate([[end], self.tokens[:-1]]).astype(np.int64)
+        self.pairs, self.steps = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
+        self.first, self.second = np.divmod(self.pairs, len(self.words))
+
+    def keys(self) -> np.ndarray:
+        """Keys of the chunk's words, then of its pairs."""
+        return np.concatenate([self.words, self.words[self.first] * PAIR_FACTOR ^ self.words[self.second]])
+
+    def amounts(self) -> np.ndarray:
+        """How often each of them occurs in the chunk's training texts."""
+        words = np.bincount(self.tokens[self.learned], minlength=len(self.words))
+        return np.concatenate([words, np.bincount(self.steps[self.learned], minlength=len(self.pairs))])
+
+    def follower_keys(self) -> np.ndarray:
+        """Keys of the totals that need the counts of words and pairs."""
+        return np.concatenate([[ALL_TOKENS, ALL_WORDS], self.words, self.words ^ FOLLOWERS_WEIGHT])
+
+    def follower_amounts(self, counts: np.ndarray, opened: np.ndarray) -> np.ndarray:
+        """What the chunk adds to them: words and pairs that it is the first to have count here."""
+        size = len(self.words)
+        new = np.flatnonzero(opened[size:])
+        kinds = np.bincount(self.first[new], minlength=size)
+        weight = np.zeros(size, np.int64)
+        np.add.at(weight, self.first[new], counts[self.second[new]] + 1)
+        return np.concatenate([[self.learned.sum(), opened[:size].sum()], kinds, weight])
+
+
+def questions(chunk: int, keys: np.ndarray, amounts: np.ndarray, parts: int, offset: int = 0) -> pa.RecordBatch:
+    """The keys in ascending order, cut into ``parts`` equal ranges of the key space."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    bounds = [(k * 2**64) // parts - 2**63 for k in range(1, parts)]
+    sizes = np.diff([0, *np.searchsorted(keys, np.array(bounds, np.int64)), len(keys)])
+    columns = [
+        pa.array(np.full(parts, chunk)),
+        pa.array(np.arange(offset, offset + parts, dtype=np.int32)),
+        _lists(keys, sizes),
+        _lists(amounts[order].astype(np.int64), sizes),
+    ]
+    whole = pa.RecordBatch.from_arrays(columns, ["chunk", "part", "keys", "amounts"])
+    return whole.filter(pa.array(sizes > 0))
+
+
+def answers(asked: DataFrame) -> DataFrame:
+    """For each question the totals of its keys over all chunks, in the same order.
+
+    ``opened`` marks, for each key with a total above zero, one of the chunks that
+    add to it.
+    """
 
+    def total(table: pa.Table) -> pa.Table:
+        keys, amounts = _flat(table["keys"]), _flat(table["amounts"])
+        order = np.argsort(keys, kind="stable")
+        fresh = np.diff(keys[order], prepend=keys[order[0]]) != 0
+        group = np.empty(len(keys), np.int64)
+        group[order] = np.cumsum(fresh)
+        sums = np.add.reduceat(amounts[order], np.flatnonzero(np.concatenate([[True], fresh[1:]])))
+        adding = order[amounts[order] > 0]
+        opened = np.zeros(len(keys), bool)
+        opened[adding[np.diff(group[adding], prepend=-1) != 0]] = True
+        sizes = pc.list_value_length(table["keys"]).to_numpy()
+        columns = [table["chunk"], table["part"], _lists(sums[group], sizes), _lists(opened, sizes)]
+        return pa.table(columns, ["chunk", "part", "totals", "opened"])
+
+    return stored(asked.groupBy("part").applyInArrow(total, ANSWER), "totals")
+
+
+def _answered(keys: np.ndarray, answer: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Totals and marks in the order of ``keys``."""
+    order = np.argsort(keys)
+    answer = answer.take(pc.sort_indices(answer["part"]))
+    totals, opened = np.empty(len(keys), np.int64), np.empty(len(keys), bool)
+    totals[order] = _flat(answer["totals"])
+    opened[order] = pc.list_flatten(answer["opened"]).to_numpy()
+    return totals, opened
 
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """``first, second, n``: how often each token follows another; a text starts after an end."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            second = token_hashes(batch.column(0))[0]
-            first = earlier(second)
-            mixed = np.bitwise_xor(first * np.int64(3), second)
-            _, at, n = np.unique(mixed, return_index=True, return_counts=True)
-            columns = [pa.array(first[at]), pa.array(second[at]), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["first", "second", "n"])
+class Automaton:
+    """One state for each word, with weighted arcs and failure arcs to the root (log10).
 
-    parts = small_batches(texts).select("text").mapInArrow(count, "first bigint, second bigint, n bigint")
-    return parts.groupBy("first", "second").agg(F.sum("n").alias("n"))
+    ``followers`` has the number of different successors of each word in training,
+    and ``weight`` the sum of the successors' counts, each raised by one.
+    """
 
+    def __init__(
+        self, counts: np.ndarray, followers: np.ndarray, weight: np.ndarray, n_tokens: int, n_words: int
+    ):
+        self.counts = counts
+        all_ = n_tokens + n_words + 1
+        self.root = np.log10((counts + 1) / all_)
+        # A word is followed as often as it occurs, so each kind of successor leaves DISCOUNT over.
+        left = np.where(counts > 0, followers * DISCOUNT / np.maximum(counts, 1), 1.0)
+        self.failure = np.log10(left / (1 - weight / all_))
 
-def earlier(tokens: np.ndarray) -> np.ndarray:
-    """The token before each token; before a text's first one it is an end."""
-    return np.concatenate([[END], tokens[:-1]])[: len(tokens)]
+    def weights(self, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Weights of the ways from ``first`` to ``second``: the arc if training has the pair, else over the root."""
+        arc = np.log10(np.maximum(counts - DISCOUNT, DISCOUNT) / np.maximum(self.counts[first], 1))
+        return np.where(counts > 0, arc, self.failure[first] + self.root[second])
 
 
-class Automaton:
-    """States for frequent words, with weighted arcs and failure arcs (log10)."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int):
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        self.root = np.log10((self.counts + 1) / (total + distinct + 1))
-        self.failure = np.zeros(len(words) + 1)
-        self.arcs, self.weights = np.zeros(0, np.int64), np.zeros(0)
-
-    def states(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's state; the number after the last one is the root."""
-        at = np.searchsorted(self.words, tokens)
-        inside = at < len(self.words)
-        inside[inside] = self.words[at[inside]] == tokens[inside]
-        return np.where(inside, at, len(self.words))
-
-    def steps(self, tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The state before and after each token; a text starts where the last one ended."""
-        after = self.states(tokens)
-        end = self.states(np.array([END]))[0]
-        before = np.concatenate([[end], after[:-1]])[: len(after)]
-        before[np.flatnonzero(np.diff(owner, prepend=-1))] = end
-        return before, after
-
-    def add_arcs(self, arcs: np.ndarray, counts: np.ndarray, failure: np.ndarray | None = None) -> None:
-        """Set arcs from bigram counts; what they leave over goes to the failure arcs.
-
-        If there are more arcs than these, ``failure`` has the weights that all of
-        them leave to the failure arcs, in the order of ``words``.
-        """
-        order = np.argsort(arcs)
-        self.arcs, counts = arcs[order], counts[order]
-        source, target = np.divmod(self.arcs, len(self.words) + 1)
-        share = (counts - DISCOUNT) / self.counts[source]
-        self.weights = np.log10(share)
-        if failure is not None:
-            self.failure = np.append(failure, 0.0)
-            return
-        size = len(self.words) + 1
-        left = 1 - np.bincount(source, share, size)
-        elsewhere = 1 - np.bincount(source, 10 ** self.root[target], size)
-        self.failure = np.log10(left / elsewhere)
-
-    def score(self, tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each token its weight on the way, its root weight, and whether it is rare or reached by an arc.
-
-        The root and failure weights of rare tokens are not known here and count as 0.
-        """
-        before, after = self.steps(tokens, owner)
-        rare = after == len(self.words)
-        root = np.where(rare, 0.0, np.append(self.root, 0.0)[after])
-        arc = before * (len(self.words) + 1) + after
-        at = np.minimum(np.searchsorted(self.arcs, arc), max(len(self.arcs) - 1, 0))
-        direct = self.arcs[at] == arc if len(self.arcs) else np.zeros(len(arc), bool)
-        weight = self.failure[before] + root
-        weight[direct] = self.weights[at[direct]]
-        return weight, root, rare, direct
-
-
-def fit(
-    texts: DataFrame, counts: DataFrame, share: float = SHARE
-) -> tuple[Automaton, DataFrame, DataFrame, int, int]:
-    """The training texts' automaton, tables of what it doesn't hold, and the numbers of all and distinct tokens.
-
-    The first table has ``key, n, failure`` of all words. The second has
-    ``first, second, gain`` of the arcs left out: how much likelier each is than
-    the way over the failure arc and the root.
-    """
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(1, share * total)
-    root = (F.col("n") + 1) / F.lit(float(total + distinct + 1))
-    arcs = pair_counts(texts).join(counts.select(F.col("key").alias("second"), root.alias("root")), "second")
-    arcs = stored(arcs, "arcs")
-    # A word is followed as often as it occurs, so each kind of successor leaves DISCOUNT over.
-    reached = arcs.groupBy(F.col("first").alias("key")).agg(
-        (F.count(F.lit(1)) * DISCOUNT).alias("left"), (1 - F.sum("root")).alias("elsewhere")
-    )
-    failure = F.log10(F.col("left") / F.col("n") / F.col("elsewhere"))
-    words = stored(counts.join(reached, "key").select("key", "n", failure.alias("failure")), "words")
-
-    frequent = words.filter(F.col("n") >= least).toPandas().sort_values("key")
-    model = Automaton(frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), total, distinct)
-    held = arcs.filter(F.col("n") >= least).select("first", "second", "n").toPandas()
-    source, target = (model.states(held[c].to_numpy(np.int64)) for c in ("first", "second"))
-    model.add_arcs(
-        source * (len(model.words) + 1) + target, held["n"].to_numpy(np.int64), frequent["failure"].to_numpy(float)
-    )
-    sources = words.select(F.col("key").alias("first"), F.col("n").alias("n_first"), "failure")
-    gain = F.log10((F.col("n") - DISCOUNT) / F.col("n_first") / F.col("root")) - F.col("failure")
-    rest = arcs.filter(F.col("n") < least).join(sources, "first").select("first", "second", gain.alias("gain"))
-    return model, words, rest, total, distinct
-
-
-def _restored(fields: dict) -> Automaton:
-    model = Automaton.__new__(Automaton)
-    model.__dict__.update(fields)
-    return model
-
-
-def scored(docs: DataFrame, training: Column, share: float = SHARE) -> DataFrame:
+def scored(docs: DataFrame, training: Column, texts: int = CHUNK_TEXTS) -> DataFrame:
     """Score every text with a model of the rows where ``training`` is true.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (words independent of each other) and
-    ``score`` (the automaton), both log10 probabilities of the whole text.
-    ``share`` only decides what is held by every task and what is joined.
+    ``score`` (the automaton), both log10 probabilities of the whole text. NULL
+    and empty texts have one token, the end. Repeated rows are scored and learned
+    from one by one, and a NULL in ``training`` counts as false. ``texts`` is the
+    number of texts in a chunk and has no effect on the result.
     """
-    texts = docs.filter(training).select("text")
-    counts = stored(word_counts(texts), "word-counts")
-    model, words, arcs, total, distinct = fit(texts, counts, share)
-    sent = docs.sparkSession.sparkContext.broadcast(vars(model))
-    rare_type = pa.list_(pa.struct([("key", pa.int64()), ("times", pa.int64())]))
-    pair_type = pa.list_(pa.struct([("first", pa.int64()), ("second", pa.int64())]))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _restored(sent.value)
+    spark = docs.sparkSession
+    chunks = tokenized(docs, training, texts)
+    n_keys = 2 * (chunks.agg(F.sum("n_tokens")).first()[0] or 0)
+    parts = 1 + n_keys // KEYS_PER_TASK
+
+    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, owner = token_hashes(batch.column(1))
-            weight, root, rare, direct = known.score(tokens, owner)
-            rows = len(batch)
-            pairs, times = np.unique(
-                np.rec.fromarrays([owner[rare], tokens[rare]], names="row,key"), return_counts=True
-            )
-            offsets = np.searchsorted(pairs["row"], np.arange(rows + 1)).astype(np.int32)
-            listed = pa.StructArray.from_arrays([pa.array(pairs["key"]), pa.array(times)], ["key", "times"])
-            ends = np.searchsorted(owner[~direct], np.arange(rows + 1)).astype(np.int32)
-            sides = [pa.array(earlier(tokens)[~direct]), pa.array(tokens[~direct])]
-            others = pa.StructArray.from_arrays(sides, ["first", "second"])
-            columns = [
-                batch.column(0),
-                pa.array(np.bincount(owner, minlength=rows)),
-                pa.array(np.bincount(owner[~rare], minlength=rows)),
-                pa.array(np.bincount(owner, root, rows)),
-                pa.array(np.bincount(owner, weight, rows)),
-                pa.ListArray.from_arrays(pa.array(offsets), listed).cast(rare_type),
-                pa.ListArray.from_arrays(pa.array(ends), others).cast(pair_type),
-            ]
-            names = ["doc_id", "n_tokens", "n_frequent", "base", "path", "rare", "pairs"]
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    schema = (
-        "doc_id bigint, n_tokens bigint, n_frequent bigint, base double, path double, "
-        "rare array<struct<key: bigint, times: bigint>>, pairs array<struct<first: bigint, second: bigint>>"
-    )
-    passed = small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, schema)
-    passed = stored(passed.withColumn("row", F.monotonically_increasing_id()), "automaton-scores")
-
-    root = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
-    rare = passed.select("row", F.explode("rare").alias("r")).select("row", "r.*")
-    rest = rare.join(words, "key", "left").groupBy("row").agg(
-        F.sum(F.col("times") * root).alias("rest"),
-        F.sum(F.col("times") * F.col("failure")).alias("failures"),
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("n_rest"),
-    )
-    pairs = passed.select("row", F.explode("pairs").alias("p")).select("row", "p.*")
-    gains = pairs.join(arcs, ["first", "second"]).groupBy("row").agg(F.sum("gain").alias("gains"))
-
-    def found(name: str) -> Column:
-        return F.coalesce(name, F.lit(0.0))
-
-    return passed.drop("rare", "pairs").join(rest, "row", "left").join(gains, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rest", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + found("rest")).alias("base_score"),
-        (F.col("path") + found("rest") + found("failures") + found("gains")).alias("score"),
-    )
+            for i in range(len(batch)):
+                chunk = Chunk(batch.slice(i, 1))
+                yield questions(chunk.number, chunk.keys(), chunk.amounts(), parts)
+
+    def ask_followers(row: pa.Table, answer: pa.Table) -> pa.Table:
+        chunk = Chunk(row)
+        amounts = chunk.follower_amounts(*_answered(chunk.keys(), answer))
+        return pa.Table.from_batches([questions(chunk.number, chunk.follower_keys(), amounts, parts, parts)])
+
+    def score(row: pa.Table, answer: pa.Table) -> pa.Table:
+        chunk, early = Chunk(row), pc.less(answer["part"], parts)
+        size = len(chunk.words)
+        counts, _ = _answered(chunk.keys(), answer.filter(early))
+        others, _ = _answered(chunk.follower_keys(), answer.filter(pc.invert(early)))
+        n_tokens, n_words = others[:2]
+        model = Automaton(counts[:size], others[2 : size + 2], others[size + 2 :], n_tokens, n_words)
+        steps = model.weights(chunk.first, chunk.second, counts[size:])[chunk.steps]
+        starts = np.cumsum(chunk.sizes) - chunk.sizes
+
+        def by_text(values: np.ndarray) -> pa.Array:
+            return pa.array(np.add.reduceat(values, starts))
+
+        columns = [
+            chunk.docs,
+            pa.array(chunk.sizes),
+            by_text((counts[:size] > 0).astype(np.int64)[chunk.tokens]),
+            pa.array(np.full(len(starts), n_tokens)),
+            by_text(model.root[chunk.tokens]),
+            by_text(steps),
+        ]
+        return pa.table(columns, [f.split()[0] for f in SCORE.split(", ")])
+
+    # Chunks are large rows, so few of them go to Python at a time.
+    with batches_of(spark, 8):
+        counted = answers(chunks.mapInArrow(ask_counts, QUESTION))
+    by_chunk = chunks.groupBy("chunk")
+    followed = answers(by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(ask_followers, QUESTION))
+    return by_chunk.cogroup(counted.union(followed).groupBy("chunk")).applyInArrow(score, SCORE)
