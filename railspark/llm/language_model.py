@@ -25,22 +25,21 @@ from pyspark.sql import functions as F
 
 from railspark.llm.text import batches_of, stored
 
-CHUNK_TEXTS = 500
-KEYS_PER_TASK = 2_000_000
+CHUNK_TEXTS = 1000
+TOKENS_PER_TASK = 2_000_000
 DISCOUNT = 0.5
 END = np.uint64(xxhash.xxh64_intdigest(b"")).astype(np.int64)
 
-# Keys of totals that belong to no word, and what turns a word's key into that of another total.
-ALL_TOKENS, ALL_WORDS = np.int64(1), np.int64(2)
-FOLLOWERS_WEIGHT = np.int64(0x5851F42D4C957F2D)
+# The key of the corpus-wide totals, and what turns the hashes of two words into a pair's key.
+CORPUS = np.int64(1)
 PAIR_FACTOR = np.int64(0x2545F4914F6CDD1D)
 
 CHUNK = (
     "docs array<bigint>, trained array<boolean>, sizes array<bigint>, "
-    "words array<bigint>, tokens array<int>, n_tokens bigint"
+    "n_words bigint, words binary, n_tokens bigint, tokens binary"
 )
-QUESTION = "chunk bigint, part int, keys array<bigint>, amounts array<bigint>"
-ANSWER = "chunk bigint, part int, totals array<bigint>, opened array<boolean>"
+QUESTION = "chunk bigint, part int, n bigint, keys binary, amounts binary"
+ANSWER = "chunk bigint, part int, n bigint, totals binary"
 SCORE = (
     "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 )
@@ -65,13 +64,15 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, np.repeat(np.arange(len(texts)), sizes)
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes, compressed with the bytes of equal weight side by side."""
+    planes = values.astype("<i8").reshape(-1, 1).view(np.uint8).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _flat(column: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(column).to_numpy()
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, n * 8, codec="zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
 def tokenized(docs: DataFrame, training: Column, texts: int = CHUNK_TEXTS) -> DataFrame:
@@ -83,10 +84,11 @@ def tokenized(docs: DataFrame, training: Column, texts: int = CHUNK_TEXTS) -> Da
                 continue
             hashes, owner = token_hashes(batch.column(2))
             words, tokens = np.unique(hashes, return_inverse=True)
-            one = [batch.column(0), batch.column(1), np.bincount(owner), words, tokens.astype(np.int32)]
-            columns = [pa.ListArray.from_arrays([0, len(c)], pa.array(c)) for c in one]
+            lists = [batch.column(0), batch.column(1), pa.array(np.bincount(owner))]
+            numbers = [len(words), packed(np.diff(words, prepend=0)), len(tokens), packed(tokens)]
+            columns = [pa.ListArray.from_arrays([0, len(batch)], c) for c in lists] + [pa.array([v]) for v in numbers]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array([len(tokens)])], ["docs", "trained", "sizes", "words", "tokens", "n_tokens"]
+                columns, ["docs", "trained", "sizes", "n_words", "words", "n_tokens", "tokens"]
             )
 
     trained = F.coalesce(training, F.lit(False))
@@ -102,7 +104,11 @@ class Chunk:
     def __init__(self, row: pa.Table | pa.RecordBatch):
         self.number = row.column("chunk")[0].as_py()
         self.docs = pc.list_flatten(row.column("docs"))
-        self.words, self.tokens, self.sizes = (_flat(row.column(c)) for c in ("words", "tokens", "sizes"))
+        self.sizes = pc.list_flatten(row.column("sizes")).to_numpy()
+        self.words, self.tokens = (
+            unpacked(row.column(c)[0].as_py(), row.column(f"n_{c}")[0].as_py()) for c in ("words", "tokens")
+        )
+        self.words = np.cumsum(self.words)
         self.learned = np.repeat(pc.list_flatten(row.column("trained")).to_numpy(zero_copy_only=False), self.sizes)
         # Before a text's first token comes the end of the last text.
         end = np.searchsorted(self.words, END)
@@ -120,67 +126,74 @@ class Chunk:
         return np.concatenate([words, np.bincount(self.steps[self.learned], minlength=len(self.pairs))])
 
     def follower_keys(self) -> np.ndarray:
-        """Keys of the totals that need the counts of words and pairs."""
-        return np.concatenate([[ALL_TOKENS, ALL_WORDS], self.words, self.words ^ FOLLOWERS_WEIGHT])
+        """Keys of the totals that need the counts of words and pairs: the corpus, then the words."""
+        return np.concatenate([[CORPUS], self.words])
 
     def follower_amounts(self, counts: np.ndarray, opened: np.ndarray) -> np.ndarray:
-        """What the chunk adds to them: words and pairs that it is the first to have count here."""
+        """What the chunk adds to them, counting words and pairs here that it is the first to have.
+
+        For the corpus that is its tokens and its new words; for a word its new
+        successors and the sum of their counts, each raised by one.
+        """
         size = len(self.words)
         new = np.flatnonzero(opened[size:])
-        kinds = np.bincount(self.first[new], minlength=size)
         weight = np.zeros(size, np.int64)
         np.add.at(weight, self.first[new], counts[self.second[new]] + 1)
-        return np.concatenate([[self.learned.sum(), opened[:size].sum()], kinds, weight])
+        kinds = np.bincount(self.first[new], minlength=size)
+        return np.column_stack([[self.learned.sum(), *kinds], [opened[:size].sum(), *weight]])
 
 
 def questions(chunk: int, keys: np.ndarray, amounts: np.ndarray, parts: int, offset: int = 0) -> pa.RecordBatch:
-    """The keys in ascending order, cut into ``parts`` equal ranges of the key space."""
+    """The keys in ascending order with their rows of amounts, cut into ``parts`` equal ranges of the key space."""
     order = np.argsort(keys)
-    keys = keys[order]
-    bounds = [(k * 2**64) // parts - 2**63 for k in range(1, parts)]
-    sizes = np.diff([0, *np.searchsorted(keys, np.array(bounds, np.int64)), len(keys)])
-    columns = [
-        pa.array(np.full(parts, chunk)),
-        pa.array(np.arange(offset, offset + parts, dtype=np.int32)),
-        _lists(keys, sizes),
-        _lists(amounts[order].astype(np.int64), sizes),
+    bounds = np.array([(k * 2**64) // parts - 2**63 for k in range(1, parts)], np.int64)
+    cuts = np.searchsorted(keys[order], bounds)
+    rows = [
+        (chunk, offset + part, len(inside), packed(np.diff(keys[inside], prepend=0)), packed(amounts[inside]))
+        for part, inside in enumerate(np.split(order, cuts))
+        if len(inside)
     ]
-    whole = pa.RecordBatch.from_arrays(columns, ["chunk", "part", "keys", "amounts"])
-    return whole.filter(pa.array(sizes > 0))
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+    return pa.RecordBatch.from_arrays(columns, ["chunk", "part", "n", "keys", "amounts"])
 
 
-def answers(asked: DataFrame) -> DataFrame:
+def answers(asked: DataFrame, width: int) -> DataFrame:
     """For each question the totals of its keys over all chunks, in the same order.
 
-    ``opened`` marks, for each key with a total above zero, one of the chunks that
-    add to it.
+    Keys have ``width`` amounts each. The totals are followed by a mark that is 1
+    in one of the chunks that add to a key's first amount.
     """
 
     def total(table: pa.Table) -> pa.Table:
-        keys, amounts = _flat(table["keys"]), _flat(table["amounts"])
+        sizes = table["n"].to_numpy()
+        keys = np.concatenate([np.cumsum(unpacked(k.as_py(), n)) for k, n in zip(table["keys"], sizes)])
+        amounts = np.concatenate([unpacked(a.as_py(), n * width) for a, n in zip(table["amounts"], sizes)])
+        amounts = amounts.reshape(-1, width)
         order = np.argsort(keys, kind="stable")
-        fresh = np.diff(keys[order], prepend=keys[order[0]]) != 0
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+        sums = np.add.reduceat(amounts[order], starts)
         group = np.empty(len(keys), np.int64)
-        group[order] = np.cumsum(fresh)
-        sums = np.add.reduceat(amounts[order], np.flatnonzero(np.concatenate([[True], fresh[1:]])))
-        adding = order[amounts[order] > 0]
-        opened = np.zeros(len(keys), bool)
-        opened[adding[np.diff(group[adding], prepend=-1) != 0]] = True
-        sizes = pc.list_value_length(table["keys"]).to_numpy()
-        columns = [table["chunk"], table["part"], _lists(sums[group], sizes), _lists(opened, sizes)]
-        return pa.table(columns, ["chunk", "part", "totals", "opened"])
+        group[order] = np.repeat(np.arange(len(starts)), np.diff([*starts, len(keys)]))
+        adding = order[amounts[order, 0] > 0]
+        opened = np.zeros(len(keys), np.int64)
+        opened[adding[np.diff(group[adding], prepend=-1) != 0]] = 1
+        ends = np.cumsum(sizes)
+        told = [
+            packed(np.column_stack([sums[group[a:b]], opened[a:b]])) for a, b in zip(ends - sizes, ends)
+        ]
+        return pa.table([table["chunk"], table["part"], table["n"], pa.array(told)], ["chunk", "part", "n", "totals"])
 
     return stored(asked.groupBy("part").applyInArrow(total, ANSWER), "totals")
 
 
-def _answered(keys: np.ndarray, answer: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Totals and marks in the order of ``keys``."""
-    order = np.argsort(keys)
+def _answered(keys: np.ndarray, answer: pa.Table, width: int) -> np.ndarray:
+    """Rows of ``width`` totals and the mark, in the order of ``keys``."""
     answer = answer.take(pc.sort_indices(answer["part"]))
-    totals, opened = np.empty(len(keys), np.int64), np.empty(len(keys), bool)
-    totals[order] = _flat(answer["totals"])
-    opened[order] = pc.list_flatten(answer["opened"]).to_numpy()
-    return totals, opened
+    values = [unpacked(t.as_py(), n.as_py() * (width + 1)) for t, n in zip(answer["totals"], answer["n"])]
+    out = np.empty((len(keys), width + 1), np.int64)
+    out[np.argsort(keys)] = np.concatenate(values).reshape(-1, width + 1)
+    return out
 
 
 class Automaton:
@@ -218,27 +231,26 @@ def scored(docs: DataFrame, training: Column, texts: int = CHUNK_TEXTS) -> DataF
     """
     spark = docs.sparkSession
     chunks = tokenized(docs, training, texts)
-    n_keys = 2 * (chunks.agg(F.sum("n_tokens")).first()[0] or 0)
-    parts = 1 + n_keys // KEYS_PER_TASK
+    parts = 1 + (chunks.agg(F.sum("n_tokens")).first()[0] or 0) // TOKENS_PER_TASK
 
     def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 chunk = Chunk(batch.slice(i, 1))
-                yield questions(chunk.number, chunk.keys(), chunk.amounts(), parts)
+                yield questions(chunk.number, chunk.keys(), chunk.amounts()[:, None], parts)
 
     def ask_followers(row: pa.Table, answer: pa.Table) -> pa.Table:
         chunk = Chunk(row)
-        amounts = chunk.follower_amounts(*_answered(chunk.keys(), answer))
+        amounts = chunk.follower_amounts(*_answered(chunk.keys(), answer, 1).T)
         return pa.Table.from_batches([questions(chunk.number, chunk.follower_keys(), amounts, parts, parts)])
 
     def score(row: pa.Table, answer: pa.Table) -> pa.Table:
         chunk, early = Chunk(row), pc.less(answer["part"], parts)
         size = len(chunk.words)
-        counts, _ = _answered(chunk.keys(), answer.filter(early))
-        others, _ = _answered(chunk.follower_keys(), answer.filter(pc.invert(early)))
-        n_tokens, n_words = others[:2]
-        model = Automaton(counts[:size], others[2 : size + 2], others[size + 2 :], n_tokens, n_words)
+        counts = _answered(chunk.keys(), answer.filter(early), 1)[:, 0]
+        followers, weight, _ = _answered(chunk.follower_keys(), answer.filter(pc.invert(early)), 2).T
+        n_tokens, n_words = followers[0], weight[0]
+        model = Automaton(counts[:size], followers[1:], weight[1:], n_tokens, n_words)
         steps = model.weights(chunk.first, chunk.second, counts[size:])[chunk.steps]
         starts = np.cumsum(chunk.sizes) - chunk.sizes
 
@@ -257,7 +269,7 @@ def scored(docs: DataFrame, training: Column, texts: int = CHUNK_TEXTS) -> DataF
 
     # Chunks are large rows, so few of them go to Python at a time.
     with batches_of(spark, 8):
-        counted = answers(chunks.mapInArrow(ask_counts, QUESTION))
+        counted = answers(chunks.mapInArrow(ask_counts, QUESTION), 1)
     by_chunk = chunks.groupBy("chunk")
-    followed = answers(by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(ask_followers, QUESTION))
+    followed = answers(by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(ask_followers, QUESTION), 2)
     return by_chunk.cogroup(counted.union(followed).groupBy("chunk")).applyInArrow(score, SCORE)
