@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railspark.llm.text import let
+from railspark.llm.text import let, stored
 
 SCOPE = 200
 
 # kind: pattern, group whose length counts, least length, role in a credential
+# No pattern looks further than its own token from a place where it can't start, so
+# the time grows with the length of the text, whatever it consists of.
 STRONG = {
     "assign": (
         r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -29,14 +31,15 @@ STRONG = {
 }
 WEAK = {
     "user": (
-        r"""(?i:\b(user|username|login|client_id|account))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.@-]+)""",
+        r"""(?<![A-Za-z0-9_])(?i:(user|username|login|client_id|account))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.@-]+)""",
         2,
         3,
         "identifier",
     ),
-    "endpoint": (r"""[a-z][a-z0-9+]*://[^\s"'<>]+""", 0, 8, "endpoint"),
+    "endpoint": (r"""[a-z][a-z0-9+]{0,30}+://[^\s"'<>]+""", 0, 8, "endpoint"),
     "random": (
-        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{32,}+",
+        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])"
+        r"[A-Za-z0-9+/_-]{32,}+",
         0,
         32,
         "secret",
@@ -46,6 +49,17 @@ ORDER = [*STRONG, *WEAK]
 SPAN = "struct<start:int,rank:int,end:int,weak:boolean,role:string>"
 
 
+def running_sum(values: Column) -> Column:
+    """Each element plus all elements before it; every pass doubles the reach."""
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int"))
+
+    def widened(reached: Column, k: Column) -> Column:
+        step = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(reached, lambda x, i: x + F.coalesce(F.get(reached, i - step), F.lit(0)))
+
+    return F.aggregate(passes, values, widened)
+
+
 def spans(text: Column, kind: str) -> Column:
     """Spans of one kind in code points, end exclusive.
 
@@ -54,34 +68,32 @@ def spans(text: Column, kind: str) -> Column:
     """
     pattern, group, least, role = {**STRONG, **WEAK}[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    counted = found if not group else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    lengths = F.transform(found, lambda m: F.length(m))
-    gaps = F.transform(F.split(text, pattern), lambda g: F.length(g))
+    counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     none = F.array().cast(f"array<{SPAN}>")
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        end = start + step["length"]
-        span = F.struct(
-            start.alias("start"),
-            F.lit(ORDER.index(kind)).alias("rank"),
-            end.alias("end"),
-            F.lit(kind in WEAK).alias("weak"),
-            F.lit(role).alias("role"),
-        ).cast(SPAN)
-        kept = F.when(step["counted"] >= least, F.array(span)).otherwise(none)
-        return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
-
-    def placed(sizes: Column) -> Column:
-        steps = F.arrays_zip(
-            F.slice(gaps, F.lit(1), F.size(sizes)).alias("gap"),
-            sizes.alias("length"),
+    def placed(matches: Column) -> Column:
+        steps = F.zip_with(
+            F.slice(F.split(text, pattern), F.lit(1), F.size(matches)),
+            matches,
+            lambda gap, match: F.length(gap) + F.length(match),
+        )
+        listed = F.arrays_zip(
+            running_sum(steps).alias("end"),
+            F.transform(matches, lambda m: F.length(m)).alias("length"),
             F.transform(counted, lambda m: F.length(m)).alias("counted"),
         )
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-        return F.when(F.size(sizes) == 0, none).otherwise(F.aggregate(steps, start, add)["spans"])
+        return F.transform(
+            F.filter(listed, lambda m: m["counted"] >= least),
+            lambda m: F.struct(
+                (m["end"] - m["length"]).alias("start"),
+                F.lit(ORDER.index(kind)).alias("rank"),
+                m["end"].alias("end"),
+                F.lit(kind in WEAK).alias("weak"),
+                F.lit(role).alias("role"),
+            ).cast(SPAN),
+        )
 
-    return let(lengths, placed)
+    return let(found, lambda matches: F.when(F.size(matches) == 0, none).otherwise(placed(matches)))
 
 
 def _in_company(parts: DataFrame, scope: int) -> DataFrame:
@@ -125,6 +137,7 @@ def credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
         F.concat(*[spans(text, k) for k in STRONG]).alias("strong"),
         F.concat(*[spans(text, k) for k in WEAK]).alias("weak"),
     )
+    found = stored(found, "credentials")
     some = found.filter(F.size("weak") > 0)
     parts = some.select("doc_id", F.explode(F.concat("strong", "weak")).alias("span"))
     linked = _in_company(parts, scope).groupBy("doc_id").agg(F.collect_list("span").alias("linked"))
