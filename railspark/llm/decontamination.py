@@ -13,21 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.llm.text import shingle_hashes, stored, words
+from railspark.llm.text import let, shingle_hashes, stored, words
 from railspark.operators.joins import bounded_broadcast
 
 SHINGLE_WORDS = 5
 
 
-def _shingles(rows: DataFrame, key: str, size: int) -> DataFrame:
-    hashes = F.array_distinct(shingle_hashes(words(F.col("text")), size))
-    return rows.select(key, F.explode(hashes).alias("shingle"))
+def _shingles(rows: DataFrame, key: str, sizes: list[int]) -> DataFrame:
+    hashes = let(words(F.col("text")), lambda w: F.concat(*[shingle_hashes(w, size) for size in sizes]))
+    return rows.select(key, F.explode(F.array_distinct(hashes)).alias("shingle"))
+
+
+def short_sizes(benchmark: DataFrame, size: int) -> list[int]:
+    """The different numbers of words below ``size`` that items have."""
+    counted = benchmark.select(F.size(words(F.col("text"))).alias("n")).filter(F.col("n").between(1, size - 1))
+    return sorted(r["n"] for r in counted.distinct().collect())
 
 
 def item_shingles(benchmark: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``item_id, shingle, n_shingles`` over the items of at least ``size`` words."""
-    long_enough = benchmark.filter(F.size(words(F.col("text"))) >= size)
-    shingles = _shingles(long_enough.filter("item_id is not null"), "item_id", size).distinct()
+    """``item_id, shingle, n_shingles``; an item of fewer than ``size`` words is one shingle."""
+    shingles = _shingles(benchmark.filter("item_id is not null"), "item_id", [size]).distinct()
     counts = shingles.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_shingles"))
     return shingles.join(counts, "item_id")
 
@@ -50,18 +55,20 @@ def contained_items(
 ) -> DataFrame:
     """``doc_id, item_id, containment`` for every item found in a document.
 
-    Case and white space are ignored. Items of fewer than ``size`` words are
-    no evidence of a leak and are left out, as are NULL texts and keys.
+    Case and white space are ignored. Items of fewer than ``size`` words are found
+    where all their words follow each other. NULL and blank texts match nothing;
+    rows without a key are left out, and rows that share one count as one text.
     """
+    sizes = [size, *short_sizes(benchmark, size)]
     shingles = stored(item_shingles(benchmark, size), "benchmark-shingles")
     keys = bounded_broadcast(search_keys(shingles, containment))
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
-    met = _shingles(texts, "doc_id", size).join(keys, "shingle").select("doc_id", "item_id").distinct()
+    met = _shingles(texts, "doc_id", sizes).join(keys, "shingle").select("doc_id", "item_id").distinct()
     met = stored(met, "benchmark-candidates")
 
     near = texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
     shared = (
-        _shingles(near, "doc_id", size)
+        _shingles(near, "doc_id", sizes)
         .distinct()
         .join(bounded_broadcast(shingles), "shingle")
         .groupBy("doc_id", "item_id")

@@ -120,22 +120,29 @@ class ToxicityChain:
             found = np.column_stack([found, model.predict(rows, found)])
         return found
 
-    def transform(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with one probability column ``p_<category>`` for each category.
+    def probabilities(self, text: Column) -> Column:
+        """The text's probability in each category, in chain order.
 
         NULL and empty texts are scored like a text without any known word.
-        Columns of ``docs`` named like a probability column are replaced.
         """
         predict = self.predict
 
         @F.pandas_udf("array<double>")
-        def probabilities(features: pd.Series) -> pd.Series:
+        def scored(features: pd.Series) -> pd.Series:
             return pd.Series(list(predict(SparseRows(features.tolist()))))
 
+        return scored(word_features(text))
+
+    def transform(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with one probability column ``p_<category>`` for each category.
+
+        Columns of ``docs`` named like a probability column are replaced.
+        """
         names = [f"p_{c}" for c in self.categories]
         kept = small_batches(docs).drop(*names)
-        scored = kept.withColumn("_p", probabilities(word_features(F.col("text"))))
-        return scored.withColumns({n: F.col("_p")[i] for i, n in enumerate(names)}).drop("_p")
+        found = "_".join(["probabilities", *kept.columns])
+        scored = kept.withColumn(found, self.probabilities(F.col("text")))
+        return scored.withColumns({n: F.col(found)[i] for i, n in enumerate(names)}).drop(found)
 
 
 def fit_chain(
@@ -159,8 +166,9 @@ def fit_chain(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labelled)
     )
-    features = docs.select("doc_id", word_features(F.col("text")).alias("_features"))
-    table = features.join(F.broadcast(sample), "doc_id").toPandas().sort_values("doc_id")
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    features = word_features(F.col("text")).alias("_features")
+    table = chosen.select("doc_id", features, *[f"_y_{c}" for c in categories]).toPandas().sort_values("doc_id")
     listed = table["_features"].tolist()
     rows, fold = SparseRows(listed), np.arange(len(listed)) % folds
     extras, models = np.zeros((len(listed), 0)), []
@@ -181,6 +189,9 @@ def fit_chain(
 def without_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
     """The documents whose probability in the chain's last category is below ``threshold``.
 
-    A chain fitted without labelled rows can't tell, so all documents stay.
+    All columns stay as they are, whatever their names. A chain fitted without
+    labelled rows can't tell, so all documents stay.
     """
-    return chain.transform(docs).filter(~chain.is_toxic(threshold)).select(docs.columns)
+    if not chain.trained:
+        return docs
+    return small_batches(docs).filter(chain.probabilities(F.col("text"))[len(chain.categories) - 1] < threshold)
