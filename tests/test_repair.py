@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import contextlib
 import datetime as dt
+import io
 import os
 
 import pandas as pd
@@ -248,3 +250,51 @@ def test_revised_timetable_matches_a_walk(spark, request, store, scratch):
     s = Store(spark, root)
     again = TT.revise_timetable(first, N.ride_routes(s.ride_info, s.routes_info), s.routes)
     assert sorted(rows_of(again), key=_key) == sorted(expected, key=_key)
+
+
+def test_the_task_that_folds_rides_holds_few_sorted_or_grouped_tables(spark):
+    """Each of them keeps its memory until the task ends."""
+    from railspark.operators import timetable as TT
+
+    def at(minute):
+        return dt.datetime(2024, 5, 1, 8) + dt.timedelta(minutes=minute)
+
+    # Two rides over three stops; the change sends the first one off from its second stop after it reached the third.
+    rows = [(ride, k, at(20 * k + ride), at(20 * k + ride + 5), None, None) for ride in (1, 2) for k in (1, 2, 3)]
+    times = "planned_arrival_time timestamp_ntz, planned_departure_time timestamp_ntz"
+    stop = f"ride_id bigint, station_order int, {times}"
+    timetable = spark.createDataFrame(
+        rows, f"{stop}, actual_arrival_time timestamp_ntz, actual_departure_time timestamp_ntz"
+    )
+    changes = spark.createDataFrame([(1, 2, None, at(70))], stop)
+    rides = spark.createDataFrame(
+        [(1, 7, "forward", 3), (2, 7, "forward", 3)], "ride_id bigint, route_id bigint, direction string, n int"
+    )
+    routes = spark.createDataFrame(
+        [(7, k, 100 + k) for k in (1, 2, 3)], "route_id bigint, station_order int, station_id bigint"
+    )
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    plan = io.StringIO()
+    try:
+        spark.conf.set(threshold, "-1")
+        updated = TT.update_stops(timetable, changes, rides, routes)
+        with contextlib.redirect_stdout(plan):
+            updated.explain()
+        got = {(r.ride_id, r.station_order): (r.planned_arrival_time, r.planned_departure_time) for r in updated.collect()}
+    finally:
+        spark.conf.set(threshold, before)
+
+    expected = {row[:2]: row[2:4] for row in rows} | {(1, 2): (at(41), at(70)), (1, 3): (at(85), at(88))}
+    assert got == expected
+    lines = plan.getvalue().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    fold = next(i for i, line in enumerate(lines) if "Generate inline" in line)
+    held, shuffled = 0, None
+    for line, d in zip(lines[fold + 1 :], depth[fold + 1 :]):
+        if d <= depth[fold]:
+            break
+        if shuffled is None or d <= shuffled:
+            shuffled = d if "Exchange" in line else None
+            held += shuffled is None and ("Sort [" in line or "Aggregate(" in line)
+    assert 1 <= held <= 5, plan.getvalue()
