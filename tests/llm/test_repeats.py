@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from railspark.llm import repeats
 
@@ -66,3 +67,20 @@ def test_repeated_ids_and_no_texts(spark, docs_of):
     rows = [(1, one), (1, other), (None, other), (None, None)]
     got = found(spark.createDataFrame(rows, "doc_id bigint, text string"), 400)
     assert sorted(got) == sorted(plain([t for _, t in rows], 400))
+
+
+def test_copies_of_a_frequent_string_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COPIES_TOGETHER", 100)
+    # Made-up keys: 0 has 3,000 copies, 1 to 500 have two each, the others one.
+    key = F.when(F.col("id") < 3000, 0).when(F.col("id") < 4000, F.col("id") % 500 + 1).otherwise(F.col("id"))
+    rows = spark.range(0, 5000, 1, 1).repartition(8).select("id", key.alias("key"))
+    rows = rows.localCheckpoint()
+    counts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = repeats.recurring(rows, rows, counts, ["key"]).select("id", "key", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(i for i, _, _ in got) == list(range(4000))
+    assert max(collections.Counter(task for _, key, task in got if key == 0).values()) < 600
